@@ -196,3 +196,10 @@ LINE_DUPLICATES_SQL = """SELECT line_id, count(*) AS copies FROM order_lines
 GROUP BY line_id, order_id, product_id, special_offer_id, order_qty, unit_price,
          unit_price_discount, line_total, carrier_tracking, modified_at
 HAVING count(*) > 1"""
+
+COPY_DIM_PRODUCT_SQL = f"""SELECT product_id, name, list_price, coalesce(color, 'Unknown') AS color,
+       coalesce(subcategory_name, 'Unknown') AS subcategory_name, category_name, weight, size,
+       is_purchased
+FROM ({DIM_PRODUCT_SQL}) d"""
+
+CURRENT_ORDER_HEADERS_SQL = f"WITH {CURRENT_HEADERS_SQL} SELECT * FROM current_headers"
