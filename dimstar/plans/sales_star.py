@@ -203,3 +203,9 @@ COPY_DIM_PRODUCT_SQL = f"""SELECT product_id, name, list_price, coalesce(color,
 FROM ({DIM_PRODUCT_SQL}) d"""
 
 CURRENT_ORDER_HEADERS_SQL = f"WITH {CURRENT_HEADERS_SQL} SELECT * FROM current_headers"
+
+DAILY_SALES_SQL = f"""WITH {CURRENT_HEADERS_SQL}, {DISTINCT_LINES_SQL}
+SELECT CAST(h.order_date AS DATE) AS order_date,
+       CAST(sum(l.line_total) AS DECIMAL(38,6)) AS total_line, count(*) AS line_count
+FROM distinct_lines l JOIN current_headers h USING (order_id)
+GROUP BY CAST(h.order_date AS DATE)"""
