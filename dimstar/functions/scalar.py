@@ -108,3 +108,14 @@ def ratio_or(numerator: ColumnOrName, denominator: ColumnOrName, when_zero=None)
     """Division guarded against a zero or NULL divisor."""
     d = _col(denominator)
     return F.when(d.isNull() | (d == 0), F.lit(when_zero)).otherwise(_col(numerator) / d)
+
+
+def exact_mean(c: ColumnOrName) -> Column:
+    """Mean as a double from the exact (decimal) sum, so no intermediate rounding.
+
+    Spark's ``avg`` of a decimal rounds to a fixed scale first; dividing the
+    exact sum once keeps the double as close to the true mean as possible.
+    NULL when there is no value.
+    """
+    c = _col(c)
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))

@@ -19,22 +19,27 @@ from dimstar.functions.scalar import currency_text, key_day, key_month, key_year
 
 @dataclass(frozen=True)
 class Measure:
-    """An additive measure: ``sum(expr)`` cast to ``dtype`` (count is ``sum(1)``)."""
+    """An additive measure: ``sum(expr)`` cast to ``dtype``.
+
+    ``expr`` is a column name, a Column, or None for a row count (``sum(1)``).
+    """
     name: str
-    expr: Column | str
+    expr: Column | str | None
     dtype: str
 
     def column(self) -> Column:
+        if self.expr is None:
+            return F.lit(1)
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
 def count_measure(name: str = "fact_count") -> Measure:
-    return Measure(name, F.lit(1), "bigint")
+    return Measure(name, None, "bigint")
 
 
 #: Sales cube measures over the fact (quantity is summed as 64-bit).
 SALES_MEASURES = (
-    Measure("sum_qty", F.col("order_qty").cast("bigint"), "bigint"),
+    Measure("sum_qty", "order_qty", "bigint"),
     Measure("sum_unit_price", "unit_price", "decimal(29,4)"),
     Measure("sum_discount", "unit_price_discount", "decimal(29,4)"),
     Measure("sum_line_total", "line_total", "decimal(38,6)"),

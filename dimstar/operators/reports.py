@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimstar.functions.scalar import exact_mean
+
 
 def filter_defined(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every column in ``cols`` is non-NULL (empty text counts as defined)."""
@@ -28,10 +30,21 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
 
 
 def above_scalar(df: DataFrame, col: str, bound: Column) -> DataFrame:
-    """Rows whose ``col`` is above a scalar subquery such as ``other.agg(avg(c)).scalar()``."""
+    """Rows whose ``col`` is above a scalar subquery such as ``other.agg(max(c)).scalar()``."""
     return df.where(F.col(col) > bound)
 
 
+def above_average(df: DataFrame, col: str, source: DataFrame, source_col: str) -> DataFrame:
+    """Rows whose ``col`` is above the mean of ``source_col`` over ``source``.
+
+    The comparison is exact: ``value * count > sum`` with decimal arithmetic,
+    where sum and count are scalar subqueries computed once.
+    """
+    total = source.agg(F.sum(source_col)).scalar()
+    count = source.agg(F.count(source_col)).scalar()
+    return df.where(F.col(col) * count > total)
+
+
 def extreme_rows(df: DataFrame, value: str, name: str, pattern: str,
                  scope: str = "all") -> DataFrame:
     """Lightest and heaviest rows, ties kept, with the name pattern guarding only the minimum.
@@ -94,5 +107,5 @@ def pivot_sum(df: DataFrame, rows: str, on: str, values: Sequence[str], amount:
 def pivot_avg(df: DataFrame, rows: str, on: str, values: Sequence, amount: str,
               names: Sequence[str]) -> DataFrame:
     """Average ``amount`` into one column per listed value of ``on``; empty cells stay NULL."""
-    piv = df.groupBy(rows).pivot(on, list(values)).agg(F.avg(F.col(amount).cast("double")))
+    piv = df.groupBy(rows).pivot(on, list(values)).agg(exact_mean(amount))
     return piv.select(rows, *[F.col(f"`{v}`").alias(n) for v, n in zip(values, names)])

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstar.functions.scalar import MONTH_NAMES, concat_name, price_band, weight_to_kg
+from dimstar.functions.scalar import (MONTH_NAMES, concat_name, exact_mean, price_band,
+                                      weight_to_kg)
 from dimstar.operators import cube, reports
 from dimstar.operators.cleaning import current_headers, distinct_lines
 from dimstar.plans.sales_star import CURRENT_HEADERS_SQL, DISTINCT_LINES_SQL
@@ -21,9 +22,8 @@ from dimstar.sources.tables import Extract
 STOCK_COLORS = ("Black", "Blue", "Grey", "Multi", "Red", "Silver", "White", "Yellow")
 #: Name pattern of the lightest/heaviest product report (case-sensitive LIKE).
 EXTREME_NAME_PATTERN = "%Ridge%"
-#: Goal-free parameters of the product lists.
+#: Colour of the single-colour product list.
 PRODUCT_COLOR = "Red"
-KPI_GOAL = 50000
 
 
 # --- product lists -------------------------------------------------------------
@@ -80,8 +80,7 @@ def extreme_weight_match_scope(spark: SparkSession, data_dir: str,
 def products_above_avg_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose standard cost is above the average standard cost."""
     p = Extract(spark, data_dir).products
-    avg_cost = p.agg(F.avg("standard_cost")).scalar()
-    return reports.above_scalar(p, "standard_cost", avg_cost).select(
+    return reports.above_average(p, "standard_cost", p, "standard_cost").select(
         "product_id", "name", "standard_cost")
 
 
@@ -89,8 +88,7 @@ def products_above_avg_unit_price(spark: SparkSession, data_dir: str) -> DataFra
     """Products listed above the unweighted average unit price of the order lines."""
     x = Extract(spark, data_dir)
     lines = x.order_lines.select("line_id", "unit_price").dropDuplicates(["line_id"])
-    avg_price = lines.agg(F.avg("unit_price")).scalar()
-    return reports.above_scalar(x.products, "list_price", avg_price).select(
+    return reports.above_average(x.products, "list_price", lines, "unit_price").select(
         "product_id", "name", "list_price")
 
 
@@ -98,7 +96,7 @@ def product_weight_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least, greatest and average stored weight, NULLs ignored."""
     p = Extract(spark, data_dir).products
     return p.agg(F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight"),
-                 F.avg("weight").cast("double").alias("avg_weight"))
+                 exact_mean("weight").alias("avg_weight"))
 
 
 def product_stock_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +182,7 @@ def category_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return (x.products.select("subcategory_id", "list_price")
             .join(sub, "subcategory_id").join(cat, "category_id")
             .groupBy("category_id", "category_name")
-            .agg(F.avg("list_price").cast("double").alias("avg_price")))
+            .agg(exact_mean("list_price").alias("avg_price")))
 
 
 def customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,8 +251,8 @@ def discount_having(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(sub, "subcategory_id").join(cat, "category_id"))
     grouped = (per_store.join(per_product, "product_id").join(prod, "product_id")
                .groupBy("category", "subcategory", F.col("store_name").alias("seller"))
-               .agg((F.sum(F.col("n") * F.col("d_sum")) / F.sum(F.col("n") * F.col("d_n")))
-                    .cast("double").alias("avg_discount")))
+               .agg((F.sum(F.col("n") * F.col("d_sum")).cast("double")
+                     / F.sum(F.col("n") * F.col("d_n"))).alias("avg_discount")))
     return grouped.where(F.col("avg_discount") > 0)
 
 
