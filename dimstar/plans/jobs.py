@@ -16,7 +16,7 @@ from dimstar.operators.cleaning import current_headers, latest_version
 from dimstar.plans.sales_cube import leaf_summary, partition_label
 from dimstar.plans.store import FAILED, RESET, SUCCESS, TableStore, namespace_for
 from dimstar.session import new_run_id
-from dimstar.sources.prices import good_lines, judge_lines, rejected_lines
+from dimstar.sources.prices import good_lines, validate_lines, rejected_lines
 from dimstar.sources.tables import Extract
 
 #: Star tables in load order: dimensions first, then the fact.
@@ -244,12 +244,12 @@ def stage_prices(spark: SparkSession, raw: DataFrame, store: TableStore) -> tupl
     partition overwrite, so reloading a file replaces that instrument's rows:
     a rerun or a restart after a stop leaves each line exactly once.
     """
-    judged = judge_lines(raw)
+    validated = validate_lines(raw)
     staging = f"{store.root}/price_staging"
     quarantine = f"{store.root}/price_quarantine"
-    (good_lines(judged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (good_lines(validated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol").parquet(staging))
-    (rejected_lines(judged, keep_text=True).write.mode("overwrite")
+    (rejected_lines(validated, keep_text=True).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(quarantine))
     return staging, quarantine
 

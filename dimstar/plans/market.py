@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimstar.operators import market
 from dimstar.sources.prices import (DATE_PATTERN, DECIMAL_PATTERN, PRICE_FIELDS, WHOLE_PATTERN,
-                                    judge_lines, rejected_lines, staged_prices)
+                                    rejected_lines, staged_prices, validate_lines)
 from dimstar.sources.tables import Extract
 
 #: Half-open period of the volatility report: November 2023.
@@ -35,7 +35,7 @@ def staged_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price lines the typed load rejects, with ``truncation`` or ``conversion``."""
-    return rejected_lines(judge_lines(Extract(spark, data_dir).price_quotes))
+    return rejected_lines(validate_lines(Extract(spark, data_dir).price_quotes))
 
 
 def volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,18 +167,18 @@ _CONVERTS_SQL = " AND ".join(
     + [_ok(f, DECIMAL_PATTERN) for f in ("open", "high", "low", "close", "adj_close")]
     + [_ok("volume", WHOLE_PATTERN), "try_cast(volume AS BIGINT) IS NOT NULL"])
 
-JUDGED_PRICES_SQL = f"""judged AS (
+VALIDATED_PRICES_SQL = f"""validated AS (
   SELECT *, CASE WHEN {_WIDE_SQL} THEN 'truncation'
                  WHEN NOT ({_CONVERTS_SQL}) THEN 'conversion' END AS reason
   FROM price_quotes)"""
 
-STAGED_PRICES_SQL = f"""{JUDGED_PRICES_SQL},
+STAGED_PRICES_SQL = f"""{VALIDATED_PRICES_SQL},
 staged AS (
   SELECT symbol, line_no, CAST(trade_date AS DATE) AS trade_date,
          CAST(open AS DOUBLE) AS open_price, CAST(high AS DOUBLE) AS high_price,
          CAST(low AS DOUBLE) AS low_price, CAST(close AS DOUBLE) AS close_price,
          CAST(adj_close AS DOUBLE) AS adj_close, CAST(volume AS BIGINT) AS volume
-  FROM judged WHERE reason IS NULL)"""
+  FROM validated WHERE reason IS NULL)"""
 
 _KEY_SQL = "CAST(year(trade_date) * 10000 + month(trade_date) * 100 + day(trade_date) AS INTEGER)"
 
@@ -209,7 +209,7 @@ dim_rsi AS (
          rsi_value > 70 AS is_overbought, rsi_value < 30 AS is_oversold
   FROM daily)"""
 
-PRICE_LOAD_REJECTS_SQL = f"WITH {JUDGED_PRICES_SQL} SELECT symbol, line_no, reason FROM judged " \
+PRICE_LOAD_REJECTS_SQL = f"WITH {VALIDATED_PRICES_SQL} SELECT symbol, line_no, reason FROM validated " \
                          "WHERE reason IS NOT NULL"
 
 STAGED_PRICE_LINES_SQL = f"WITH {STAGED_PRICES_SQL} SELECT * FROM staged"

@@ -2,7 +2,7 @@
 
 A price file is comma-delimited with a header, no quoting and fields of at
 most 50 characters. Lines are read with a declared all-string schema and
-judged with built-in expressions only: a line is good when no field is too
+validated with built-in expressions only: a line is good when no field is too
 wide and every field converts exactly as written. Bad lines are kept aside
 with their reason instead of failing the whole load.
 """
@@ -47,7 +47,7 @@ def _date(c: str) -> Column:
     return F.when(F.col(c).rlike(DATE_PATTERN), F.try_to_date(F.col(c), "yyyy-MM-dd"))
 
 
-def judge_lines(raw: DataFrame) -> DataFrame:
+def validate_lines(raw: DataFrame) -> DataFrame:
     """Raw lines with their typed values and ``reject_reason`` (NULL for a good line).
 
     ``truncation`` when any field is wider than 50 characters, else
@@ -73,24 +73,24 @@ def judge_lines(raw: DataFrame) -> DataFrame:
     return typed.withColumn("reject_reason", reason)
 
 
-def good_lines(judged: DataFrame) -> DataFrame:
+def good_lines(validated: DataFrame) -> DataFrame:
     """The typed staging rows of the good lines."""
-    return (judged.where(F.col("reject_reason").isNull())
+    return (validated.where(F.col("reject_reason").isNull())
             .select("symbol", "line_no", F.col("trade_date_v").alias("trade_date"),
                     "open_price", "high_price", "low_price", "close_price",
                     F.col("adj_close_v").alias("adj_close"), F.col("volume_v").alias("volume")))
 
 
-def rejected_lines(judged: DataFrame, keep_text: bool = False) -> DataFrame:
+def rejected_lines(validated: DataFrame, keep_text: bool = False) -> DataFrame:
     """The bad lines with their reason (and, with ``keep_text``, the raw fields)."""
     extra = list(PRICE_FIELDS) if keep_text else []
-    return (judged.where(F.col("reject_reason").isNotNull())
+    return (validated.where(F.col("reject_reason").isNotNull())
             .select("symbol", "line_no", F.col("reject_reason").alias("reason"), *extra))
 
 
 def staged_prices(raw: DataFrame) -> DataFrame:
     """Good price rows, typed: the input of every market query."""
-    return good_lines(judge_lines(raw))
+    return good_lines(validate_lines(raw))
 
 
 def read_price_csv(spark: SparkSession, path: str, symbol: str | None = None,

@@ -21,7 +21,7 @@ from dimstar.operators import star
 from dimstar.operators.cleaning import current_headers
 from dimstar.plans.store import TableStore, namespace_for
 from dimstar.session import checkpoint_root
-from dimstar.sources.prices import RAW_PRICE_SCHEMA, good_lines, judge_lines, rejected_lines
+from dimstar.sources.prices import RAW_PRICE_SCHEMA, good_lines, validate_lines, rejected_lines
 from dimstar.sources.tables import Extract
 
 
@@ -55,11 +55,11 @@ def ingest_prices(spark: SparkSession, lines: DataFrame, store: TableStore,
     Both outputs are file sinks with their own checkpoint, so each line lands
     exactly once even across restarts. Returns the staging and quarantine paths.
     """
-    judged = judge_lines(lines)
+    validated = validate_lines(lines)
     staging = f"{store.root}/{name}_staging"
     quarantine = f"{store.root}/{name}_quarantine"
-    outs = [(good_lines(judged), staging, "staging"),
-            (rejected_lines(judged, keep_text=True), quarantine, "quarantine")]
+    outs = [(good_lines(validated), staging, "staging"),
+            (rejected_lines(validated, keep_text=True), quarantine, "quarantine")]
     for df, path, part in outs:
         q = (df.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", _checkpoint(spark, store.namespace, f"{name}_{part}", path))
