@@ -43,7 +43,7 @@ HEADER_COLUMNS = (
 
 def current_headers(headers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current order headers: per ``order_id`` the row of highest ``revision``."""
-    cols = list(columns) if columns is not None else list(HEADER_COLUMNS)
+    cols = list(columns) if columns is not None else list(headers.columns)
     if "order_id" not in cols:
         cols = ["order_id"] + cols
     return latest_version(headers, "order_id", "revision", cols)
