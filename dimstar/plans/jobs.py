@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimstar.operators import market, quality, star
 from dimstar.operators.cleaning import current_headers, latest_version
 from dimstar.plans.sales_cube import leaf_summary, partition_label
+from dimstar.plans.specs import STAR, STAR_SPECS, create_tables, fill_defaults
 from dimstar.plans.store import FAILED, RESET, SUCCESS, TableStore, namespace_for
 from dimstar.session import new_run_id
 from dimstar.sources.prices import good_lines, validate_lines, rejected_lines
@@ -25,13 +26,7 @@ STAR_TABLES = ("DIM_CUSTOMER", "DIM_PRODUCT", "DIM_SALESPERSON", "DIM_TIME", "FA
 STAR_KEYS = {"DIM_CUSTOMER": "customer_id", "DIM_PRODUCT": "product_id",
              "DIM_SALESPERSON": "salesperson_id", "DIM_TIME": "date_key"}
 #: Column defaults applied when copying the star (NULL becomes the default).
-STAR_DEFAULTS = {
-    "DIM_CUSTOMER": star.DIM_CUSTOMER_DEFAULTS,
-    "DIM_PRODUCT": star.DIM_PRODUCT_DEFAULTS,
-    "DIM_SALESPERSON": star.DIM_SALESPERSON_DEFAULTS,
-    "DIM_TIME": {},
-    "FACT_SALES": {},
-}
+STAR_DEFAULTS = {name: dict(spec.defaults) for name, spec in STAR.items()}
 MARKET_TABLES = ("dim_date", "fact_prices", "dim_rsi", "fact_rsi")
 
 
@@ -80,10 +75,11 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableSto
     its previous version stays current.
     """
     run_id = run_id or new_run_id()
-    store.ensure_namespace()
+    create_tables(spark, store.namespace, STAR_SPECS, store.root)
     written: dict[str, DataFrame] = {}
     for seq, table in enumerate(STAR_TABLES):
-        path, rows = store.write_version(table, tables[table], run_id)
+        typed = tables[table].to(STAR[table].schema)
+        path, rows = store.write_version(table, typed, run_id)
         written[table] = spark.read.parquet(path)
         ok = _check(table, written[table], written)
         if ok:
@@ -102,12 +98,6 @@ def rebuild_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.run_log(run_id)
 
 
-def fill_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
-    """Replace NULL with the column default in the listed columns; others unchanged."""
-    return df.select(*[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults
-                       else F.col(c) for c in df.columns])
-
-
 def _nulls_filled(df: DataFrame, defaults: dict[str, str]):
     if not defaults:
         return F.lit(0).cast("bigint")
@@ -128,16 +118,15 @@ def copy_star(spark: SparkSession, data_dir: str) -> DataFrame:
     if any(src.latest_written_path(t) is None for t in STAR_TABLES):
         load_star(spark, _star_sources(Extract(spark, data_dir)), src)
     dst = TableStore(spark, namespace_for(data_dir, "sales_star_copy"))
-    dst.ensure_namespace()
+    create_tables(spark, dst.namespace, STAR_SPECS, dst.root)
     run_id = new_run_id()
     results, written = [], {}
     for seq, table in enumerate(STAR_TABLES):
         source = spark.read.parquet(src.latest_written_path(table))
         defaults = STAR_DEFAULTS[table]
-        obs_name = f"filled_{table}_{run_id}"
-        obs = Observation(obs_name)
+        obs = Observation(f"filled_{table}_{run_id}")
         copied = fill_defaults(source.observe(obs, _nulls_filled(source, defaults)
-                                              .alias("filled")), defaults)
+                                              .alias("filled")), STAR[table])
         path, rows = dst.write_version(table, copied, run_id)
         written[table] = spark.read.parquet(path)
         ok = _check(table, written[table], written)
@@ -154,7 +143,7 @@ def copy_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extract(spark, data_dir)
     dim = star.dim_product(x.products, x.product_subcategories, x.product_categories)
     dst = TableStore(spark, namespace_for(data_dir, "sales_star_copy"))
-    path, _ = dst.write_version("DIM_PRODUCT_COPY", fill_defaults(dim, STAR_DEFAULTS["DIM_PRODUCT"]),
+    path, _ = dst.write_version("DIM_PRODUCT_COPY", fill_defaults(dim, STAR["DIM_PRODUCT"]),
                                 new_run_id())
     return spark.read.parquet(path)
 

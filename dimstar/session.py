@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # price files are written in code page 1252, which Spark 4 decodes only with Java charsets
+    "spark.sql.legacy.javaCharsets": "true",
 }
 
 WAREHOUSE_CONF = "spark.dimstar.warehouse.dir"

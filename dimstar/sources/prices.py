@@ -9,7 +9,7 @@ with their reason instead of failing the whole load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,16 +97,28 @@ def read_price_csv(spark: SparkSession, path: str, symbol: str | None = None,
                    encoding: str = "windows-1252") -> DataFrame:
     """Read price files as raw lines: all-string schema, header skipped, no quoting.
 
-    Empty fields stay empty strings rather than NULL so the validation sees
-    the text as written. ``symbol`` defaults to the file name without its
-    extension; ``line_no`` is not known to the CSV reader and is NULL.
+    ``symbol`` defaults to the file name without its extension. ``line_no`` is
+    the line's position in its file (2 = first data line), taken from the
+    order in which the reader returns the file's rows; a file is one
+    instrument's daily series, so numbering within a file is a small window.
+    The CSV text has no NULL marker, so a field read as NULL was empty and is
+    restored to the empty string for validation.
     """
+    standard = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8"}
+    if encoding.lower() not in standard and \
+            spark.conf.get("spark.sql.legacy.javaCharsets", "false").lower() != "true":
+        raise ValueError(f"reading {encoding} needs spark.sql.legacy.javaCharsets=true")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in FILE_COLUMNS])
     df = (spark.read.schema(schema)
           .option("header", True).option("quote", "").option("escape", "")
-          .option("encoding", encoding).option("nullValue", "\u0000")
-          .option("emptyValue", "").option("mode", "PERMISSIVE")
+          .option("encoding", encoding).option("mode", "PERMISSIVE")
           .csv(path))
-    sym = F.lit(symbol) if symbol else F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.[^./]*)?$", 1)
-    return df.select(sym.alias("symbol"), F.lit(None).cast("bigint").alias("line_no"),
-                     *[F.col(f"`{src}`").alias(dst) for src, dst in zip(FILE_COLUMNS, PRICE_FIELDS)])
+    source = F.input_file_name()
+    sym = F.lit(symbol) if symbol else F.regexp_extract(source, r"([^/]+?)(\.[^./]*)?$", 1)
+    in_file = Window.partitionBy("_file").orderBy("_pos")
+    return (df.select(source.alias("_file"), F.monotonically_increasing_id().alias("_pos"),
+                      sym.alias("symbol"),
+                      *[F.coalesce(F.col(f"`{src}`"), F.lit("")).alias(dst)
+                        for src, dst in zip(FILE_COLUMNS, PRICE_FIELDS)])
+            .withColumn("line_no", (F.row_number().over(in_file) + 1).cast("bigint"))
+            .select("symbol", "line_no", *PRICE_FIELDS))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from dimstar.operators.cleaning import current_headers, distinct_lines
 from dimstar.plans import jobs, market, sales_star
+from dimstar.plans.specs import STAR, create_tables, fill_defaults, insert_values
 from dimstar.plans.store import TableStore
-from dimstar.sources.prices import RAW_PRICE_SCHEMA
+from dimstar.sources.prices import (RAW_PRICE_SCHEMA, read_price_csv, rejected_lines,
+                                    validate_lines)
 from dimstar.sources.tables import Extract
 from dimstar.streaming import loads
 from tests.compare import same_rows
@@ -39,18 +41,16 @@ def test_rebuild_star_logs_real_outcomes(spark, small):
 
 
 def _tiny_star(spark, product_ids):
-    dims = {
-        "DIM_CUSTOMER": spark.createDataFrame([(1, "Oslo")], "customer_id bigint, city string"),
-        "DIM_PRODUCT": spark.createDataFrame([(p, "x") for p in product_ids],
-                                             "product_id bigint, name string"),
-        "DIM_SALESPERSON": spark.createDataFrame([(7,)], "salesperson_id bigint"),
-        "DIM_TIME": spark.createDataFrame([(20220105,)], "date_key int"),
-        "FACT_SALES": spark.createDataFrame(
-            [(1, 5, 1, 7, 20220105, None)],
-            "line_id bigint, product_id bigint, customer_id bigint, salesperson_id bigint, "
-            "order_date_key int, ship_date_key int"),
+    rows = {
+        "DIM_CUSTOMER": ([(1, "Oslo")], ["customer_id", "city"]),
+        "DIM_PRODUCT": ([(p, "x") for p in product_ids], ["product_id", "name"]),
+        "DIM_SALESPERSON": ([(7,)], ["salesperson_id"]),
+        "DIM_TIME": ([(20220105,)], ["date_key"]),
+        "FACT_SALES": ([(1, 5, 1, 7, 20220105, None)],
+                       ["line_id", "product_id", "customer_id", "salesperson_id",
+                        "order_date_key", "ship_date_key"]),
     }
-    return dims
+    return {t: insert_values(spark, r, cols, STAR[t]) for t, (r, cols) in rows.items()}
 
 
 def test_failed_table_keeps_the_last_good_version(spark, scratch_dir):
@@ -160,3 +160,37 @@ def test_daily_totals_stream_updates_a_day_for_late_lines(spark, small, scratch_
     ok, why = same_rows(got, expected)
     assert ok, why
     assert all(isinstance(r["total_line"], Decimal) for r in got)
+
+
+def test_insert_by_column_list_takes_defaults_only_for_omitted_columns(spark):
+    spec = STAR["DIM_PRODUCT"]
+    rows = insert_values(spark, [(1, None), (2, "Red")], ["product_id", "color"], spec).collect()
+    assert [(r["product_id"], r["color"], r["subcategory_name"]) for r in rows] == \
+        [(1, None, "Unknown"), (2, "Red", "Unknown")]
+    filled = fill_defaults(spark.createDataFrame([(1, None, None)], "product_id bigint, "
+                                                 "color string, category_name string"), spec)
+    assert tuple(filled.first()) == (1, "Unknown", None)
+
+
+def test_typed_tables_exist_before_the_first_load(spark, scratch_dir):
+    create_tables(spark, "empty_star_case", STAR.values(), scratch_dir)
+    for name, spec in STAR.items():
+        t = spark.table(f"empty_star_case.{name.lower()}")
+        assert t.count() == 0 and t.schema == spec.schema
+
+
+def test_price_csv_files_read_as_written(spark, scratch_dir):
+    # made-up price file: header ends in CRLF, rows in LF, a 'null' line, a repeated
+    # header and an empty volume
+    text = ("Date,Open,High,Low,Close,Adj Close,Volume\r\n"
+            "2024-01-02,1.5,2.0,1.0,1.75,1.7,100\n"
+            "2024-01-03,null,null,null,null,null,null\n"
+            "Date,Open,High,Low,Close,Adj Close,Volume\n"
+            "2024-01-04,1.5,2.0,1.0,1.75,1.7,\n")
+    with open(f"{scratch_dir}/XQ.csv", "w", encoding="cp1252", newline="") as fh:
+        fh.write(text)
+    raw = read_price_csv(spark, scratch_dir)
+    assert [(r["symbol"], r["line_no"], r["volume"]) for r in raw.orderBy("line_no").collect()] == \
+        [("XQ", 2, "100"), ("XQ", 3, "null"), ("XQ", 4, "Volume"), ("XQ", 5, "")]
+    bad = {r["line_no"]: r["reason"] for r in rejected_lines(validate_lines(raw)).collect()}
+    assert bad == {3: "conversion", 4: "conversion", 5: "conversion"}
