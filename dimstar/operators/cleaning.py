@@ -19,6 +19,7 @@ def latest_version(df: DataFrame, key: str, version: str,
     """Keep, per ``key``, the row with the highest ``version``.
 
     Rows equal in (key, version) must be copies, so the pick is deterministic.
+    Rows without a key identify no entity and are left out.
     Only ``columns`` (default: all) are carried, which keeps the aggregation
     buffer narrow; select the columns a query needs.
     """
@@ -29,6 +30,7 @@ def latest_version(df: DataFrame, key: str, version: str,
     if version not in carried:
         carried.append(version)
     picked = (df.select(key, *carried)
+              .where(F.col(key).isNotNull())
               .groupBy(key)
               .agg(F.max_by(F.struct(*carried), F.col(version)).alias("_row")))
     return picked.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in cols])

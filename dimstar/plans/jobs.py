@@ -8,6 +8,8 @@ also cuts the lineage of the plans that produced them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,22 +71,37 @@ def _check(table: str, written: DataFrame, dims: dict[str, DataFrame]) -> bool:
 
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableStore,
               run_id: str | None = None) -> str:
-    """Write, check, publish and log star tables in order; return the run id.
+    """Write, check, publish and log star tables; return the run id.
 
-    A table that fails its check is logged as failed and not published, so
-    its previous version stays current.
+    The dimensions do not depend on each other, so they are written and
+    checked as concurrent Spark jobs; their log rows are then appended in
+    load order, and the fact is written and checked against the written
+    dimensions last. A table that fails its check is logged as failed and not
+    published, so its previous version stays current.
     """
     run_id = run_id or new_run_id()
     create_tables(spark, store.namespace, STAR_SPECS, store.root)
-    written: dict[str, DataFrame] = {}
-    for seq, table in enumerate(STAR_TABLES):
+
+    def write_and_check(table: str, written: dict[str, DataFrame]):
         typed = tables[table].to(STAR[table].schema)
         path, rows = store.write_version(table, typed, run_id)
-        written[table] = spark.read.parquet(path)
-        ok = _check(table, written[table], written)
+        out = spark.read.parquet(path)
+        return table, path, rows, out, _check(table, out, written)
+
+    def finish(seq: int, result) -> None:
+        table, path, rows, out, ok = result
         if ok:
-            store.publish(table, path, written[table].schema)
+            store.publish(table, path, out.schema)
         store.append_log([(run_id, seq, table, rows, SUCCESS if ok else FAILED, path)])
+
+    dims = STAR_TABLES[:-1]
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        results = list(pool.map(lambda t: write_and_check(t, {}), dims))
+    written = {}
+    for seq, result in enumerate(results):
+        finish(seq, result)
+        written[result[0]] = result[3]
+    finish(len(dims), write_and_check(STAR_TABLES[-1], written))
     return run_id
 
 
