@@ -46,19 +46,43 @@ def above_average(df: DataFrame, col: str, source: DataFrame, source_col: str) -
 
 
 def extreme_rows(df: DataFrame, value: str, name: str, pattern: str,
-                 scope: str = "all") -> DataFrame:
-    """Lightest and heaviest rows, ties kept, with the name pattern guarding only the minimum.
+                 scope: str = "all", guard_both: bool = False) -> DataFrame:
+    """Lightest and heaviest rows, ties kept.
 
     ``scope='all'`` takes the bounds over every row, ``scope='match'`` over the
     rows whose name matches ``pattern`` (a SQL LIKE pattern, case-sensitive).
+    By default the pattern guards only the minimum, so a non-matching row at
+    the maximum is kept; ``guard_both`` applies it to both ends.
     """
     matches = F.col(name).like(pattern)
     source = df if scope == "all" else df.where(matches)
     lo = source.agg(F.min(value)).scalar()
     hi = source.agg(F.max(value)).scalar()
+    if guard_both:
+        return df.where(matches & ((F.col(value) == lo) | (F.col(value) == hi)))
     return df.where((matches & (F.col(value) == lo)) | (F.col(value) == hi))
 
 
+def name_frequencies(df: DataFrame, by: str, name: str, out_by: str) -> DataFrame:
+    """Most and least frequent non-NULL name per group, ties broken by the smaller name.
+
+    Names are counted per (group, name) first, so the per-group step sees one
+    row per distinct name; the picks are min/max over (count, name) structs.
+    """
+    counts = (df.where(F.col(name).isNotNull())
+              .groupBy(F.col(by).alias(out_by), F.col(name).alias("_name"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    picked = counts.groupBy(out_by).agg(
+        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("_name").alias("name")))
+        .alias("_most"),
+        F.min(F.struct(F.col("_n").alias("n"), F.col("_name").alias("name"))).alias("_least"))
+    return picked.select(out_by,
+                         F.col("_most.name").alias("most_common_name"),
+                         (-F.col("_most.neg")).alias("most_common_count"),
+                         F.col("_least.name").alias("least_common_name"),
+                         F.col("_least.n").alias("least_common_count"))
+
+
 def name_profile(df: DataFrame, by: str, item: str, name: str, out_by: str,
                  approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Profile of item names per group.

@@ -27,7 +27,7 @@ def dim_customer(accounts: DataFrame, addresses: DataFrame, territories: DataFra
     """Customers with both a person and a store, with every city of the store.
 
     A store with addresses in two cities gives its customers two rows, which
-    breaks the key; ``customer_key_violations`` reports that.
+    breaks the key; ``quality.repeated_keys`` reports that.
     """
     acc = (accounts
            .where(F.col("person_id").isNotNull() & F.col("store_id").isNotNull())
@@ -90,16 +90,23 @@ def new_calendar_keys(candidates: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
-                   territories: DataFrame) -> DataFrame:
+                   territories: DataFrame, both_date_roles: bool = False) -> DataFrame:
     """Every distinct order line with its fact columns and the reason it is dropped.
 
     ``drop_reason`` is NULL for lines the fact keeps, else the first failing
     test: ``no_header``, ``salesperson`` or ``order_date``. Kept and dropped
     lines therefore add up to the distinct lines by construction.
+
+    The calendar checked against holds the ship dates of current orders; with
+    ``both_date_roles`` it also holds their order dates, so no line is lost
+    for being ordered on a day without shipments.
     """
     current = current_headers(headers, ["order_id", "customer_id", "salesperson_id",
                                         "order_date", "ship_date"])
-    ship_keys = ship_date_keys(current).withColumn("_date_ok", F.lit(True))
+    calendar = ship_date_keys(current)
+    if both_date_roles:
+        calendar = calendar.unionByName(order_date_keys(current)).distinct()
+    ship_keys = calendar.withColumn("_date_ok", F.lit(True))
     people = (dim_salesperson(staff, territories).select("salesperson_id")
               .withColumn("_sp_ok", F.lit(True)))
     hdr = current.select("order_id", "customer_id", "salesperson_id",
@@ -119,9 +126,9 @@ def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
 
 
 def fact_sales(headers: DataFrame, lines: DataFrame, staff: DataFrame,
-               territories: DataFrame) -> DataFrame:
+               territories: DataFrame, both_date_roles: bool = False) -> DataFrame:
     """The sales fact: one row per order line whose salesperson and order date exist."""
-    return (classify_lines(headers, lines, staff, territories)
+    return (classify_lines(headers, lines, staff, territories, both_date_roles)
             .where(F.col("drop_reason").isNull())
             .select(*FACT_COLUMNS))
 

@@ -77,6 +77,14 @@ def extreme_weight_match_scope(spark: SparkSession, data_dir: str,
         "product_id", "name", "weight")
 
 
+def extreme_weight_guarded(spark: SparkSession, data_dir: str,
+                           pattern: str = EXTREME_NAME_PATTERN) -> DataFrame:
+    """Lightest and heaviest matching products: the pattern guards both ends."""
+    p = Extract(spark, data_dir).products
+    return reports.extreme_rows(p, "weight", "name", pattern, "match", guard_both=True).select(
+        "product_id", "name", "weight")
+
+
 def products_above_avg_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose standard cost is above the average standard cost."""
     p = Extract(spark, data_dir).products
@@ -147,6 +155,12 @@ def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
                                 "product_id", "name", "category_name")
 
 
+def name_frequency_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truly most and least common product name per category (NULL category for the rest)."""
+    return reports.name_frequencies(_products_up(Extract(spark, data_dir)), "category_name",
+                                    "name", "category_name")
+
+
 def approx_profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category name profile with HyperLogLog++ distinct counts (about 1 % error)."""
     return reports.name_profile(_categories_down(Extract(spark, data_dir)), "category_name",
@@ -379,6 +393,11 @@ EXTREME_WEIGHT_MATCH_SCOPE_SQL = """SELECT product_id, name, weight FROM product
 WHERE name LIKE '%Ridge%' AND weight = (SELECT min(weight) FROM products WHERE name LIKE '%Ridge%')
    OR weight = (SELECT max(weight) FROM products WHERE name LIKE '%Ridge%')"""
 
+EXTREME_WEIGHT_GUARDED_SQL = """SELECT product_id, name, weight FROM products
+WHERE name LIKE '%Ridge%'
+  AND (weight = (SELECT min(weight) FROM products WHERE name LIKE '%Ridge%')
+       OR weight = (SELECT max(weight) FROM products WHERE name LIKE '%Ridge%'))"""
+
 PRODUCTS_ABOVE_AVG_COST_SQL = """SELECT product_id, name, standard_cost FROM products
 WHERE standard_cost > (SELECT avg(standard_cost) FROM products)"""
 
@@ -424,6 +443,21 @@ LEFT JOIN product_subcategories s ON s.subcategory_id = p.subcategory_id
 LEFT JOIN product_categories c ON c.category_id = s.category_id
 GROUP BY c.name"""
 
+NAME_FREQUENCY_BY_CATEGORY_SQL = """WITH counts AS (
+  SELECT c.name AS category_name, p.name, count(*) AS n
+  FROM products p
+  LEFT JOIN product_subcategories s ON s.subcategory_id = p.subcategory_id
+  LEFT JOIN product_categories c ON c.category_id = s.category_id
+  WHERE p.name IS NOT NULL GROUP BY c.name, p.name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category_name ORDER BY n DESC, name) AS most,
+            row_number() OVER (PARTITION BY category_name ORDER BY n, name) AS least
+  FROM counts)
+SELECT m.category_name, m.name AS most_common_name, m.n AS most_common_count,
+       l.name AS least_common_name, l.n AS least_common_count
+FROM ranked m JOIN ranked l ON l.category_name IS NOT DISTINCT FROM m.category_name
+WHERE m.most = 1 AND l.least = 1"""
+
 SHIP_BEFORE_ORDER_CHECK_SQL = f"""WITH {CURRENT_HEADERS_SQL}
 SELECT order_id, order_date, ship_date,
        CAST(date_diff('day', CAST(ship_date AS DATE), CAST(order_date AS DATE)) AS INTEGER)

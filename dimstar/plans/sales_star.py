@@ -42,6 +42,17 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fact(Extract(spark, data_dir))
 
 
+def fact_sales_both_date_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact checked against a calendar seeded with both order and ship dates.
+
+    Unlike ``fact_sales``, a line ordered on a day without any shipment is
+    kept; only lines without a header or a known salesperson drop out.
+    """
+    x = Extract(spark, data_dir)
+    return star.fact_sales(x.order_headers, x.order_lines, x.sales_staff, x.sales_territories,
+                           both_date_roles=True)
+
+
 def fact_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the fact load leaves out, each with its first failing test."""
     x = Extract(spark, data_dir)
@@ -209,3 +220,7 @@ SELECT CAST(h.order_date AS DATE) AS order_date,
        CAST(sum(l.line_total) AS DECIMAL(38,6)) AS total_line, count(*) AS line_count
 FROM distinct_lines l JOIN current_headers h USING (order_id)
 GROUP BY CAST(h.order_date AS DATE)"""
+
+FACT_SALES_BOTH_DATE_ROLES_SQL = FACT_SALES_SQL.replace(
+    "WHERE ship_date IS NOT NULL)",
+    f"WHERE ship_date IS NOT NULL UNION SELECT {_key_sql('order_date')} FROM current_headers)")
