@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from dimstar.plans.sales_cube import leaf_summary, partition_label
 from dimstar.plans.specs import STAR, STAR_SPECS, create_tables, fill_defaults
 from dimstar.plans.store import FAILED, RESET, SUCCESS, TableStore, namespace_for
 from dimstar.session import new_run_id
-from dimstar.sources.prices import good_lines, validate_lines, rejected_lines
+from dimstar.sources.prices import good_lines, rejected_lines, validate_lines
 from dimstar.sources.tables import Extract
 
 #: Star tables in load order: dimensions first, then the fact.
@@ -324,22 +325,44 @@ def merge_latest(existing: DataFrame | None, updates: DataFrame, key: str,
     return latest_version(rows, key, version)
 
 
-def upsert_current_orders(spark: SparkSession, updates: DataFrame, store: TableStore,
-                          table: str = "CURRENT_ORDER_HEADERS") -> DataFrame:
-    """Merge header revisions into the current-orders table and publish the new version."""
-    cur = store.current_path(table)
-    existing = spark.read.parquet(cur) if cur else None
-    merged = merge_latest(existing, updates.select(*updates.columns), "order_id", "revision")
-    run_id = new_run_id()
-    path, rows = store.write_version(table, merged, run_id)
-    written = spark.read.parquet(path)
-    store.publish(table, path, written.schema)
-    store.append_log([(run_id, 0, table, rows, SUCCESS, path)])
-    return written
+#: Width of the order-id ranges the current-orders table is partitioned by.
+ORDER_RANGE_WIDTH = 100_000
+
+
+def upsert_current_orders(spark: SparkSession, updates: DataFrame, path: str,
+                          width: int = ORDER_RANGE_WIDTH) -> None:
+    """Merge header revisions into the current-orders table at ``path``.
+
+    The table is partitioned by ranges of ``order_id``; revisions concern
+    recent orders, so a merge reads and rewrites only the ranges its updates
+    touch (dynamic partition overwrite) and leaves the others alone. The
+    merged rows are checkpointed before the write so the rewrite never reads
+    the files it replaces. Merging is idempotent and order-free, so a merge
+    interrupted between ranges is repaired by running it again.
+    """
+    rng = F.floor(F.col("order_id") / width).cast("bigint")
+    incoming = updates.withColumn("order_range", rng)
+    touched = [r[0] for r in incoming.select("order_range").distinct().collect()]
+    if not touched:
+        return
+    try:
+        existing = spark.read.parquet(path).where(F.col("order_range").isin(touched))
+    except AnalysisException:
+        existing = None  # first merge: the table does not exist yet
+    merged = merge_latest(existing, incoming.select(*(existing.columns if existing is not None
+                                                      else incoming.columns)),
+                          "order_id", "revision")
+    merged = merged.checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_range").parquet(path))
+
+
+def current_orders_path(spark: SparkSession, data_dir: str) -> str:
+    return f"{sales_store(spark, data_dir).root}/CURRENT_ORDERS"
 
 
 def current_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all order header revisions into the current-orders table and return it."""
-    store = sales_store(spark, data_dir)
-    return upsert_current_orders(spark, Extract(spark, data_dir).order_headers, store)
-
+    path = current_orders_path(spark, data_dir)
+    upsert_current_orders(spark, Extract(spark, data_dir).order_headers, path)
+    return spark.read.parquet(path).drop("order_range")

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimstar.operators import star
 from dimstar.operators.cleaning import current_headers
+from dimstar.plans.jobs import upsert_current_orders
 from dimstar.plans.store import TableStore, namespace_for
 from dimstar.session import checkpoint_root
 from dimstar.sources.prices import RAW_PRICE_SCHEMA, good_lines, validate_lines, rejected_lines
@@ -153,3 +154,21 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, namespace_for(data_dir, "sales_stream"))
     lines = read_new_files(spark, data_dir, x.order_lines.schema, "order_lines.parquet")
     return current_daily_totals(spark, keep_daily_totals(spark, lines, x.order_headers, store))
+
+
+def merge_order_stream(spark: SparkSession, revisions: DataFrame, path: str,
+                       checkpoint_name: str, namespace: str) -> None:
+    """Upsert a stream of order header revisions into the current-orders table.
+
+    Each micro-batch is merged with ``upsert_current_orders``; the merge is
+    idempotent and order-free, so a batch replayed after a restart, or a late
+    older revision, leaves the table unchanged.
+    """
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_current_orders(spark, batch, path)
+
+    q = (revisions.writeStream.foreachBatch(merge_batch)
+         .option("checkpointLocation", _checkpoint(spark, namespace, checkpoint_name, path))
+         .trigger(availableNow=True).queryName(f"{namespace}_{checkpoint_name}")
+         .start())
+    _run(q)
