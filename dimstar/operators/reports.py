@@ -133,3 +133,15 @@ def pivot_avg(df: DataFrame, rows: str, on: str, values: Sequence, amount: str,
     """Average ``amount`` into one column per listed value of ``on``; empty cells stay NULL."""
     piv = df.groupBy(rows).pivot(on, list(values)).agg(exact_mean(amount))
     return piv.select(rows, *[F.col(f"`{v}`").alias(n) for v, n in zip(values, names)])
+
+
+def sort_report(df: DataFrame, *keys: str, descending: bool = False) -> DataFrame:
+    """Sort for presentation with NULL as the lowest value.
+
+    Ascending puts NULLs (subtotal rows) before the details they sum;
+    descending puts them last. A global sort is a range-partitioned shuffle,
+    so it stays distributed.
+    """
+    order = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_first()
+             for k in keys]
+    return df.orderBy(*order)

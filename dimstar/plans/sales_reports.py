@@ -31,8 +31,9 @@ PRODUCT_COLOR = "Red"
 def products_fully_defined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose name, colour, weight and size are all defined."""
     p = Extract(spark, data_dir).products
-    return reports.filter_defined(p, ["name", "color", "weight", "size"]).select(
+    rows = reports.filter_defined(p, ["name", "color", "weight", "size"]).select(
         "product_id", "name", "color", "weight", "size")
+    return reports.sort_report(rows, "color", "weight", "size")
 
 
 def products_of_color(spark: SparkSession, data_dir: str, color: str = PRODUCT_COLOR) -> DataFrame:
@@ -124,7 +125,9 @@ def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_in_kg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product weight in kilograms from pounds or grams; other units give zero."""
     p = Extract(spark, data_dir).products
-    return p.select("product_id", "name", weight_to_kg("weight", "weight_unit").alias("weight_kg"))
+    rows = p.select("product_id", "name",
+                    weight_to_kg("weight", "weight_unit").alias("weight_kg"))
+    return reports.sort_report(rows, "weight_kg")
 
 
 # --- profiles ------------------------------------------------------------------
@@ -193,10 +196,11 @@ def category_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extract(spark, data_dir)
     cat = x.product_categories.select("category_id", F.col("name").alias("category_name"))
     sub = x.product_subcategories.select("subcategory_id", "category_id")
-    return (x.products.select("subcategory_id", "list_price")
+    rows = (x.products.select("subcategory_id", "list_price")
             .join(sub, "subcategory_id").join(cat, "category_id")
             .groupBy("category_id", "category_name")
             .agg(exact_mean("list_price").alias("avg_price")))
+    return reports.sort_report(rows, "avg_price", descending=True)
 
 
 def customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +214,10 @@ def customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = h.groupBy("customer_id").agg(F.sum("sub_total").alias("total_purchases"))
     people = (x.customer_accounts.where(F.col("person_id").isNotNull())
               .select("customer_id", concat_name("first_name", "last_name").alias("customer_name")))
-    return (people.join(totals, "customer_id")
+    rows = (people.join(totals, "customer_id")
             .select("customer_id", "customer_name",
                     F.col("total_purchases").cast("decimal(29,4)").alias("total_purchases")))
+    return reports.sort_report(rows, "total_purchases", descending=True)
 
 
 def _lines_with_header(x: Extract, header_cols, line_cols) -> DataFrame:
@@ -232,9 +237,10 @@ def vendor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     per_product = (_lines_with_header(x, ["sub_total"], ["product_id"])
                    .groupBy("product_id").agg(F.sum("sub_total").alias("product_total")))
     pairs = x.vendor_products.select("vendor_id", "vendor_name", "product_id").distinct()
-    return (pairs.join(per_product, "product_id")
+    rows = (pairs.join(per_product, "product_id")
             .groupBy("vendor_name")
             .agg(F.sum("product_total").cast("decimal(29,4)").alias("total_sales")))
+    return reports.sort_report(rows, "total_sales", descending=True)
 
 
 def discount_having(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,8 +356,10 @@ def rollup_product_date(spark: SparkSession, data_dir: str) -> DataFrame:
                .agg(F.sum("total_due").alias("amount")))
     prod = x.products.select("product_id", F.col("name").alias("product_name"))
     rows = per_day.join(prod, "product_id")
-    return cube.rollup_levels(rows, ["product_name", "order_year", "order_month", "order_day"],
-                              [cube.Measure("total_sales", "amount", "decimal(29,4)")])
+    out = cube.rollup_levels(rows, ["product_name", "order_year", "order_month", "order_day"],
+                             [cube.Measure("total_sales", "amount", "decimal(29,4)")])
+    return reports.sort_report(out, "product_name", "order_year", "order_month", "order_day",
+                               "level")
 
 
 def totals_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,8 +376,9 @@ def totals_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = [[], ["country_code", "country_name"],
             ["country_code", "country_name", "state_code", "state_name"],
             ["country_code", "country_name", "state_code", "state_name", "city"]]
-    return cube.grouping_set_levels(rows, sets,
-                                    [cube.Measure("total_sales", "amount", "decimal(29,4)")])
+    out = cube.grouping_set_levels(rows, sets,
+                                   [cube.Measure("total_sales", "amount", "decimal(29,4)")])
+    return reports.sort_report(out, "country_code", "state_code", "city", "level")
 
 
 # --- SQL statements of the same results (DuckDB dialect, raw tables as views) ---

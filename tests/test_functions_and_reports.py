@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dimstar.functions.scalar import (concat_name, currency_text, date_to_key, key_to_date,
                                       price_band, weight_to_kg)
 from dimstar.operators import reports
+from dimstar.plans import sales_reports
 
 
 def test_concat_name_keeps_the_space(spark):
@@ -105,3 +106,18 @@ def test_pivot_row_of_zeros_for_null_or_other_colour(spark):
            reports.pivot_sum(df, "name", "color", colors, "stock").collect()}
     assert got["Cap"] == (0,) * 8
     assert got["Bike"] == (0, 0, 0, 0, 7, 0, 0, 0)
+
+
+def test_reports_come_sorted(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    totals = [r["total_purchases"] for r in sales_reports.customer_purchases(spark, data).collect()]
+    assert totals == sorted(totals, reverse=True)
+    rollup = sales_reports.rollup_product_date(spark, data).collect()
+    assert rollup[0]["level"] == 0
+    first_name = next(r["product_name"] for r in rollup if r["level"] > 0)
+    group = [r for r in rollup if r["product_name"] == first_name]
+    assert group[0]["level"] == 1 and group[0]["order_year"] is None
+    loc = sales_reports.totals_by_location(spark, data).collect()
+    assert loc[0]["level"] == 0
+    kg = [r["weight_kg"] for r in sales_reports.weight_in_kg(spark, data).collect()]
+    assert kg == sorted(kg, key=lambda v: (v is not None, v))
