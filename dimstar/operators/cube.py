@@ -131,3 +131,73 @@ def with_currency_text(df: DataFrame, amount: str, out: str, symbol: str = "$")
 def unknown_member(c: Column, label: str = "Unknown") -> Column:
     """Label a missing attribute as a visible member before aggregating."""
     return F.coalesce(c, F.lit(label))
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension of a star: its table, its key and the fact column referring to it."""
+    table: DataFrame
+    key: str
+    fact_key: str
+
+
+class StarQuery:
+    """Cube questions over a fact and named dimensions.
+
+    Attributes are written ``"<dimension>.<column>"``; a query joins only the
+    dimensions whose attributes it uses (left joins, so facts without a
+    member stay and group under NULL, or under a label via ``unknown``). One
+    calendar can appear under several names, once per date role.
+    """
+
+    def __init__(self, fact: DataFrame, dimensions: dict[str, Dimension]):
+        self.fact = fact
+        self.dimensions = dimensions
+
+    def _resolve(self, attrs: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        rows = self.fact
+        names = []
+        joined = set()
+        for attr in attrs:
+            dim_name, _, column = attr.partition(".")
+            if not column:
+                names.append(attr)  # a column of the fact itself
+                continue
+            out = f"{dim_name}_{column}"
+            if dim_name not in joined:
+                dim = self.dimensions[dim_name]
+                wanted = [a.partition(".")[2] for a in attrs if a.startswith(dim_name + ".")]
+                side = dim.table.select(F.col(dim.key).alias(f"_{dim_name}_key"),
+                                        *[F.col(c).alias(f"{dim_name}_{c}") for c in wanted])
+                rows = rows.join(side, rows[dim.fact_key] == side[f"_{dim_name}_key"], "left")
+                joined.add(dim_name)
+            names.append(out)
+        return rows, names
+
+    def aggregate(self, by: Sequence[str], measures: Sequence[Measure],
+                  where: Column | None = None, unknown: str | None = None) -> DataFrame:
+        """Measures by the given attributes under an optional slice."""
+        rows, names = self._resolve(by)
+        if where is not None:
+            rows = rows.where(where)
+        if unknown is not None:
+            rows = rows.select(*[unknown_member(F.col(n).cast("string"), unknown).alias(n)
+                                 for n in names],
+                               *[m.column().alias(f"_m{i}") for i, m in enumerate(measures)])
+            measures = [Measure(m.name, f"_m{i}", m.dtype) for i, m in enumerate(measures)]
+        return aggregate(rows, names, measures)
+
+    def rollup(self, levels: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+        """Drill through ordered levels (a hierarchy) with a subtotal at each depth."""
+        rows, names = self._resolve(levels)
+        return rollup_levels(rows, names, measures)
+
+    def cube(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+        rows, names = self._resolve(by)
+        return cube_all(rows, names, measures)
+
+
+def resum(summary: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Answer a query from a stored summary by summing its measures again."""
+    return summary.groupBy(*by).agg(*[F.sum(m.name).cast(m.dtype).alias(m.name)
+                                      for m in measures])

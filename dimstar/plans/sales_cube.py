@@ -1,8 +1,10 @@
 """Sales cube queries: measures by attributes, subtotals, roles, members, calculations and KPIs.
 
 Each public function takes ``(spark, data_dir)`` and returns a lazy DataFrame
-over the sales fact. Only the dimensions that hold requested attributes are
-joined; date attributes are read from the integer date keys.
+over the sales fact. ``sales_star`` describes the cube (the fact, its
+dimensions and the calendar in two date roles); a query joins only the
+dimensions holding the attributes it asks for. Where a date attribute is all
+a query needs, it is read from the integer date key without a join.
 """
 
 from __future__ import annotations
@@ -10,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstar.functions.scalar import key_year
 from dimstar.operators import cube, star
 from dimstar.operators.numbering import dense_number
 from dimstar.plans.sales_star import FACT_SALES_CTES_SQL
@@ -33,11 +34,36 @@ def _salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_salesperson(x.sales_staff, x.sales_territories)
 
 
+def sales_star(spark: SparkSession, data_dir: str) -> cube.StarQuery:
+    """The sales cube: the fact with salesperson, customer, product and two date roles.
+
+    The calendar is the fact's own date keys with year, month and day; it
+    plays the order-date and the ship-date role.
+    """
+    x = Extract(spark, data_dir)
+    fact = star.fact_sales(x.order_headers, x.order_lines, x.sales_staff, x.sales_territories)
+    calendar = star.calendar_from_fact(fact)
+    return cube.StarQuery(fact, {
+        "salesperson": cube.Dimension(star.dim_salesperson(x.sales_staff, x.sales_territories),
+                                      "salesperson_id", "salesperson_id"),
+        "customer": cube.Dimension(star.dim_customer(x.customer_accounts, x.addresses,
+                                                     x.sales_territories),
+                                   "customer_id", "customer_id"),
+        "product": cube.Dimension(star.dim_product(x.products, x.product_subcategories,
+                                                   x.product_categories),
+                                  "product_id", "product_id"),
+        "order_date": cube.Dimension(calendar, "date_key", "order_date_key"),
+        "ship_date": cube.Dimension(calendar, "date_key", "ship_date_key"),
+    })
+
+
 def cube_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales measures by the salesperson's country and the order year."""
-    people = _salespeople(spark, data_dir).select("salesperson_id", "country_region_code")
-    rows = _fact(spark, data_dir).join(people, "salesperson_id")
-    return cube.aggregate(rows, ["country_region_code", "order_year"], cube.SALES_MEASURES)
+    out = sales_star(spark, data_dir).aggregate(
+        ["salesperson.country_region_code", "order_date.year"], cube.SALES_MEASURES)
+    return out.select(F.col("salesperson_country_region_code").alias("country_region_code"),
+                      F.col("order_date_year").cast("int").alias("order_year"),
+                      *[m.name for m in cube.SALES_MEASURES])
 
 
 def cube_all_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +73,12 @@ def cube_all_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cube_date_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by order year and ship year: one calendar in two roles."""
-    rows = _fact(spark, data_dir).withColumn("ship_year", key_year("ship_date_key"))
-    return cube.aggregate(rows, ["order_year", "ship_year"], cube.LINE_TOTAL)
+    """Sales by order year and ship year: one calendar joined in two roles."""
+    out = sales_star(spark, data_dir).aggregate(["order_date.year", "ship_date.year"],
+                                                cube.LINE_TOTAL)
+    return out.select(F.col("order_date_year").cast("int").alias("order_year"),
+                      F.col("ship_date_year").cast("int").alias("ship_year"),
+                      "total_line", "fact_count")
 
 
 def cube_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +89,9 @@ def cube_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by ship year; rows without a ship date count under 'Unknown'."""
-    rows = _fact(spark, data_dir).withColumn(
-        "ship_year", cube.unknown_member(key_year("ship_date_key").cast("string")))
-    return cube.aggregate(rows, ["ship_year"], cube.LINE_TOTAL)
+    out = sales_star(spark, data_dir).aggregate(["ship_date.year"], cube.LINE_TOTAL,
+                                                unknown="Unknown")
+    return out.select(F.col("ship_date_year").alias("ship_year"), "total_line", "fact_count")
 
 
 def cube_member_order(spark: SparkSession, data_dir: str) -> DataFrame:

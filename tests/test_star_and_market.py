@@ -243,3 +243,41 @@ def test_dense_number_matches_a_global_row_number(spark):
     brute = {(r["bucket"], r["sym"]): r["n"] for r in
              df.withColumn("n", F.row_number().over(Window.orderBy("bucket", "sym"))).collect()}
     assert ours == brute
+
+
+def test_star_query_joins_roles_and_labels_unknown_members(spark):
+    fact = spark.createDataFrame(
+        [(1, 20220105, 20220107, 7, Decimal("2")), (2, 20220105, None, 8, Decimal("3")),
+         (3, 20230101, 20230101, 9, Decimal("4"))],
+        "line_id bigint, order_date_key int, ship_date_key int, salesperson_id bigint, "
+        "line_total decimal(38,6)")
+    calendar = star.calendar_from_fact(fact)
+    people = spark.createDataFrame([(7, "US"), (8, "DE")], "salesperson_id bigint, cc string")
+    q = cube.StarQuery(fact, {
+        "order_date": cube.Dimension(calendar, "date_key", "order_date_key"),
+        "ship_date": cube.Dimension(calendar, "date_key", "ship_date_key"),
+        "salesperson": cube.Dimension(people, "salesperson_id", "salesperson_id"),
+    })
+    roles = {(r["order_date_year"], r["ship_date_year"]): r["fact_count"]
+             for r in q.aggregate(["order_date.year", "ship_date.year"], cube.LINE_TOTAL).collect()}
+    assert roles == {(2022, 2022): 1, (2022, None): 1, (2023, 2023): 1}
+    unknown = {r["salesperson_cc"]: r["total_line"] for r in
+               q.aggregate(["salesperson.cc"], cube.LINE_TOTAL, unknown="Unknown").collect()}
+    assert unknown == {"US": Decimal("2"), "DE": Decimal("3"), "Unknown": Decimal("4")}
+    sliced = q.aggregate(["salesperson.cc"], cube.LINE_TOTAL, where=F.col("line_total") > 2)
+    assert sorted(r["fact_count"] for r in sliced.collect()) == [1, 1]
+
+
+def test_stored_summary_answers_like_the_fact(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([20220101, 20220102, 20230305]), rnd.randint(1, 3),
+             rnd.randint(1, 4), Decimal(rnd.randint(1, 999)) / 100) for i in range(300)]
+    fact = spark.createDataFrame(rows, "line_id bigint, order_date_key int, salesperson_id "
+                                       "bigint, product_id bigint, line_total decimal(38,6)")
+    measures = [cube.Measure("sum_line_total", "line_total", "decimal(38,6)"),
+                cube.count_measure()]
+    summary = cube.aggregate(fact, ["order_date_key", "salesperson_id", "product_id"], measures)
+    for by in (["salesperson_id"], ["order_date_key", "product_id"], []):
+        a = sorted(tuple(r) for r in cube.resum(summary, by, measures).collect())
+        b = sorted(tuple(r) for r in cube.aggregate(fact, by, measures).collect())
+        assert a == b
