@@ -20,7 +20,8 @@ from dimstar.plans.sales_cube import leaf_summary, partition_label
 from dimstar.plans.specs import STAR, STAR_SPECS, create_tables, fill_defaults
 from dimstar.plans.store import FAILED, RESET, SUCCESS, TableStore, namespace_for
 from dimstar.session import new_run_id
-from dimstar.sources.prices import good_lines, rejected_lines, validate_lines
+from dimstar.sources.prices import (good_lines, good_lines_or_fail, rejected_lines,
+                                    validate_lines)
 from dimstar.sources.tables import Extract
 
 #: Star tables in load order: dimensions first, then the fact.
@@ -244,20 +245,25 @@ def read_fact_partition(spark: SparkSession, path: str, label: str) -> DataFrame
 
 # --- price files -------------------------------------------------------------------
 
-def stage_prices(spark: SparkSession, raw: DataFrame, store: TableStore) -> tuple[str, str]:
+def stage_prices(spark: SparkSession, raw: DataFrame, store: TableStore,
+                 on_error: str = "quarantine") -> tuple[str, str]:
     """Write good lines to the staging table and bad ones, with reasons, to the quarantine.
 
     Both tables are partitioned by instrument and written with dynamic
     partition overwrite, so reloading a file replaces that instrument's rows:
-    a rerun or a restart after a stop leaves each line exactly once.
+    a rerun or a restart after a stop leaves each line exactly once. With
+    ``on_error='fail'`` any bad line fails the load instead and nothing is
+    replaced.
     """
     validated = validate_lines(raw)
     staging = f"{store.root}/price_staging"
     quarantine = f"{store.root}/price_quarantine"
-    (good_lines(validated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    good = good_lines_or_fail(validated) if on_error == "fail" else good_lines(validated)
+    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol").parquet(staging))
-    (rejected_lines(validated, keep_text=True).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(quarantine))
+    if on_error != "fail":
+        (rejected_lines(validated, keep_text=True).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(quarantine))
     return staging, quarantine
 
 

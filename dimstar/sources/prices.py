@@ -81,6 +81,20 @@ def good_lines(validated: DataFrame) -> DataFrame:
                     F.col("adj_close_v").alias("adj_close"), F.col("volume_v").alias("volume")))
 
 
+def good_lines_or_fail(validated: DataFrame) -> DataFrame:
+    """The typed good lines, failing the job on the first bad line instead of quarantining.
+
+    The check sits in a filter, so it runs on every row inside the same scan
+    and an aborted write commits nothing.
+    """
+    message = F.concat(F.lit("rejected price line: "), F.col("symbol"), F.lit(" line "),
+                       F.col("line_no").cast("string"), F.lit(" ("), F.col("reject_reason"),
+                       F.lit(")"))
+    checked = validated.where(
+        F.when(F.col("reject_reason").isNotNull(), F.raise_error(message)).isNull())
+    return good_lines(checked)
+
+
 def rejected_lines(validated: DataFrame, keep_text: bool = False) -> DataFrame:
     """The bad lines with their reason (and, with ``keep_text``, the raw fields)."""
     extra = list(PRICE_FIELDS) if keep_text else []

@@ -230,3 +230,16 @@ def test_order_revision_stream_ends_with_the_current_orders(spark, small, scratc
     ok, why = same_rows(got.select(*headers.columns).collect(),
                         current_headers(headers).select(*headers.columns).collect())
     assert ok, why
+
+
+def test_strict_price_load_fails_and_keeps_the_last_staging(spark, scratch_dir):
+    # made-up price lines for one instrument; the second load has a 'null' line
+    good = [("XA", 2, "2024-01-02", "1.5", "2.0", "1.0", "1.75", "1.7", "10")]
+    bad = good + [("XA", 3, "2024-01-03", "null", "null", "null", "null", "null", "null")]
+    store = TableStore(spark, "strict_price_case", root=scratch_dir)
+    staging, _ = jobs.stage_prices(spark, spark.createDataFrame(good, RAW_PRICE_SCHEMA), store,
+                                   on_error="fail")
+    with pytest.raises(Exception, match="rejected price line"):
+        jobs.stage_prices(spark, spark.createDataFrame(bad, RAW_PRICE_SCHEMA), store,
+                          on_error="fail")
+    assert [r["line_no"] for r in spark.read.parquet(staging).collect()] == [2]
