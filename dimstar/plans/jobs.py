@@ -76,9 +76,9 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableSto
     """Write, check, publish and log star tables; return the run id.
 
     The dimensions do not depend on each other, so they are written and
-    checked as concurrent Spark jobs; their log rows are then appended in
-    load order, and the fact is written and checked against the written
-    dimensions last. A table that fails its check is logged as failed and not
+    checked as concurrent Spark jobs; their log rows are then appended, in
+    load order, in one commit, and the fact is written and checked against
+    the written dimensions last. A table that fails its check is logged as failed and not
     published, so its previous version stays current.
     """
     run_id = run_id or new_run_id()
@@ -90,20 +90,20 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableSto
         out = spark.read.parquet(path)
         return table, path, rows, out, _check(table, out, written)
 
-    def finish(seq: int, result) -> None:
-        table, path, rows, out, ok = result
-        if ok:
-            store.publish(table, path, out.schema)
-        store.append_log([(run_id, seq, table, rows, SUCCESS if ok else FAILED, path)])
+    def finish(first_seq: int, results) -> None:
+        entries = []
+        for seq, (table, path, rows, out, ok) in enumerate(results, first_seq):
+            if ok:
+                store.publish(table, path, out.schema)
+            entries.append((run_id, seq, table, rows, SUCCESS if ok else FAILED, path))
+        store.append_log(entries)
 
     dims = STAR_TABLES[:-1]
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
         results = list(pool.map(lambda t: write_and_check(t, {}), dims))
-    written = {}
-    for seq, result in enumerate(results):
-        finish(seq, result)
-        written[result[0]] = result[3]
-    finish(len(dims), write_and_check(STAR_TABLES[-1], written))
+    finish(0, results)
+    written = {r[0]: r[3] for r in results}
+    finish(len(dims), [write_and_check(STAR_TABLES[-1], written)])
     return run_id
 
 
