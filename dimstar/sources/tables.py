@@ -28,13 +28,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Extract:
-    """Lazy accessor for the tables of one data folder: ``Extract(spark, d).products``."""
+    """Lazy accessor for the tables of one data folder: ``Extract(spark, d).products``.
+
+    Each table is opened once per accessor, so a query that uses a table in
+    several branches lists its files and reads its footer only once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         if name in SALES_TABLES or name in PRICE_TABLES:
-            return read_table(self.spark, self.data_dir, name)
+            if name not in self._opened:
+                self._opened[name] = read_table(self.spark, self.data_dir, name)
+            return self._opened[name]
         raise AttributeError(name)
