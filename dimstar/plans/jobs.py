@@ -220,19 +220,24 @@ def cube_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fact_partitions_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact partitioned by disjoint order-date ranges; report rows and totals.
-
-    The report reads the stored table; a filter on ``partition`` prunes to
-    that range's folder (see ``read_fact_partition``).
-    """
+def store_fact_by_range(spark: SparkSession, data_dir: str) -> str:
+    """Write the sales fact partitioned by disjoint order-date range; return its folder."""
     x = Extract(spark, data_dir)
     fact = star.fact_sales(x.order_headers, x.order_lines, x.sales_staff, x.sales_territories)
     store = sales_store(spark, data_dir)
     path, _ = store.write_version("FACT_SALES_BY_RANGE",
                                   fact.withColumn("partition", partition_label()),
                                   new_run_id(), partition_by=["partition"])
-    stored = spark.read.parquet(path)
+    return path
+
+
+def fact_partitions_disjoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact partitioned by disjoint order-date ranges; report rows and totals.
+
+    The report reads the stored table; a filter on ``partition`` prunes to
+    that range's folder (see ``read_fact_partition``).
+    """
+    stored = spark.read.parquet(store_fact_by_range(spark, data_dir))
     return stored.groupBy("partition").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("line_total").cast("decimal(38,6)").alias("total_line"))
