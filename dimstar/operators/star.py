@@ -90,7 +90,8 @@ def new_calendar_keys(candidates: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
-                   territories: DataFrame, both_date_roles: bool = False) -> DataFrame:
+                   territories: DataFrame, both_date_roles: bool = False,
+                   headers_are_current: bool = False) -> DataFrame:
     """Every distinct order line with its fact columns and the reason it is dropped.
 
     ``drop_reason`` is NULL for lines the fact keeps, else the first failing
@@ -99,10 +100,12 @@ def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
 
     The calendar checked against holds the ship dates of current orders; with
     ``both_date_roles`` it also holds their order dates, so no line is lost
-    for being ordered on a day without shipments.
+    for being ordered on a day without shipments. ``headers_are_current`` says
+    the headers already hold one current row per order (a maintained table),
+    which skips the revision aggregation.
     """
-    current = current_headers(headers, ["order_id", "customer_id", "salesperson_id",
-                                        "order_date", "ship_date"])
+    cols = ["order_id", "customer_id", "salesperson_id", "order_date", "ship_date"]
+    current = headers.select(*cols) if headers_are_current else current_headers(headers, cols)
     calendar = ship_date_keys(current)
     if both_date_roles:
         calendar = calendar.unionByName(order_date_keys(current)).distinct()

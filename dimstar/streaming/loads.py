@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimstar.operators import star
-from dimstar.operators.cleaning import current_headers
-from dimstar.plans.jobs import upsert_current_orders
+from dimstar.plans.jobs import current_orders_path, upsert_current_orders
 from dimstar.plans.store import TableStore, namespace_for
 from dimstar.session import checkpoint_root
 from dimstar.sources.prices import RAW_PRICE_SCHEMA, good_lines, validate_lines, rejected_lines
@@ -78,16 +77,19 @@ def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(staging)
 
 
-def append_fact_stream(spark: SparkSession, lines: DataFrame, x: Extract, store: TableStore,
+def append_fact_stream(spark: SparkSession, lines: DataFrame, current: DataFrame,
+                       staff: DataFrame, territories: DataFrame, store: TableStore,
                        name: str = "fact_sales_stream") -> str:
     """Append streamed order lines that pass the fact checks to the sales fact.
 
-    Repeated copies of a line are dropped by streaming de-duplication on the
-    line id (state kept in the checkpoint, on disk with RocksDB); headers, staff
-    and the ship-date calendar are read whole on each micro-batch, so a line
-    arriving late still joins its order.
+    ``current`` holds one current header per order (the table kept by
+    ``upsert_current_orders``), read whole on each micro-batch, so a line
+    arriving late still joins its order. Repeated copies of a line are
+    dropped by streaming de-duplication on the line id, with state kept in
+    the checkpoint (on disk with RocksDB).
     """
-    classified = star.classify_lines(x.order_headers, lines, x.sales_staff, x.sales_territories)
+    classified = star.classify_lines(current, lines, staff, territories,
+                                     headers_are_current=True)
     kept = classified.where(F.col("drop_reason").isNull()).select(*star.FACT_COLUMNS)
     path = f"{store.root}/{name}"
     q = (kept.writeStream.format("parquet").outputMode("append")
@@ -98,26 +100,37 @@ def append_fact_stream(spark: SparkSession, lines: DataFrame, x: Extract, store:
     return path
 
 
+def _current_orders(spark: SparkSession, data_dir: str, x: Extract) -> DataFrame:
+    """The current-orders table of ``data_dir``, merged with the latest header revisions."""
+    path = current_orders_path(spark, data_dir)
+    upsert_current_orders(spark, x.order_headers, path)
+    return spark.read.parquet(path)
+
+
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines of ``data_dir`` into the sales fact; return the fact."""
     x = Extract(spark, data_dir)
     store = TableStore(spark, namespace_for(data_dir, "sales_stream"))
     lines = read_new_files(spark, data_dir, x.order_lines.schema, "order_lines.parquet")
-    return spark.read.parquet(append_fact_stream(spark, lines, x, store))
+    path = append_fact_stream(spark, lines, _current_orders(spark, data_dir, x), x.sales_staff,
+                              x.sales_territories, store)
+    return spark.read.parquet(path)
 
 
-def daily_sales_updates(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Running line totals per order date over a stream of lines (each line id once)."""
-    cur = current_headers(headers, ["order_id", "order_date"])
+def daily_sales_updates(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Running line totals per order date over a stream of lines (each line id once).
+
+    ``current`` holds one current header per order.
+    """
     return (lines.select("line_id", "order_id", "line_total")
             .dropDuplicates(["line_id"])
-            .join(cur, "order_id")
+            .join(current.select("order_id", "order_date"), "order_id")
             .groupBy(F.to_date("order_date").alias("order_date"))
             .agg(F.sum("line_total").cast("decimal(38,6)").alias("total_line"),
                  F.count(F.lit(1)).alias("line_count")))
 
 
-def keep_daily_totals(spark: SparkSession, lines: DataFrame, headers: DataFrame,
+def keep_daily_totals(spark: SparkSession, lines: DataFrame, current: DataFrame,
                       store: TableStore, name: str = "daily_sales") -> str:
     """Maintain the daily totals table from a line stream; return the updates folder.
 
@@ -131,7 +144,7 @@ def keep_daily_totals(spark: SparkSession, lines: DataFrame, headers: DataFrame,
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
 
-    q = (daily_sales_updates(lines, headers).writeStream.outputMode("update")
+    q = (daily_sales_updates(lines, current).writeStream.outputMode("update")
          .foreachBatch(write_batch)
          .option("checkpointLocation", _checkpoint(spark, store.namespace, name, path))
          .trigger(availableNow=True).queryName(f"{store.namespace}_{name}")
@@ -153,7 +166,8 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extract(spark, data_dir)
     store = TableStore(spark, namespace_for(data_dir, "sales_stream"))
     lines = read_new_files(spark, data_dir, x.order_lines.schema, "order_lines.parquet")
-    return current_daily_totals(spark, keep_daily_totals(spark, lines, x.order_headers, store))
+    current = _current_orders(spark, data_dir, x)
+    return current_daily_totals(spark, keep_daily_totals(spark, lines, current, store))
 
 
 def merge_order_stream(spark: SparkSession, revisions: DataFrame, path: str,

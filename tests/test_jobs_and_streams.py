@@ -134,9 +134,12 @@ def test_fact_stream_with_copies_and_late_lines_ends_as_the_batch_fact(spark, sm
     _land(spark, lines.where(F.col("line_id") % 7 != 0), landing, 3)
     store = TableStore(spark, "fact_stream_case", root=scratch_dir)
     schema = lines.schema
-    loads.append_fact_stream(spark, loads.read_new_files(spark, landing, schema), x, store)
+    current = current_headers(x.order_headers)
+    loads.append_fact_stream(spark, loads.read_new_files(spark, landing, schema), current,
+                             x.sales_staff, x.sales_territories, store)
     _land(spark, late.unionByName(late.limit(20)), landing, 2)
-    path = loads.append_fact_stream(spark, loads.read_new_files(spark, landing, schema), x, store)
+    path = loads.append_fact_stream(spark, loads.read_new_files(spark, landing, schema), current,
+                                    x.sales_staff, x.sales_territories, store)
     ok, why = same_rows(spark.read.parquet(path).collect(),
                         sales_star.fact_sales(spark, small).collect())
     assert ok, why
@@ -148,11 +151,12 @@ def test_daily_totals_stream_updates_a_day_for_late_lines(spark, small, scratch_
     landing = f"{scratch_dir}/daily"
     store = TableStore(spark, "daily_stream_case", root=scratch_dir)
     _land(spark, lines.where(F.col("line_id") % 5 != 0), landing, 2)
+    current = current_headers(x.order_headers)
     loads.keep_daily_totals(spark, loads.read_new_files(spark, landing, lines.schema),
-                            x.order_headers, store)
+                            current, store)
     _land(spark, lines.where(F.col("line_id") % 5 == 0), landing, 2)
     path = loads.keep_daily_totals(spark, loads.read_new_files(spark, landing, lines.schema),
-                                   x.order_headers, store)
+                                   current, store)
     got = loads.current_daily_totals(spark, path).collect()
     cur = current_headers(x.order_headers, ["order_id", "order_date"])
     expected = (distinct_lines(lines).join(cur, "order_id")
