@@ -54,14 +54,14 @@ def current_headers(headers: DataFrame, columns: Sequence[str] | None = None) ->
 def distinct_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Order lines with each ``line_id`` once (repeated rows are identical copies).
 
-    Lines are first hash-partitioned on ``order_id``: since copies share their
-    order, de-duplicating on (order_id, line_id) needs no second shuffle, and
-    the result is already partitioned for the join to its header.
+    De-duplication is an aggregation on ``line_id`` with map-side partial
+    aggregation, so even a line copied millions of times collapses before the
+    shuffle instead of landing whole in one task. The join to the header then
+    shuffles on ``order_id``; adaptive execution splits an order whose lines
+    form a skewed partition.
     """
     cols = list(columns) if columns is not None else lines.columns
     for k in ("line_id", "order_id"):
         if k not in cols:
             cols = [k] + cols
-    return (lines.select(*cols)
-            .repartition("order_id")
-            .dropDuplicates(["order_id", "line_id"]))
+    return lines.select(*cols).dropDuplicates(["line_id"])
