@@ -71,13 +71,15 @@ def _resum(measures: Sequence[Measure]) -> list[Column]:
 
 
 def rollup_levels(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
-                  level: str = "level") -> DataFrame:
+                  level: str = "level", at_leaf: bool = False) -> DataFrame:
     """Rollup over ordered ``keys`` with a ``level`` column (0 = grand total).
 
     Level n groups by the first n keys; deeper keys are NULL. The input is
-    aggregated to leaf grain first, then rolled up.
+    aggregated to leaf grain first, then rolled up; ``at_leaf`` says the
+    input is already (about) one row per leaf and skips that step.
     """
-    leaf = _leaf(df, keys, measures)
+    leaf = df.select(*keys, *[m.column().alias(m.name) for m in measures]) if at_leaf \
+        else _leaf(df, keys, measures)
     lvl = sum((1 - F.grouping(k) for k in keys), F.lit(0)).cast("int").alias(level)
     return (leaf.rollup(*keys).agg(*_resum(measures), lvl)
             .select(level, *keys, *[m.name for m in measures]))

@@ -247,7 +247,7 @@ def discount_having(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average offer discount per category, subcategory and store, kept when above zero.
 
     Every offer listed for a product counts for each of its store-order lines,
-    applied or not. Lines are counted per (product, store) first and offers
+    applied or not. Lines are counted per (customer, product) first and offers
     summed per product, so the average is sum(n * discount) / sum(n * offers)
     without materialising one row per line and offer.
     """
@@ -256,8 +256,7 @@ def discount_having(spark: SparkSession, data_dir: str) -> DataFrame:
                     .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n")))
     stores = (x.customer_accounts.where(F.col("store_id").isNotNull())
               .select("customer_id", "store_name"))
-    per_store = (per_customer.join(stores, "customer_id")
-                 .groupBy("product_id", "store_name").agg(F.sum("n").alias("n")))
+    per_store = per_customer.join(stores, "customer_id")
     offers = x.special_offers.select("offer_id", "discount_pct")
     per_product = (x.products.select("product_id",
                                      F.explode(F.array_distinct("offer_ids")).alias("offer_id"))
@@ -357,7 +356,8 @@ def rollup_product_date(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = x.products.select("product_id", F.col("name").alias("product_name"))
     rows = per_day.join(prod, "product_id")
     out = cube.rollup_levels(rows, ["product_name", "order_year", "order_month", "order_day"],
-                             [cube.Measure("total_sales", "amount", "decimal(29,4)")])
+                             [cube.Measure("total_sales", "amount", "decimal(29,4)")],
+                             at_leaf=True)
     return reports.sort_report(out, "product_name", "order_year", "order_month", "order_day",
                                "level")
 
