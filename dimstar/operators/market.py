@@ -7,14 +7,21 @@ it so instruments run in parallel, and rows within a series are ordered by
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimstar.functions.scalar import date_to_key, key_month, key_year
 from dimstar.operators.numbering import dense_number
 
+# The per-series pandas function ships to the Python workers by value, so the
+# workers need numpy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Look-back of the relative strength index, in rows.
 RSI_PERIOD = 14
 #: Strict thresholds of the RSI flags.
