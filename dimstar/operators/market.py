@@ -7,21 +7,12 @@ it so instruments run in parallel, and rows within a series are ordered by
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimstar.functions.scalar import date_to_key, key_month, key_year
 from dimstar.operators.numbering import dense_number
 
-# The per-series pandas function ships to the Python workers by value, so the
-# workers need numpy and pandas but not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 #: Look-back of the relative strength index, in rows.
 RSI_PERIOD = 14
 #: Strict thresholds of the RSI flags.
@@ -116,36 +107,52 @@ def rsi_rolling(gl: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
                      F.when(rn >= period, rsi_from(g, loss)).alias("rsi_value"))
 
 
-def _wilder_series(pdf: pd.DataFrame, period: int) -> pd.DataFrame:
-    """Recursive smoothing of one instrument, rows already in series order."""
-    pdf = pdf.sort_values(["date_key", "line_no"], kind="mergesort")
-    gain = pdf["gain"].to_numpy(dtype="float64")
-    loss = pdf["loss"].to_numpy(dtype="float64")
-    out = np.full(len(pdf), np.nan)
-    if len(pdf) > period:
-        g = gain[1:period + 1].mean()
-        lo = loss[1:period + 1].mean()
-        for i in range(period, len(pdf)):
-            if i > period:
-                g = ((period - 1) * g + gain[i]) / period
-                lo = ((period - 1) * lo + loss[i]) / period
-            out[i] = 100.0 if lo == 0 else 100.0 - 100.0 / (1.0 + g / lo)
-    return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "line_no": pdf["line_no"].to_numpy(),
-                         "date_key": pdf["date_key"].to_numpy(), "rsi_value": out})
-
-
-def rsi_wilder(gl: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
+#: Rows per block of the Wilder smoothing; weights inside a block stay below (p/(p-1))^B.
+WILDER_BLOCK = 512
+#: Earlier blocks carried into a block; older ones weigh less than (1 - 1/p)^(4B).
+WILDER_CARRY = 3
+
+
+def rsi_wilder(gl: DataFrame, period: int = RSI_PERIOD, block: int = WILDER_BLOCK,
+               carry: int = WILDER_CARRY) -> DataFrame:
     """RSI with recursively smoothed averages (Wilder): G_i = ((p-1) G_(i-1) + gain_i) / p.
 
-    The recursion is sequential within a series, so each instrument's rows go
-    through one Arrow-batched pandas call; series are independent and run in
-    parallel. A series holds one row per trading day, so its size is bounded
-    by the calendar, not by the number of instruments.
+    Unrolled, G_i = (1/p) * sum over k <= i of r^(i - max(k, p)) * gain_k with
+    r = (p-1)/p, for i >= p (the seed at row p is the mean of rows 1..p).
+    The sum is split into blocks of ``block`` rows: a running sum inside the
+    block with weights r^-(offset in block), plus the totals of the earlier
+    blocks, each worth r^block less per block back. Blocks more than
+    ``carry`` back weigh below r^(block * (carry + 1)) (under 1e-60 with the
+    defaults) and are left out. The common
+    factor of G and L cancels in G/L, so no weight ever overflows. All of it
+    is window functions; the running sums partition by (symbol, block).
     """
-    return (gl.select("symbol", "line_no", "date_key", "gain", "loss")
-            .groupBy("symbol")
-            .applyInPandas(lambda pdf: _wilder_series(pdf, period),
-                           "symbol string, line_no bigint, date_key int, rsi_value double"))
+    r = (period - 1) / period
+    w = series_window()
+    rows = gl.select("symbol", "line_no", "date_key", "gain", "loss",
+                     (F.row_number().over(w) - 1).alias("rn"))
+    pos = F.greatest(F.col("rn"), F.lit(period))
+    rows = rows.select("*", F.floor(pos / block).alias("blk"),
+                       F.pow(F.lit(r), -(pos % block)).alias("wt"))
+    in_block = (Window.partitionBy("symbol", "blk").orderBy("rn")
+                .rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.select("symbol", "line_no", "date_key", "rn", "blk",
+                       F.sum(F.col("gain") * F.col("wt")).over(in_block).alias("cg"),
+                       F.sum(F.col("loss") * F.col("wt")).over(in_block).alias("cl"))
+    totals = rows.groupBy("symbol", "blk").agg(F.max(F.struct("rn", "cg", "cl")).alias("end"))
+    back = Window.partitionBy("symbol").orderBy("blk")
+    step = r ** block
+    carry_g, carry_l = F.lit(0.0), F.lit(0.0)
+    for n in range(1, carry + 1):
+        prev = F.lag("end", n).over(back)
+        carry_g = carry_g + F.coalesce(prev["cg"], F.lit(0.0)) * F.lit(step ** n)
+        carry_l = carry_l + F.coalesce(prev["cl"], F.lit(0.0)) * F.lit(step ** n)
+    carried = totals.select("symbol", "blk", carry_g.alias("vg"), carry_l.alias("vl"))
+    g = F.col("cg") + F.col("vg")
+    loss = F.col("cl") + F.col("vl")
+    return (rows.join(carried, ["symbol", "blk"])
+            .select("symbol", "line_no", "date_key",
+                    F.when(F.col("rn") >= period, rsi_from(g, loss)).alias("rsi_value")))
 
 
 def dim_rsi(daily: DataFrame, upper: float = RSI_OVERBOUGHT,

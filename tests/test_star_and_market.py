@@ -281,3 +281,38 @@ def test_stored_summary_answers_like_the_fact(spark):
         a = sorted(tuple(r) for r in cube.resum(summary, by, measures).collect())
         b = sorted(tuple(r) for r in cube.aggregate(fact, by, measures).collect())
         assert a == b
+
+
+def _wilder_loop(gains, losses, period=14):
+    out = [None] * len(gains)
+    g, lo = sum(gains[1:period + 1]) / period, sum(losses[1:period + 1]) / period
+    for i in range(period, len(gains)):
+        if i > period:
+            g, lo = ((period - 1) * g + gains[i]) / period, ((period - 1) * lo + losses[i]) / period
+        out[i] = 100.0 if lo == 0 else 100.0 - 100.0 / (1 + g / lo)
+    return out
+
+
+def _random_gain_loss(spark, n, seed):
+    rnd = random.Random(seed)
+    gains = [0.0] + [max(rnd.gauss(0, 1), 0.0) for _ in range(n - 1)]
+    losses = [0.0] + [max(rnd.gauss(0, 1), 0.0) if g == 0 else 0.0 for g in gains[1:]]
+    rows = [("XA", i + 2, 20000101 + i, gains[i], losses[i]) for i in range(n)]
+    df = spark.createDataFrame(rows, "symbol string, line_no bigint, date_key int, "
+                                     "gain double, loss double")
+    return df, gains, losses
+
+
+def test_wilder_blocks_carry_exactly_across_many_blocks(spark):
+    df, gains, losses = _random_gain_loss(spark, 200, 11)
+    got = [r["rsi_value"] for r in
+           market.rsi_wilder(df, block=16, carry=20).orderBy("line_no").collect()]
+    for a, b in zip(got, _wilder_loop(gains, losses)):
+        assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_wilder_long_series_matches_the_recursion(spark):
+    df, gains, losses = _random_gain_loss(spark, 3000, 12)
+    got = [r["rsi_value"] for r in market.rsi_wilder(df).orderBy("line_no").collect()]
+    for a, b in zip(got, _wilder_loop(gains, losses)):
+        assert (a is None and b is None) or abs(a - b) < 1e-9
