@@ -14,6 +14,7 @@ import datetime as _dt
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,9 +97,10 @@ class TableStore:
 
     # -- reading -------------------------------------------------------------
     def log(self) -> DataFrame:
+        """The load log; empty before the first load."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _latest(self, table: str, statuses: tuple[str, ...]) -> str | None:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstar.functions.scalar import (concat_name, currency_text, date_to_key, key_to_date,
-                                      price_band, weight_to_kg)
+                                      month_name, null_default, price_band, ratio_or,
+                                      weight_to_kg)
 from dimstar.operators import reports
 from dimstar.plans import sales_reports
 
@@ -121,3 +122,10 @@ def test_reports_come_sorted(spark, data_root):
     assert loc[0]["level"] == 0
     kg = [r["weight_kg"] for r in sales_reports.weight_in_kg(spark, data).collect()]
     assert kg == sorted(kg, key=lambda v: (v is not None, v))
+
+
+def test_month_name_default_and_guarded_division(spark):
+    df = spark.createDataFrame([(dt.date(2024, 1, 31), None, 6, 0), (dt.date(2024, 9, 1), "x", 6, 3)],
+                               "d date, s string, a int, b int")
+    got = df.select(month_name("d"), null_default("s", "Unknown"), ratio_or("a", "b")).collect()
+    assert [tuple(r) for r in got] == [("January", "Unknown", None), ("September", "x", 2.0)]
