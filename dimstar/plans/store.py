@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstar.session import checkpoint_root, new_run_id, warehouse_root
+from dimstar.session import warehouse_root
 
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -136,7 +136,3 @@ class TableStore:
         return (self.log().where(F.col("run_id") == run_id)
                 .orderBy("seq").select("table_name", "row_count", "status", "logged_at"))
 
-
-def scratch_path(spark: SparkSession, namespace: str, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint directory for one run's state."""
-    return f"{checkpoint_root(spark)}/{namespace}/{purpose}/{new_run_id()}"
