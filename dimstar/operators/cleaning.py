@@ -36,13 +36,6 @@ def latest_version(df: DataFrame, key: str, version: str,
     return picked.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in cols])
 
 
-HEADER_COLUMNS = (
-    "order_id", "revision", "order_date", "due_date", "ship_date", "status", "online_flag",
-    "customer_id", "salesperson_id", "ship_to_address_id", "ship_method", "sub_total",
-    "tax_amt", "freight", "total_due", "comment", "modified_at",
-)
-
-
 def current_headers(headers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current order headers: per ``order_id`` the row of highest ``revision``."""
     cols = list(columns) if columns is not None else list(headers.columns)

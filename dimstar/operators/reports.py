@@ -29,11 +29,6 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     return df.where(F.col(col) == F.lit(value))
 
 
-def above_scalar(df: DataFrame, col: str, bound: Column) -> DataFrame:
-    """Rows whose ``col`` is above a scalar subquery such as ``other.agg(max(c)).scalar()``."""
-    return df.where(F.col(col) > bound)
-
-
 def above_average(df: DataFrame, col: str, source: DataFrame, source_col: str) -> DataFrame:
     """Rows whose ``col`` is above the mean of ``source_col`` over ``source``.
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from dimstar.functions.scalar import date_to_key, key_day, key_month, key_year
 from dimstar.operators.cleaning import current_headers, distinct_lines
 
-#: Column defaults of the star tables (used by the bulk copy).
+#: Constant columns the dimension loads fill in (their column defaults).
 DIM_CUSTOMER_DEFAULTS = {"country_region_code": "000", "group_name": "Unknown"}
-DIM_PRODUCT_DEFAULTS = {"color": "Unknown", "subcategory_name": "Unknown"}
 DIM_SALESPERSON_DEFAULTS = {"country_region_code": "000", "group_name": "Unknown"}
 
 FACT_COLUMNS = ("line_id", "product_id", "customer_id", "salesperson_id", "order_date_key",

@@ -26,9 +26,6 @@ RAW_PRICE_SCHEMA = T.StructType(
 #: Columns of a price file on disk, named as in its header.
 FILE_COLUMNS = ("Date", "Open", "High", "Low", "Close", "Adj Close", "Volume")
 
-STAGED_COLUMNS = ("symbol", "line_no", "trade_date", "open_price", "high_price", "low_price",
-                  "close_price", "adj_close", "volume")
-
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
