@@ -8,7 +8,6 @@ tables; the tests run them in DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimstar.operators import cube, quality, star
 from dimstar.operators.cleaning import current_headers
