@@ -49,32 +49,43 @@ def _checkpoint(spark: SparkSession, namespace: str, name: str, sink: str) -> st
 
 
 def ingest_prices(spark: SparkSession, lines: DataFrame, store: TableStore,
-                  name: str = "price_stream") -> tuple[str, str]:
+                  name: str = "price_ingest") -> tuple[str, str]:
     """Validate streamed price lines: good ones to staging, bad ones to the quarantine.
 
-    Both outputs are file sinks with their own checkpoint, so each line lands
-    exactly once even across restarts. Returns the staging and quarantine paths.
+    One query reads each micro-batch once and writes both outputs under the
+    batch id; a batch replayed after a restart rewrites the same folders, so
+    every line lands exactly once. Returns the staging and quarantine paths
+    (read them with ``read_batches``).
     """
-    validated = validate_lines(lines)
     staging = f"{store.root}/{name}_staging"
     quarantine = f"{store.root}/{name}_quarantine"
-    outs = [(good_lines(validated), staging, "staging"),
-            (rejected_lines(validated, keep_text=True), quarantine, "quarantine")]
-    for df, path, part in outs:
-        q = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", _checkpoint(spark, store.namespace, f"{name}_{part}", path))
-             .trigger(availableNow=True).queryName(f"{store.namespace}_{name}_{part}")
-             .start(path))
-        _run(q)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        validated = validate_lines(batch).persist()
+        good_lines(validated).write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+        (rejected_lines(validated, keep_text=True).write.mode("overwrite")
+         .parquet(f"{quarantine}/batch={batch_id}"))
+        validated.unpersist()
+
+    q = (lines.writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", _checkpoint(spark, store.namespace, name, staging))
+         .trigger(availableNow=True).queryName(f"{store.namespace}_{name}")
+         .start())
+    _run(q)
     return staging, quarantine
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by a batch-keyed stream output, without the batch column."""
+    return spark.read.parquet(path).drop("batch")
+
+
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the price lines of ``data_dir`` as a stream; return the staging table."""
     store = TableStore(spark, namespace_for(data_dir, "market_stream"))
     lines = read_new_files(spark, data_dir, RAW_PRICE_SCHEMA, "price_quotes.parquet")
     staging, _ = ingest_prices(spark, lines, store)
-    return spark.read.parquet(staging)
+    return read_batches(spark, staging)
 
 
 def append_fact_stream(spark: SparkSession, lines: DataFrame, current: DataFrame,

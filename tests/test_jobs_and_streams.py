@@ -118,10 +118,10 @@ def test_price_stream_restarts_without_loss_or_repeats(spark, small, scratch_dir
     staging, quarantine = loads.ingest_prices(
         spark, loads.read_new_files(spark, landing, RAW_PRICE_SCHEMA), store)
     loads.ingest_prices(spark, loads.read_new_files(spark, landing, RAW_PRICE_SCHEMA), store)
-    ok, why = same_rows(spark.read.parquet(staging).collect(),
+    ok, why = same_rows(loads.read_batches(spark, staging).collect(),
                         market.staged_price_lines(spark, small).collect())
     assert ok, why
-    rejected = spark.read.parquet(quarantine).select("symbol", "line_no", "reason")
+    rejected = loads.read_batches(spark, quarantine).select("symbol", "line_no", "reason")
     ok, why = same_rows(rejected.collect(), market.price_load_rejects(spark, small).collect())
     assert ok, why
 
