@@ -47,3 +47,12 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
     return con
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small tables with NULLs, repeated rows and repeated keys, beside the scales."""
+    for path in (f"{data_root}/odd", f"{os.path.dirname(data_root)}/odd"):
+        if os.path.isdir(path):
+            return path
+    pytest.skip("no odd tables next to the test data")

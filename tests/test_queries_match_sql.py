@@ -7,7 +7,6 @@ rows and repeated keys).
 from __future__ import annotations
 
 import inspect
-import os
 
 import pytest
 
@@ -48,12 +47,9 @@ PAIRS = _pairs()
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
-    path = f"{data_root}/{request.param}"
-    if not os.path.isdir(path):
-        path = f"{os.path.dirname(data_root)}/{request.param}"
-    if not os.path.isdir(path):
-        pytest.skip(f"no {request.param} tables")
-    return path
+    if request.param == "odd":
+        return request.getfixturevalue("odd_dir")
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
