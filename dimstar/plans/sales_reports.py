@@ -296,6 +296,14 @@ def transaction_view(spark: SparkSession, data_dir: str) -> DataFrame:
                     "product_name", "product_category", "product_subcategory")
 
 
+def create_transaction_view(spark: SparkSession, data_dir: str,
+                            name: str = "transaction_view") -> DataFrame:
+    """Register the transaction rows as a temporary view for SQL users; return them."""
+    view = transaction_view(spark, data_dir)
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def sales_by_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction value and quantity rolled up over category, subcategory and year."""
     x = Extract(spark, data_dir)

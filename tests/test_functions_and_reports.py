@@ -129,3 +129,10 @@ def test_month_name_default_and_guarded_division(spark):
                                "d date, s string, a int, b int")
     got = df.select(month_name("d"), null_default("s", "Unknown"), ratio_or("a", "b")).collect()
     assert [tuple(r) for r in got] == [("January", "Unknown", None), ("September", "x", 2.0)]
+
+
+def test_transaction_view_is_queryable_with_sql(spark, data_root):
+    view = sales_reports.create_transaction_view(spark, f"{data_root}/sf0.001", "tv_case")
+    got = spark.sql("SELECT count(*) AS n, sum(transaction_quantity) AS q FROM tv_case").first()
+    assert got["n"] == view.count()
+    assert got["q"] == view.agg(F.sum("transaction_quantity")).first()[0]
