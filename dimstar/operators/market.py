@@ -1,8 +1,9 @@
 """Market time-series operators: volatility, the price star and relative strength.
 
-Every series is one instrument (``symbol``); window functions partition by
-it so instruments run in parallel, and rows within a series are ordered by
-(date_key, line_no), so a trading date sent twice gives two ordered rows.
+Every series is one instrument (``symbol``), ordered by (date_key, line_no),
+so a trading date sent twice gives two ordered rows. Series operations use
+positions within the series (``operators.series``) rather than windows over
+a whole instrument, so a long or dominant series is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimstar.functions.scalar import date_to_key, key_month, key_year
+from dimstar.operators import series
 from dimstar.operators.numbering import dense_number
 
 #: Look-back of the relative strength index, in rows.
@@ -20,10 +22,6 @@ RSI_OVERBOUGHT = 70
 RSI_OVERSOLD = 30
 
 
-def series_window(by: str = "symbol") -> Window:
-    return Window.partitionBy(by).orderBy("date_key", "line_no")
-
-
 def daily_volatility(staged: DataFrame) -> DataFrame:
     """High minus low of each staged row: a range, not a standard deviation."""
     return staged.select("symbol", "line_no", "trade_date",
@@ -61,20 +59,41 @@ def fact_prices(staged: DataFrame) -> DataFrame:
                          F.col("volume").cast("bigint").alias("volume"))
 
 
+SERIES_ORDER = ("date_key", "line_no")
+
+
+def _month(date_key: str = "date_key"):
+    return F.floor(F.col(date_key) / 100)
+
+
+def with_positions(df: DataFrame) -> DataFrame:
+    """Add ``pos``, the row's 0-based place in its instrument's series (kept if present).
+
+    Rows are ranked within each month of the series (``date_key`` // 100).
+    """
+    if "pos" in df.columns:
+        return df
+    return series.positions(df, "symbol", SERIES_ORDER, _month())
+
+
 def gain_loss(prices: DataFrame) -> DataFrame:
     """Change in close against the previous row, split into gain and loss (both >= 0).
 
-    ``prices`` has symbol, line_no, date_key and closing_price. The first row
-    of a series has gain 0 and loss 0. The previous close is computed once.
+    ``prices`` has symbol, line_no, date_key and closing_price. The previous
+    row is the one before in (date_key, line_no) order, found within each
+    month of the series and carried across month ends; the first row of a
+    series has gain 0 and loss 0.
     """
-    prev = F.lag("closing_price").over(series_window())
-    change = F.col("closing_price") - F.col("_prev")
-    return (prices.select("symbol", "line_no", "date_key", "closing_price", prev.alias("_prev"))
-            .select("symbol", "line_no", "date_key",
-                    F.when(F.col("_prev").isNull(), F.lit(0.0))
-                    .otherwise(F.greatest(change, F.lit(0.0))).alias("gain"),
-                    F.when(F.col("_prev").isNull(), F.lit(0.0))
-                    .otherwise(F.greatest(-change, F.lit(0.0))).alias("loss")))
+    rows = series.previous_in_order(
+        prices.select("symbol", "line_no", "date_key", "closing_price"), "symbol",
+        SERIES_ORDER, _month(), ["closing_price"])
+    change = F.col("closing_price") - F.col("prev_closing_price")
+    first = F.col("prev_closing_price").isNull()
+    return rows.select("symbol", "line_no", "date_key",
+                       F.when(first, F.lit(0.0)).otherwise(F.greatest(change, F.lit(0.0)))
+                       .alias("gain"),
+                       F.when(first, F.lit(0.0)).otherwise(F.greatest(-change, F.lit(0.0)))
+                       .alias("loss"))
 
 
 def rsi_from(g: Column, loss: Column) -> Column:
@@ -97,14 +116,12 @@ def rsi_daily(gl: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
 
 
 def rsi_rolling(gl: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
-    """RSI over a true moving window of ``period`` rows; NULL until the window is full."""
-    w = series_window()
-    frame = w.rowsBetween(1 - period, 0)
-    rn = F.row_number().over(w) - 1
-    g = F.avg("gain").over(frame)
-    loss = F.avg("loss").over(frame)
-    return gl.select("symbol", "line_no", "date_key",
-                     F.when(rn >= period, rsi_from(g, loss)).alias("rsi_value"))
+    """RSI over a true moving window of ``period`` rows; NULL until ``period`` changes exist."""
+    rows = series.trailing_sums(with_positions(gl), "symbol", "pos", ["gain", "loss"], period)
+    g = F.col("gain_sum") / period
+    loss = F.col("loss_sum") / period
+    return rows.select("symbol", "line_no", "date_key",
+                       F.when(F.col("pos") >= period, rsi_from(g, loss)).alias("rsi_value"))
 
 
 #: Rows per block of the Wilder smoothing; weights inside a block stay below (p/(p-1))^B.
@@ -119,40 +136,41 @@ def rsi_wilder(gl: DataFrame, period: int = RSI_PERIOD, block: int = WILDER_BLOC
 
     Unrolled, G_i = (1/p) * sum over k <= i of r^(i - max(k, p)) * gain_k with
     r = (p-1)/p, for i >= p (the seed at row p is the mean of rows 1..p).
-    The sum is split into blocks of ``block`` rows: a running sum inside the
-    block with weights r^-(offset in block), plus the totals of the earlier
+    The sum is split into blocks of ``block`` positions: a running sum inside
+    the block with weights r^-(offset in block), plus the totals of earlier
     blocks, each worth r^block less per block back. Blocks more than
     ``carry`` back weigh below r^(block * (carry + 1)) (under 1e-60 with the
-    defaults) and are left out. The common
-    factor of G and L cancels in G/L, so no weight ever overflows. All of it
-    is window functions; the running sums partition by (symbol, block).
+    defaults) and are left out. The common factor of G and L cancels in G/L,
+    so no weight ever overflows. Running sums partition by (symbol, block),
+    so no task holds more than one block of a series.
     """
     r = (period - 1) / period
-    w = series_window()
-    rows = gl.select("symbol", "line_no", "date_key", "gain", "loss",
-                     (F.row_number().over(w) - 1).alias("rn"))
-    pos = F.greatest(F.col("rn"), F.lit(period))
-    rows = rows.select("*", F.floor(pos / block).alias("blk"),
-                       F.pow(F.lit(r), -(pos % block)).alias("wt"))
-    in_block = (Window.partitionBy("symbol", "blk").orderBy("rn")
+    rows = with_positions(gl).select("symbol", "line_no", "date_key", "pos", "gain", "loss")
+    eff = F.greatest(F.col("pos"), F.lit(period))
+    rows = rows.select("*", F.floor(eff / block).alias("blk"),
+                       F.pow(F.lit(r), -(eff % block)).alias("wt"))
+    in_block = (Window.partitionBy("symbol", "blk").orderBy("pos")
                 .rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.select("symbol", "line_no", "date_key", "rn", "blk",
+    rows = rows.select("symbol", "line_no", "date_key", "pos", "blk",
                        F.sum(F.col("gain") * F.col("wt")).over(in_block).alias("cg"),
                        F.sum(F.col("loss") * F.col("wt")).over(in_block).alias("cl"))
-    totals = rows.groupBy("symbol", "blk").agg(F.max(F.struct("rn", "cg", "cl")).alias("end"))
-    back = Window.partitionBy("symbol").orderBy("blk")
-    step = r ** block
-    carry_g, carry_l = F.lit(0.0), F.lit(0.0)
-    for n in range(1, carry + 1):
-        prev = F.lag("end", n).over(back)
-        carry_g = carry_g + F.coalesce(prev["cg"], F.lit(0.0)) * F.lit(step ** n)
-        carry_l = carry_l + F.coalesce(prev["cl"], F.lit(0.0)) * F.lit(step ** n)
-    carried = totals.select("symbol", "blk", carry_g.alias("vg"), carry_l.alias("vl"))
-    g = F.col("cg") + F.col("vg")
-    loss = F.col("cl") + F.col("vl")
-    return (rows.join(carried, ["symbol", "blk"])
+    totals = _block_totals(rows)
+    step = F.pow(F.lit(r ** block), F.col("_back"))
+    carried = (totals.select("symbol", "ug", "ul", "blk",
+                             F.explode(F.sequence(F.lit(1), F.lit(carry))).alias("_back"))
+               .groupBy("symbol", (F.col("blk") + F.col("_back")).alias("blk"))
+               .agg(F.sum(F.col("ug") * step).alias("vg"), F.sum(F.col("ul") * step).alias("vl")))
+    g = F.col("cg") + F.coalesce(F.col("vg"), F.lit(0.0))
+    loss = F.col("cl") + F.coalesce(F.col("vl"), F.lit(0.0))
+    return (rows.join(carried, ["symbol", "blk"], "left")
             .select("symbol", "line_no", "date_key",
-                    F.when(F.col("rn") >= period, rsi_from(g, loss)).alias("rsi_value")))
+                    F.when(F.col("pos") >= period, rsi_from(g, loss)).alias("rsi_value")))
+
+
+def _block_totals(rows: DataFrame) -> DataFrame:
+    """Weighted sums of whole blocks: the running sums at each block's last row."""
+    last = rows.groupBy("symbol", "blk").agg(F.max(F.struct("pos", "cg", "cl")).alias("end"))
+    return last.select("symbol", "blk", F.col("end.cg").alias("ug"), F.col("end.cl").alias("ul"))
 
 
 def dim_rsi(daily: DataFrame, upper: float = RSI_OVERBOUGHT,

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dimstar.operators import cube, market, quality, star
+from dimstar.operators import cube, market, quality, series, star
 from dimstar.operators.cleaning import current_headers
 from dimstar.operators.numbering import dense_number
 from dimstar.plans.jobs import merge_latest
@@ -316,3 +316,24 @@ def test_wilder_long_series_matches_the_recursion(spark):
     got = [r["rsi_value"] for r in market.rsi_wilder(df).orderBy("line_no").collect()]
     for a, b in zip(got, _wilder_loop(gains, losses)):
         assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_series_positions_and_previous_rows_cross_bucket_edges(spark):
+    # made-up series: months with one row, gaps, and a date sent twice
+    keys = [20240105, 20240105, 20240220, 20240601, 20240602, 20250101]
+    rows = [("XA", i + 2, k, float(i)) for i, k in enumerate(keys)] + [("XB", 2, 20240105, 9.0)]
+    df = spark.createDataFrame(rows, "symbol string, line_no bigint, date_key int, v double")
+    month = F.floor(F.col("date_key") / 100)
+    pos = {(r["symbol"], r["line_no"]): r["pos"] for r in
+           series.positions(df, "symbol", ["date_key", "line_no"], month).collect()}
+    assert [pos[("XA", n)] for n in range(2, 8)] == [0, 1, 2, 3, 4, 5] and pos[("XB", 2)] == 0
+    prev = {(r["symbol"], r["line_no"]): r["prev_v"] for r in
+            series.previous_in_order(df, "symbol", ["date_key", "line_no"], month,
+                                     ["v"]).collect()}
+    assert [prev[("XA", n)] for n in range(2, 8)] == [None, 0.0, 1.0, 2.0, 3.0, 4.0]
+    assert prev[("XB", 2)] is None
+    positioned = series.positions(df, "symbol", ["date_key", "line_no"], month)
+    sums = {r["line_no"]: (r["v_sum"], r["frame_rows"]) for r in
+            series.trailing_sums(positioned, "symbol", "pos", ["v"], 3)
+            .where("symbol = 'XA'").collect()}
+    assert sums[4] == (0.0 + 1.0 + 2.0, 3) and sums[2] == (0.0, 1)
