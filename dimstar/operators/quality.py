@@ -31,23 +31,40 @@ def key_violations(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return nulls.unionByName(dups)
 
 
+def orphan_key_values(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct non-NULL foreign key values of ``child`` with no parent: (key_column, key_value).
+
+    Keys are made distinct before the anti-join, so a key used by a third of
+    the rows collapses map-side and the anti-join runs on distinct keys only.
+    """
+    parts = []
+    for column, parent in parents.items():
+        keys = child.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        known = parent.select(F.col(parent.columns[0]).alias("_k"))
+        parts.append(keys.join(known, "_k", "left_anti")
+                     .select(F.lit(column).alias("key_column"),
+                             F.col("_k").cast("bigint").alias("key_value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def orphan_keys(child: DataFrame, row_id: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-NULL foreign keys of ``child`` with no parent row.
+    """Rows of ``child`` whose non-NULL foreign key has no parent: (row_id, key_column, key_value).
 
-    ``parents`` maps each key column of the child to a one-column DataFrame of
-    the parent's keys. Each relationship is its own anti-join, so small parents
-    (calendars, staff) are broadcast while large ones shuffle on their key.
-    Returns (row_id, key_column, key_value).
+    The orphan values are found on distinct keys (``orphan_key_values``);
+    the rows holding them are then picked with a semi-join against that
+    small set, which Spark broadcasts once it has measured it.
     """
     parts = []
     for column, parent in parents.items():
-        pkey = parent.columns[0]
-        keys = parent.select(F.col(pkey).alias("_parent_key")).distinct()
-        missing = (child.select(row_id, F.col(column).alias("_parent_key"))
-                   .where(F.col("_parent_key").isNotNull())
-                   .join(keys, "_parent_key", "left_anti"))
-        parts.append(missing.select(row_id, F.lit(column).alias("key_column"),
-                                    F.col("_parent_key").cast("bigint").alias("key_value")))
+        missing = orphan_key_values(child, {column: parent}).select(
+            F.col("key_value").alias("_k"))
+        rows = (child.select(row_id, F.col(column).cast("bigint").alias("_k"))
+                .join(missing, "_k", "left_semi"))
+        parts.append(rows.select(row_id, F.lit(column).alias("key_column"),
+                                 F.col("_k").alias("key_value")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

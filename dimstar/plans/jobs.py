@@ -67,7 +67,7 @@ def _fact_parents(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def _check(table: str, written: DataFrame, dims: dict[str, DataFrame]) -> bool:
     """True when the written table keeps its keys (primary, or foreign for the fact)."""
     if table == "FACT_SALES":
-        return quality.orphan_keys(written, "line_id", _fact_parents(dims)).isEmpty()
+        return quality.orphan_key_values(written, _fact_parents(dims)).isEmpty()
     return quality.key_violations(written, STAR_KEYS[table]).isEmpty()
 
 
@@ -307,12 +307,12 @@ def build_market_star(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = (quality.key_violations(written["dim_date"], "date_key").isEmpty()
           and quality.key_violations(written["dim_rsi"], "rsi_key").isEmpty()
           and quality.key_violations(written["dim_rsi"], ["symbol", "date_key"]).isEmpty()
-          and quality.orphan_keys(written["fact_prices"], "line_no",
-                                  {"date_key": dates}).isEmpty()
-          and quality.orphan_keys(written["dim_rsi"], "rsi_key", {"date_key": dates}).isEmpty()
-          and quality.orphan_keys(written["fact_rsi"], "rsi_key",
-                                  {"date_key": dates,
-                                   "rsi_key": written["dim_rsi"].select("rsi_key")}).isEmpty())
+          and quality.orphan_key_values(written["fact_prices"], {"date_key": dates}).isEmpty()
+          and quality.orphan_key_values(written["dim_rsi"], {"date_key": dates}).isEmpty()
+          and quality.orphan_key_values(written["fact_rsi"],
+                                        {"date_key": dates,
+                                         "rsi_key": written["dim_rsi"].select("rsi_key")})
+          .isEmpty())
     status = SUCCESS if ok else FAILED
     if ok:
         for t in MARKET_TABLES:
