@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -340,9 +339,9 @@ def merge_latest(existing: DataFrame | None, updates: DataFrame, key: str,
 ORDER_RANGE_WIDTH = 100_000
 
 
-def upsert_current_orders(spark: SparkSession, updates: DataFrame, path: str,
+def upsert_current_orders(spark: SparkSession, updates: DataFrame, table: str, path: str,
                           width: int = ORDER_RANGE_WIDTH) -> None:
-    """Merge header revisions into the current-orders table at ``path``.
+    """Merge header revisions into the current-orders table ``table`` stored at ``path``.
 
     The table is partitioned by ranges of ``order_id``; revisions concern
     recent orders, so a merge reads and rewrites only the ranges its updates
@@ -351,29 +350,40 @@ def upsert_current_orders(spark: SparkSession, updates: DataFrame, path: str,
     the files it replaces. Merging is idempotent and order-free, so a merge
     interrupted between ranges is repaired by running it again.
     """
-    rng = F.floor(F.col("order_id") / width).cast("bigint")
-    incoming = updates.withColumn("order_range", rng)
+    incoming = updates.withColumn("order_range", F.floor(F.col("order_id") / width).cast("bigint"))
+    namespace = table.rsplit(".", 1)[0] if "." in table else None
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    if not spark.catalog.tableExists(table):
+        # an empty append creates the folder without touching rows already there
+        (spark.createDataFrame([], incoming.schema).write.mode("append")
+         .partitionBy("order_range").parquet(path))
+        spark.sql(f"CREATE TABLE {table} ({incoming.schema.toDDL()}) USING parquet "
+                  f"PARTITIONED BY (order_range) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     touched = [r[0] for r in incoming.select("order_range").distinct().collect()]
     if not touched:
         return
-    try:
-        existing = spark.read.parquet(path).where(F.col("order_range").isin(touched))
-    except AnalysisException:
-        existing = None  # first merge: the table does not exist yet
-    merged = merge_latest(existing, incoming.select(*(existing.columns if existing is not None
-                                                      else incoming.columns)),
-                          "order_id", "revision")
+    existing = spark.table(table).where(F.col("order_range").isin(touched))
+    merged = merge_latest(existing, incoming.select(*existing.columns), "order_id", "revision")
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_range").parquet(path))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
 
 
 def current_orders_path(spark: SparkSession, data_dir: str) -> str:
     return f"{sales_store(spark, data_dir).root}/CURRENT_ORDERS"
 
 
+def current_orders_table(spark: SparkSession, data_dir: str) -> str:
+    return f"{sales_store(spark, data_dir).namespace}.current_orders"
+
+
 def current_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all order header revisions into the current-orders table and return it."""
     path = current_orders_path(spark, data_dir)
-    upsert_current_orders(spark, Extract(spark, data_dir).order_headers, path)
+    upsert_current_orders(spark, Extract(spark, data_dir).order_headers,
+                          current_orders_table(spark, data_dir), path)
     return spark.read.parquet(path).drop("order_range")

@@ -14,7 +14,6 @@ import datetime as _dt
 import hashlib
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +71,7 @@ class TableStore:
         """Append (run_id, seq, table_name, row_count, status, path) entries in one commit."""
         now = _dt.datetime.now()
         rows = [(r, s, t, c, st, now, p) for (r, s, t, c, st, p) in entries]
+        self._ensure_log()
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append") \
             .parquet(self.log_path)
 
@@ -96,12 +96,21 @@ class TableStore:
         self.spark.sql(f"DROP NAMESPACE IF EXISTS {self.namespace} CASCADE")
 
     # -- reading -------------------------------------------------------------
+    @property
+    def log_table(self) -> str:
+        return f"{self.namespace}.load_log"
+
+    def _ensure_log(self) -> None:
+        """Register the log as a catalog table over its folder (empty until the first load)."""
+        self.ensure_namespace()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log_table} "
+                       f"({LOG_SCHEMA.toDDL()}) USING parquet LOCATION '{self.log_path}'")
+
     def log(self) -> DataFrame:
         """The load log; empty before the first load."""
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        self._ensure_log()
+        self.spark.sql(f"REFRESH TABLE {self.log_table}")
+        return self.spark.table(self.log_table)
 
     def _latest(self, table: str, statuses: tuple[str, ...]) -> str | None:
         rows = (self.log().where(F.col("table_name") == table)

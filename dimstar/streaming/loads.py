@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimstar.operators import star
-from dimstar.plans.jobs import current_orders_path, upsert_current_orders
+from dimstar.plans.jobs import current_orders_path, current_orders_table, upsert_current_orders
 from dimstar.plans.store import TableStore, namespace_for
 from dimstar.session import checkpoint_root
 from dimstar.sources.prices import RAW_PRICE_SCHEMA, good_lines, validate_lines, rejected_lines
@@ -114,7 +114,7 @@ def append_fact_stream(spark: SparkSession, lines: DataFrame, current: DataFrame
 def _current_orders(spark: SparkSession, data_dir: str, x: Extract) -> DataFrame:
     """The current-orders table of ``data_dir``, merged with the latest header revisions."""
     path = current_orders_path(spark, data_dir)
-    upsert_current_orders(spark, x.order_headers, path)
+    upsert_current_orders(spark, x.order_headers, current_orders_table(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
@@ -181,7 +181,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_daily_totals(spark, keep_daily_totals(spark, lines, current, store))
 
 
-def merge_order_stream(spark: SparkSession, revisions: DataFrame, path: str,
+def merge_order_stream(spark: SparkSession, revisions: DataFrame, table: str, path: str,
                        checkpoint_name: str, namespace: str) -> None:
     """Upsert a stream of order header revisions into the current-orders table.
 
@@ -190,7 +190,7 @@ def merge_order_stream(spark: SparkSession, revisions: DataFrame, path: str,
     older revision, leaves the table unchanged.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_orders(spark, batch, path)
+        upsert_current_orders(spark, batch, table, path)
 
     q = (revisions.writeStream.foreachBatch(merge_batch)
          .option("checkpointLocation", _checkpoint(spark, namespace, checkpoint_name, path))
