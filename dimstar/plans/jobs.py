@@ -74,20 +74,19 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableSto
               run_id: str | None = None) -> str:
     """Write, check, publish and log star tables; return the run id.
 
-    The dimensions do not depend on each other, so they are written and
-    checked as concurrent Spark jobs; their log rows are then appended, in
-    load order, in one commit, and the fact is written and checked against
-    the written dimensions last. A table that fails its check is logged as failed and not
-    published, so its previous version stays current.
+    The five writes do not depend on each other, so they run as concurrent
+    Spark jobs. The dimensions are then checked (also concurrently), published
+    and logged in load order in one commit; the fact is checked against the
+    written dimensions and logged last. A table that fails its check is logged
+    as failed and not published, so its previous version stays current.
     """
     run_id = run_id or new_run_id()
     create_tables(spark, store.namespace, STAR_SPECS, store.root)
 
-    def write_and_check(table: str, written: dict[str, DataFrame]):
+    def write(table: str):
         typed = tables[table].to(STAR[table].schema)
         path, rows = store.write_version(table, typed, run_id)
-        out = spark.read.parquet(path)
-        return table, path, rows, out, _check(table, out, written)
+        return table, path, rows, spark.read.parquet(path)
 
     def finish(first_seq: int, results) -> None:
         entries = []
@@ -97,12 +96,14 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableSto
             entries.append((run_id, seq, table, rows, SUCCESS if ok else FAILED, path))
         store.append_log(entries)
 
-    dims = STAR_TABLES[:-1]
-    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
-        results = list(pool.map(lambda t: write_and_check(t, {}), dims))
-    finish(0, results)
-    written = {r[0]: r[3] for r in results}
-    finish(len(dims), [write_and_check(STAR_TABLES[-1], written)])
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        written = {w[0]: w for w in pool.map(write, STAR_TABLES)}
+        dims = STAR_TABLES[:-1]
+        checks = list(pool.map(lambda t: _check(t, written[t][3], {}), dims))
+    finish(0, [(*written[t], ok) for t, ok in zip(dims, checks)])
+    fact = STAR_TABLES[-1]
+    ok = _check(fact, written[fact][3], {t: written[t][3] for t in dims})
+    finish(len(dims), [(*written[fact], ok)])
     return run_id
 
 
