@@ -108,12 +108,13 @@ def read_price_csv(spark: SparkSession, path: str, symbol: str | None = None,
                    encoding: str = "windows-1252") -> DataFrame:
     """Read price files as raw lines: all-string schema, header skipped, no quoting.
 
-    ``symbol`` defaults to the file name without its extension. ``line_no`` is
-    the line's position in its file (2 = first data line), taken from the
-    order in which the reader returns the file's rows; a file is one
-    instrument's daily series, so numbering within a file is a small window.
-    The CSV text has no NULL marker, so a field read as NULL was empty and is
-    restored to the empty string for validation.
+    The instrument is ``symbol`` if given, else a ``symbol=`` folder above
+    the file, else the file name without its extension. ``line_no`` is the
+    line's position in its file (2 = first data line), taken from the order
+    in which the reader returns the file's rows; this holds while a file is
+    read as one split (below ``spark.sql.files.maxPartitionBytes``), which
+    daily price files are. The CSV text has no NULL marker, so a field read
+    as NULL was empty and is restored to the empty string for validation.
     """
     standard = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8"}
     if encoding.lower() not in standard and \
@@ -125,11 +126,16 @@ def read_price_csv(spark: SparkSession, path: str, symbol: str | None = None,
           .option("encoding", encoding).option("mode", "PERMISSIVE")
           .csv(path))
     source = F.input_file_name()
-    sym = F.lit(symbol) if symbol else F.regexp_extract(source, r"([^/]+?)(\.[^./]*)?$", 1)
+    if symbol:
+        sym = F.lit(symbol)
+    elif "symbol" in df.columns:
+        sym = F.col("symbol")
+    else:
+        sym = F.regexp_extract(source, r"([^/]+?)(\.[^./]*)?$", 1)
     in_file = Window.partitionBy("_file").orderBy("_pos")
     return (df.select(source.alias("_file"), F.monotonically_increasing_id().alias("_pos"),
-                      sym.alias("symbol"),
+                      sym.alias("_symbol"),
                       *[F.coalesce(F.col(f"`{src}`"), F.lit("")).alias(dst)
                         for src, dst in zip(FILE_COLUMNS, PRICE_FIELDS)])
             .withColumn("line_no", (F.row_number().over(in_file) + 1).cast("bigint"))
-            .select("symbol", "line_no", *PRICE_FIELDS))
+            .select(F.col("_symbol").alias("symbol"), "line_no", *PRICE_FIELDS))
