@@ -130,31 +130,27 @@ def copy_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the five star tables into a new namespace, dimensions first, filling defaults.
 
     The source is the latest written version of each table of the sales star
-    (built first when none exists), whatever its check status. Returns
-    table_name, row_count and nulls_filled per table.
+    (built first when none exists), whatever its check status. The copy goes
+    through ``load_star``, so it is written, key-checked, published and logged
+    like a load. Returns table_name, row_count and nulls_filled per table.
     """
     src = sales_store(spark, data_dir)
     if any(src.latest_written_path(t) is None for t in STAR_TABLES):
         load_star(spark, _star_sources(Extract(spark, data_dir)), src)
     dst = TableStore(spark, namespace_for(data_dir, "sales_star_copy"))
-    create_tables(spark, dst.namespace, STAR_SPECS, dst.root)
     run_id = new_run_id()
-    results, written = [], {}
-    for seq, table in enumerate(STAR_TABLES):
+    tables, observed = {}, {}
+    for table in STAR_TABLES:
         source = spark.read.parquet(src.latest_written_path(table))
-        defaults = STAR_DEFAULTS[table]
-        obs = Observation(f"filled_{table}_{run_id}")
-        copied = fill_defaults(source.observe(obs, _nulls_filled(source, defaults)
-                                              .alias("filled")), STAR[table])
-        path, rows = dst.write_version(table, copied, run_id)
-        written[table] = spark.read.parquet(path)
-        ok = _check(table, written[table], written)
-        if ok:
-            dst.publish(table, path, written[table].schema)
-        dst.append_log([(run_id, seq, table, rows, SUCCESS if ok else FAILED, path)])
-        results.append((table, rows, int(obs.get["filled"])))
-    schema = "table_name string, row_count bigint, nulls_filled bigint"
-    return spark.createDataFrame(results, schema)
+        observed[table] = Observation(f"filled_{table}_{run_id}")
+        counted = source.observe(observed[table],
+                                 _nulls_filled(source, STAR_DEFAULTS[table]).alias("filled"))
+        tables[table] = fill_defaults(counted, STAR[table])
+    load_star(spark, tables, dst, run_id)
+    rows = {r["table_name"]: r["row_count"] for r in dst.run_log(run_id).collect()}
+    return spark.createDataFrame(
+        [(t, rows[t], int(observed[t].get["filled"])) for t in STAR_TABLES],
+        "table_name string, row_count bigint, nulls_filled bigint")
 
 
 def copy_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
