@@ -70,6 +70,23 @@ def _resum(measures: Sequence[Measure]) -> list[Column]:
     return [F.sum(m.name).cast(m.dtype).alias(m.name) for m in measures]
 
 
+def _empty_input_total(out: DataFrame, leaf: DataFrame, measures: Sequence[Measure],
+                       marks: dict[str, Column]) -> DataFrame:
+    """Add the grand-total row that SQL returns even for empty input.
+
+    Spark's rollup, cube and grouping sets return no row at all when the
+    input is empty. A global aggregate always returns one row; it is kept
+    only when the input was empty, with counts as 0 and sums as NULL.
+    """
+    total = leaf.agg(*[(F.coalesce(F.sum(m.name), F.lit(0)) if m.expr is None
+                        else F.sum(m.name)).cast(m.dtype).alias(m.name) for m in measures],
+                     F.count(F.lit(1)).alias("_leaves"))
+    empty = total.where(F.col("_leaves") == 0).select(
+        *[marks.get(c, F.lit(None)).cast(t).alias(c) for c, t in out.dtypes
+          if c not in {m.name for m in measures}], *[m.name for m in measures])
+    return out.unionByName(empty)
+
+
 def rollup_levels(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
                   level: str = "level", at_leaf: bool = False) -> DataFrame:
     """Rollup over ordered ``keys`` with a ``level`` column (0 = grand total).
@@ -81,8 +98,9 @@ def rollup_levels(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
     leaf = df.select(*keys, *[m.column().alias(m.name) for m in measures]) if at_leaf \
         else _leaf(df, keys, measures)
     lvl = sum((1 - F.grouping(k) for k in keys), F.lit(0)).cast("int").alias(level)
-    return (leaf.rollup(*keys).agg(*_resum(measures), lvl)
-            .select(level, *keys, *[m.name for m in measures]))
+    out = (leaf.rollup(*keys).agg(*_resum(measures), lvl)
+           .select(level, *keys, *[m.name for m in measures]))
+    return _empty_input_total(out, leaf, measures, {level: F.lit(0)})
 
 
 def grouping_set_levels(df: DataFrame, sets: Sequence[Sequence[str]], measures: Sequence[Measure],
@@ -101,7 +119,11 @@ def grouping_set_levels(df: DataFrame, sets: Sequence[Sequence[str]], measures:
         lvl = F.when(present == n, F.lit(i)) if i == 0 else lvl.when(present == n, F.lit(i))
     out = leaf.groupingSets([list(s) for s in sets], *keys).agg(
         *_resum(measures), lvl.cast("int").alias(level))
-    return out.select(level, *keys, *[m.name for m in measures])
+    out = out.select(level, *keys, *[m.name for m in measures])
+    if any(len(s) == 0 for s in sets):
+        out = _empty_input_total(out, leaf, measures,
+                                 {level: F.lit([len(s) for s in sets].index(0))})
+    return out
 
 
 def cube_all(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
@@ -111,8 +133,9 @@ def cube_all(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
     The first key carries the highest bit; a rolled-up key is NULL.
     """
     leaf = _leaf(df, keys, measures)
-    return (leaf.cube(*keys).agg(*_resum(measures), F.grouping_id().cast("int").alias(gid))
-            .select(gid, *keys, *[m.name for m in measures]))
+    out = (leaf.cube(*keys).agg(*_resum(measures), F.grouping_id().cast("int").alias(gid))
+           .select(gid, *keys, *[m.name for m in measures]))
+    return _empty_input_total(out, leaf, measures, {gid: F.lit(2 ** len(keys) - 1)})
 
 
 def calculated_product(left: str, right: str) -> Column:

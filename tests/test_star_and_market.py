@@ -337,3 +337,16 @@ def test_series_positions_and_previous_rows_cross_bucket_edges(spark):
             series.trailing_sums(positioned, "symbol", "pos", ["v"], 3)
             .where("symbol = 'XA'").collect()}
     assert sums[4] == (0.0 + 1.0 + 2.0, 3) and sums[2] == (0.0, 1)
+
+
+def test_subtotal_queries_keep_a_grand_total_on_empty_input(spark):
+    empty = spark.createDataFrame([], "y int, m int, v decimal(38,6)")
+    measures = [cube.Measure("t", "v", "decimal(38,6)"), cube.count_measure("n")]
+    rolled = cube.rollup_levels(empty, ["y", "m"], measures).collect()
+    assert [tuple(r) for r in rolled] == [(0, None, None, None, 0)]
+    cubed = cube.cube_all(empty, ["y", "m"], measures).collect()
+    assert [tuple(r) for r in cubed] == [(3, None, None, None, 0)]
+    sets = cube.grouping_set_levels(empty, [[], ["y"]], measures).collect()
+    assert [tuple(r) for r in sets] == [(0, None, None, 0)]
+    full = spark.createDataFrame([(2024, 1, Decimal("2"))], "y int, m int, v decimal(38,6)")
+    assert len(cube.rollup_levels(full, ["y", "m"], measures).collect()) == 3
