@@ -70,21 +70,27 @@ def _resum(measures: Sequence[Measure]) -> list[Column]:
     return [F.sum(m.name).cast(m.dtype).alias(m.name) for m in measures]
 
 
-def _empty_input_total(out: DataFrame, leaf: DataFrame, measures: Sequence[Measure],
-                       marks: dict[str, Column]) -> DataFrame:
-    """Add the grand-total row that SQL returns even for empty input.
+def _anchored(leaf: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """The leaf rows plus one anchor row with NULL keys that holds no data.
 
-    Spark's rollup, cube and grouping sets return no row at all when the
-    input is empty. A global aggregate always returns one row; it is kept
-    only when the input was empty, with counts as 0 and sums as NULL.
+    Spark's rollup, cube and grouping sets return no row at all for empty
+    input, where SQL returns the grand total. The anchor row guarantees the
+    grand total (sums stay NULL, counts 0); ``_real`` counts the data rows
+    so that groups holding only the anchor can be dropped afterwards.
     """
-    total = leaf.agg(*[(F.coalesce(F.sum(m.name), F.lit(0)) if m.expr is None
-                        else F.sum(m.name)).cast(m.dtype).alias(m.name) for m in measures],
-                     F.count(F.lit(1)).alias("_leaves"))
-    empty = total.where(F.col("_leaves") == 0).select(
-        *[marks.get(c, F.lit(None)).cast(t).alias(c) for c, t in out.dtypes
-          if c not in {m.name for m in measures}], *[m.name for m in measures])
-    return out.unionByName(empty)
+    rows = leaf.withColumn("_real", F.lit(1).cast("bigint"))
+    types = dict(rows.dtypes)
+    anchor = leaf.sparkSession.range(1).select(
+        *[F.lit(None).cast(types[k]).alias(k) for k in keys],
+        *[(F.lit(0) if m.expr is None else F.lit(None)).cast(types[m.name]).alias(m.name)
+          for m in measures],
+        F.lit(0).cast("bigint").alias("_real"))
+    return rows.unionByName(anchor)
+
+
+def _real_groups(out: DataFrame, total: Column) -> DataFrame:
+    """Drop groups that hold only the anchor row, keeping the grand total."""
+    return out.where(total | (F.col("_real") > 0)).drop("_real")
 
 
 def rollup_levels(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
@@ -98,9 +104,10 @@ def rollup_levels(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure
     leaf = df.select(*keys, *[m.column().alias(m.name) for m in measures]) if at_leaf \
         else _leaf(df, keys, measures)
     lvl = sum((1 - F.grouping(k) for k in keys), F.lit(0)).cast("int").alias(level)
-    out = (leaf.rollup(*keys).agg(*_resum(measures), lvl)
-           .select(level, *keys, *[m.name for m in measures]))
-    return _empty_input_total(out, leaf, measures, {level: F.lit(0)})
+    out = (_anchored(leaf, keys, measures).rollup(*keys)
+           .agg(*_resum(measures), F.sum("_real").alias("_real"), lvl)
+           .select(level, *keys, *[m.name for m in measures], "_real"))
+    return _real_groups(out, F.col(level) == 0)
 
 
 def grouping_set_levels(df: DataFrame, sets: Sequence[Sequence[str]], measures: Sequence[Measure],
@@ -117,13 +124,12 @@ def grouping_set_levels(df: DataFrame, sets: Sequence[Sequence[str]], measures:
     lvl = F.lit(None)
     for i, n in enumerate(sizes):
         lvl = F.when(present == n, F.lit(i)) if i == 0 else lvl.when(present == n, F.lit(i))
-    out = leaf.groupingSets([list(s) for s in sets], *keys).agg(
-        *_resum(measures), lvl.cast("int").alias(level))
-    out = out.select(level, *keys, *[m.name for m in measures])
-    if any(len(s) == 0 for s in sets):
-        out = _empty_input_total(out, leaf, measures,
-                                 {level: F.lit([len(s) for s in sets].index(0))})
-    return out
+    out = _anchored(leaf, keys, measures).groupingSets([list(s) for s in sets], *keys).agg(
+        *_resum(measures), F.sum("_real").alias("_real"), lvl.cast("int").alias(level))
+    out = out.select(level, *keys, *[m.name for m in measures], "_real")
+    empty_sets = [i for i, n in enumerate(sizes) if n == 0]
+    total = F.col(level) == empty_sets[0] if empty_sets else F.lit(False)
+    return _real_groups(out, total)
 
 
 def cube_all(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
@@ -133,9 +139,11 @@ def cube_all(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
     The first key carries the highest bit; a rolled-up key is NULL.
     """
     leaf = _leaf(df, keys, measures)
-    out = (leaf.cube(*keys).agg(*_resum(measures), F.grouping_id().cast("int").alias(gid))
-           .select(gid, *keys, *[m.name for m in measures]))
-    return _empty_input_total(out, leaf, measures, {gid: F.lit(2 ** len(keys) - 1)})
+    out = (_anchored(leaf, keys, measures).cube(*keys)
+           .agg(*_resum(measures), F.sum("_real").alias("_real"),
+                F.grouping_id().cast("int").alias(gid))
+           .select(gid, *keys, *[m.name for m in measures], "_real"))
+    return _real_groups(out, F.col(gid) == 2 ** len(keys) - 1)
 
 
 def calculated_product(left: str, right: str) -> Column:
