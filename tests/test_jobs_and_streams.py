@@ -250,3 +250,15 @@ def test_strict_price_load_fails_and_keeps_the_last_staging(spark, scratch_dir):
         jobs.stage_prices(spark, spark.createDataFrame(bad, RAW_PRICE_SCHEMA), store,
                           on_error="fail")
     assert [r["line_no"] for r in spark.read.parquet(staging).collect()] == [2]
+
+
+def test_price_csv_symbol_from_folder(spark, scratch_dir):
+    # made-up price files laid out one folder per instrument
+    for sym, close in (("XR", "1.5"), ("XS", "2.5")):
+        os.makedirs(f"{scratch_dir}/symbol={sym}")
+        with open(f"{scratch_dir}/symbol={sym}/part.csv", "w", encoding="utf-8") as fh:
+            fh.write("Date,Open,High,Low,Close,Adj Close,Volume\n"
+                     f"2024-01-02,1.0,3.0,0.5,{close},{close},7\n")
+    rows = sorted((r["symbol"], r["line_no"], r["close"])
+                  for r in read_price_csv(spark, scratch_dir, encoding="utf-8").collect())
+    assert rows == [("XR", 2, "1.5"), ("XS", 2, "2.5")]
