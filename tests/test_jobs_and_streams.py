@@ -262,3 +262,17 @@ def test_price_csv_symbol_from_folder(spark, scratch_dir):
     rows = sorted((r["symbol"], r["line_no"], r["close"])
                   for r in read_price_csv(spark, scratch_dir, encoding="utf-8").collect())
     assert rows == [("XR", 2, "1.5"), ("XS", 2, "2.5")]
+
+
+def test_calendar_append_twice_adds_nothing_the_second_time(spark, scratch_dir):
+    path = f"{scratch_dir}/calendar"
+    seed = spark.createDataFrame([(20240102, 2024, 1, 2, "seed")],
+                                 "date_key int, year smallint, month smallint, day smallint, "
+                                 "load_id string")
+    seed.write.parquet(path)
+    candidates = spark.createDataFrame([(20240102,), (20240103,), (20240104,)], "date_key int")
+    first = sorted(r["date_key"] for r in jobs.append_missing_dates(spark, path, candidates)
+                   .collect())
+    assert first == [20240103, 20240104]
+    assert jobs.append_missing_dates(spark, path, candidates).count() == 0
+    assert spark.read.parquet(path).count() == 3
