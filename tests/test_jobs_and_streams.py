@@ -276,3 +276,16 @@ def test_calendar_append_twice_adds_nothing_the_second_time(spark, scratch_dir):
     assert first == [20240103, 20240104]
     assert jobs.append_missing_dates(spark, path, candidates).count() == 0
     assert spark.read.parquet(path).count() == 3
+
+
+def test_a_stopped_load_leaves_the_last_star_and_a_rerun_publishes(spark, scratch_dir):
+    store = TableStore(spark, "stopped_star_case", root=scratch_dir)
+    jobs.load_star(spark, _tiny_star(spark, [5]), store)
+    good = store.current_path("DIM_PRODUCT")
+    # a run that stopped after writing one table: the folder exists but was never logged
+    store.write_version("DIM_PRODUCT", _tiny_star(spark, [5, 6])["DIM_PRODUCT"], "stopped")
+    assert store.current_path("DIM_PRODUCT") == good
+    jobs.load_star(spark, _tiny_star(spark, [5, 6]), store)
+    fresh = store.current_path("DIM_PRODUCT")
+    assert fresh != good and "stopped" not in fresh
+    assert sorted(r[0] for r in store.read("DIM_PRODUCT").select("product_id").collect()) == [5, 6]
