@@ -287,5 +287,5 @@ def test_a_stopped_load_leaves_the_last_star_and_a_rerun_publishes(spark, scratc
     assert store.current_path("DIM_PRODUCT") == good
     jobs.load_star(spark, _tiny_star(spark, [5, 6]), store)
     fresh = store.current_path("DIM_PRODUCT")
-    assert fresh != good and "stopped" not in fresh
+    assert fresh != good and not fresh.endswith("run=stopped")
     assert sorted(r[0] for r in store.read("DIM_PRODUCT").select("product_id").collect()) == [5, 6]
