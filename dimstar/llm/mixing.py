@@ -107,10 +107,9 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
 
     turns = sent.select("doc_id", "size", "budget", F.explode(
         F.array(*[finish(k) for k in range(repeats)])).alias("finish"))
-    last, rows = turns.agg(F.max("finish"), F.count(F.lit(1))).first()
-    slot = F.floor(F.col("finish") / F.lit((last or 1.0) / (1 + rows // SLICE_ROWS)))
-    line = running_total(turns.withColumn("_slot", slot).withColumn("_all", F.lit(0)),
-                         ["_all"], "_slot", ["finish", "doc_id"], "size", "_total")
+    line = checkpoint(turns.repartitionByRange("finish", "doc_id")
+                      .select("*", F.spark_partition_id().alias("_slot"), F.lit(0).alias("_all")))
+    line = running_total(line, ["_all"], "_slot", ["finish", "doc_id"], "size", "_total")
     end = line.where(F.col("_total") <= F.col("budget")).agg(F.max("finish")).first()[0]
     copies = sum((F.when(finish(k) <= F.lit(end), 1).otherwise(0) for k in range(repeats)), F.lit(0))
     return (sent.withColumn("finish", finish(0)).withColumn("copies", copies)
