@@ -35,8 +35,9 @@ BRANCHES = 2
 SURE, LEAST = 0.1, 0.12
 #: How fast the chance of a link rises with the estimate.
 STEEPNESS = 50
-#: Chance at which a link between two groups may be missed for want of confirmed pairs.
-MISS = 1e-9
+#: Chance at which one node may miss a link between two groups for want of confirmed pairs; other
+#: trees give the same texts other neighbours.
+MISS = 1e-3
 
 _random = np.random.Generator(np.random.PCG64(5))
 _FACTORS = _random.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,19 +112,42 @@ def _compare(ids: np.ndarray, sketches: np.ndarray, limit: float) -> Iterator[tu
     for a, b in edges:
         yield ids[a], ids[b]
     a, b = np.nonzero(np.triu((similarity >= limit - LEAST) & (group[:, None] != group)))
-    if not len(a):
-        return
-    # between two groups, the likeliest pairs come first, until it is all but sure that one is a link
-    value = similarity[a, b]
-    pair = np.minimum(group[a], group[b]) * len(group) + np.maximum(group[a], group[b])
-    order = np.lexsort((-value, pair))
-    a, b, value, pair = a[order], b[order], value[order], pair[order]
-    log_miss = -np.logaddexp(0, STEEPNESS * (value - limit))
-    start = np.flatnonzero(np.diff(pair, prepend=-1))
-    before = np.cumsum(log_miss) - log_miss
-    before -= np.repeat(before[start], np.diff(start, append=len(pair)))
-    needed = before > np.log(MISS)
-    yield from zip(ids[a[needed]], ids[b[needed]])
+    for k in _between_groups(a, b, similarity[a, b] - limit, group):
+        yield ids[a[k]], ids[b[k]]
+
+
+def _between_groups(a: np.ndarray, b: np.ndarray, value: np.ndarray, group: np.ndarray) -> Iterator[int]:
+    """Which of the pairs (a, b) to confirm so that no two groups with a link stay apart.
+
+    ``value`` is the estimate above the limit. Each group is joined with the one
+    most like it if their pairs together make a link all but sure; the likeliest
+    pairs that suffice are confirmed. When no such groups are left, all pairs
+    between the remaining ones are.
+    """
+    log_miss = -np.logaddexp(0, STEEPNESS * value)
+    left = np.arange(len(a))
+    while len(left):
+        one, other = np.minimum(group[a[left]], group[b[left]]), np.maximum(group[a[left]], group[b[left]])
+        left, key = left[one != other], (one * len(group) + other)[one != other]
+        order = np.lexsort((-value[left], key))
+        left, key = left[order], key[order]
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        total = np.add.reduceat(log_miss[left], first) if len(first) else np.zeros(0)
+        joined = np.flatnonzero(total < np.log(MISS))
+        if not len(joined):
+            yield from left.tolist()
+            return
+        ends = np.append(first[1:], len(left))
+        best: dict[int, int] = {}
+        for k in joined[np.argsort(value[left[first[joined]]], kind="stable")].tolist():
+            for side in divmod(int(key[first[k]]), len(group)):
+                best[side] = k
+        for k in set(best.values()):
+            pairs = left[first[k]:ends[k]]
+            before = np.cumsum(log_miss[pairs]) - log_miss[pairs]
+            yield from pairs[before > np.log(MISS)].tolist()
+            one, other = group[a[pairs[0]]], group[b[pairs[0]]]
+            group[group == max(one, other)] = min(one, other)
 
 
 def _search(ids: np.ndarray, sketches: np.ndarray, limit: float, seed: int) -> Iterator[tuple[int, int]]:
