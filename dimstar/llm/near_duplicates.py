@@ -233,7 +233,7 @@ def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     sides = pairs.join(source.toDF("a", "text_a"), "a").join(source.toDF("b", "text_b"), "b")
     links = tx.add_columns(sides, ["text_a", "text_b"], partial(_confirm, size=shingle, percent=percent),
                            "linked boolean", drop=["text_a", "text_b"]).where("linked")
-    groups = connected_components(links.select("a", "b"))
+    groups = connected_components(checkpoint(links.select("a", "b")))
     firsts = (distinct.select(*key, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
               .select(*key, F.coalesce("component", "first").alias("_component")))
     return (features.select("doc_id", *key).join(firsts, key, "left")
