@@ -139,8 +139,9 @@ def rsi_wilder(gl: DataFrame, period: int = RSI_PERIOD, block: int = WILDER_BLOC
     The sum is split into blocks of ``block`` positions: a running sum inside
     the block with weights r^-(offset in block), plus the totals of earlier
     blocks, each worth r^block less per block back. Blocks more than
-    ``carry`` back weigh below r^(block * (carry + 1)) (under 1e-60 with the
-    defaults) and are left out. The common factor of G and L cancels in G/L,
+    ``carry`` back weigh below r^(block * (carry + 1)) of it (under 1e-60 with
+    the defaults) and are left out where a later block moved; after flat blocks
+    the last one that moved counts, as flat rows leave G/L alone. The common factor of G and L cancels in G/L,
     so no weight ever overflows. Running sums partition by (symbol, block),
     so no task holds more than one block of a series.
     """
@@ -160,9 +161,20 @@ def rsi_wilder(gl: DataFrame, period: int = RSI_PERIOD, block: int = WILDER_BLOC
                              F.explode(F.sequence(F.lit(1), F.lit(carry))).alias("_back"))
                .groupBy("symbol", (F.col("blk") + F.col("_back")).alias("blk"))
                .agg(F.sum(F.col("ug") * step).alias("vg"), F.sum(F.col("ul") * step).alias("vl")))
-    g = F.col("cg") + F.coalesce(F.col("vg"), F.lit(0.0))
-    loss = F.col("cl") + F.coalesce(F.col("vl"), F.lit(0.0))
-    return (rows.join(carried, ["symbol", "blk"], "left")
+    zero = F.lit(0.0)
+    earlier = Window.partitionBy("symbol").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.struct((F.col("ug") + F.coalesce("vg", zero)).alias("g"),
+                     (F.col("ul") + F.coalesce("vl", zero)).alias("l"))
+    before = (totals.join(carried, ["symbol", "blk"], "left").withColumn("ended", ended)
+              .select("symbol", "blk", "vg", "vl", F.last(F.when(
+                  (F.col("ended.g") > 0) | (F.col("ended.l") > 0), F.col("ended")),
+                  ignorenulls=True).over(earlier).alias("moved")))
+    g = F.col("cg") + F.coalesce("vg", zero)
+    loss = F.col("cl") + F.coalesce("vl", zero)
+    flat = (g == 0) & (loss == 0)
+    g, loss = (F.when(flat, F.coalesce(F.col(f"moved.{side}"), zero)).otherwise(now)
+               for side, now in (("g", g), ("l", loss)))
+    return (rows.join(before, ["symbol", "blk"], "left")
             .select("symbol", "line_no", "date_key",
                     F.when(F.col("pos") >= period, rsi_from(g, loss)).alias("rsi_value")))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,12 +69,16 @@ class TableStore:
         return path, int(obs.get["rows"])
 
     def append_log(self, entries: list[tuple]) -> None:
-        """Append (run_id, seq, table_name, row_count, status, path) entries in one commit."""
+        """Append (run_id, seq, table_name, row_count, status, path) entries in one commit.
+
+        Each append has a folder of its own, so loads that run at once cannot
+        remove each other's unfinished files.
+        """
         now = _dt.datetime.now()
         rows = [(r, s, t, c, st, now, p) for (r, s, t, c, st, p) in entries]
         self._ensure_log()
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append") \
-            .parquet(self.log_path)
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write \
+            .parquet(f"{self.log_path}/append-{uuid.uuid4().hex}")
 
     # -- catalog -------------------------------------------------------------
     def ensure_namespace(self) -> None:
@@ -104,7 +109,8 @@ class TableStore:
         """Register the log as a catalog table over its folder (empty until the first load)."""
         self.ensure_namespace()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.log_table} "
-                       f"({LOG_SCHEMA.toDDL()}) USING parquet LOCATION '{self.log_path}'")
+                       f"({LOG_SCHEMA.toDDL()}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+                       f"LOCATION '{self.log_path}'")
 
     def log(self) -> DataFrame:
         """The load log; empty before the first load."""

@@ -26,9 +26,9 @@ RAW_PRICE_SCHEMA = T.StructType(
 #: Columns of a price file on disk, named as in its header.
 FILE_COLUMNS = ("Date", "Open", "High", "Low", "Close", "Adj Close", "Volume")
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _decimal(c: str) -> Column:
