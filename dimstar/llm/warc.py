@@ -154,5 +154,6 @@ def digest_records(chunks: DataFrame) -> DataFrame:
     ``intact`` tells whether they agree with the record's headers. Revisits hold
     no payload and keep what their headers say of the full one.
     """
-    return (chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk")
-            .mapInArrow(_digest_rows, RECORDS))
+    whole = chunks.where("chunks = 1")
+    parted = chunks.where("chunks > 1").repartition("record_id").sortWithinPartitions("record_id", "chunk")
+    return whole.mapInArrow(_digest_rows, RECORDS).union(parted.mapInArrow(_digest_rows, RECORDS))
