@@ -4,7 +4,9 @@ Each distinct text takes part in several trees. In a tree, a text's minwise
 tokens name the branches it follows. Spark sorts the texts by their first two
 tokens, so a node is a run of neighbouring rows; a node that is still large
 branches further on tokens of the texts' sketches. The texts of a small node are
-compared exhaustively. Sketches only propose pairs; full shingle sets decide.
+compared exhaustively. Sketches only propose pairs; full shingle sets decide. The likeliest
+pairs of each node are confirmed first, and then those between groups that the
+first links left apart, so a large group does not cost all of its pairs.
 """
 
 from __future__ import annotations
@@ -30,9 +32,8 @@ SMALL_NODE = 256
 NODE_ROWS = 4096
 #: Branches that each text follows from a node that is branched further.
 BRANCHES = 2
-#: Estimates have a standard error of 0.035. A pair this much above the limit joins two texts
-#: until full sets tell otherwise; one this much below it is no link.
-SURE, LEAST = 0.1, 0.12
+#: Estimates have a standard error of 0.035. A pair this much below the limit is no link.
+LEAST = 0.12
 #: How fast the chance of a link rises with the estimate.
 STEEPNESS = 50
 #: Chance at which one node may miss a link between two groups for want of confirmed pairs; other
@@ -84,23 +85,29 @@ def _similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (equal / TOKENS - 1 / 256) / (1 - 1 / 256)
 
 
-def _forest(near: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Group of each row of an adjacency matrix, and edges that hold each group together."""
-    group, edges = np.full(len(near), -1), []
-    for root in range(len(near)):
-        if group[root] >= 0:
-            continue
-        group[root], front = root, np.array([root])
-        while len(front):
-            reach = near[front] & (group < 0)
-            new = np.flatnonzero(reach.any(axis=0))
-            edges += zip(front[reach[:, new].argmax(axis=0)].tolist(), new.tolist())
-            group[new], front = root, new
-    return group, edges
+def _best_forest(similarity: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """The likeliest pairs that join all rows which pairs of at least ``least`` join."""
+    best, nearest = similarity[0].copy(), np.zeros(len(similarity), np.int64)
+    left = np.ones(len(similarity), bool)
+    left[0] = False
+    while left.any():
+        row = int(np.where(left, best, -np.inf).argmax())
+        if best[row] >= least:
+            yield int(nearest[row]), row
+        left[row] = False
+        closer = similarity[row] > best
+        best[closer], nearest[closer] = similarity[row][closer], row
+
 
+def _compare(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: float,
+             grouped: bool) -> Iterator[tuple[int, int, bool]]:
+    """Pairs to confirm among the rows of a small node, and whether more pairs may link rows of it.
 
-def _compare(ids: np.ndarray, sketches: np.ndarray, limit: float) -> Iterator[tuple[int, int]]:
-    """Pairs to confirm so that no link between groups of a node is missed."""
+    At first, only the likeliest pairs that hold the rows together; once rows are
+    ``grouped`` by the links among those, all that may link groups still apart.
+    """
+    if grouped and (groups == groups[0]).all():
+        return
     similarity = _similarity(sketches, sketches)
     np.fill_diagonal(similarity, 0)
     some = np.flatnonzero((similarity >= limit - LEAST).any(axis=0))
@@ -108,12 +115,16 @@ def _compare(ids: np.ndarray, sketches: np.ndarray, limit: float) -> Iterator[tu
         return
     some = some[np.argsort(ids[some], kind="stable")]
     ids, similarity = ids[some], similarity[np.ix_(some, some)]
-    group, edges = _forest(similarity >= limit + SURE)
-    for a, b in edges:
-        yield ids[a], ids[b]
+    if not grouped:
+        forest = list(_best_forest(similarity, limit - LEAST))
+        more = np.count_nonzero(similarity >= limit - LEAST) > 2 * len(forest)
+        for a, b in forest:
+            yield ids[a], ids[b], more
+        return
+    group = np.unique(groups[some], return_inverse=True)[1]
     a, b = np.nonzero(np.triu((similarity >= limit - LEAST) & (group[:, None] != group)))
     for k in _between_groups(a, b, similarity[a, b] - limit, group):
-        yield ids[a[k]], ids[b[k]]
+        yield ids[a[k]], ids[b[k]], False
 
 
 def _between_groups(a: np.ndarray, b: np.ndarray, value: np.ndarray, group: np.ndarray) -> Iterator[int]:
@@ -150,53 +161,59 @@ def _between_groups(a: np.ndarray, b: np.ndarray, value: np.ndarray, group: np.n
             group[group == max(one, other)] = min(one, other)
 
 
-def _search(ids: np.ndarray, sketches: np.ndarray, limit: float, seed: int) -> Iterator[tuple[int, int]]:
+def _search(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: float, grouped: bool,
+            seed: int) -> Iterator[tuple[int, int, bool]]:
     """Branch a node until its parts are small or of one kind, and compare those."""
     if len(ids) <= SMALL_NODE:
-        yield from _compare(ids, sketches, limit)
+        yield from _compare(ids, groups, sketches, limit, grouped)
         return
     for token in np.random.Generator(np.random.PCG64(seed)).choice(TOKENS, BRANCHES, replace=False):
         order = np.argsort(sketches[:, token], kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(sketches[order, token])) + 1):
             if len(part) > len(ids) // 2:
-                yield from _compare(ids[part], sketches[part], limit)
+                yield from _compare(ids[part], groups[part], sketches[part], limit, grouped)
             elif len(part) > 1:
-                yield from _search(ids[part], sketches[part], limit, seed + 1 + int(token))
+                yield from _search(ids[part], groups[part], sketches[part], limit, grouped, seed + 1 + int(token))
 
 
-def _pairs(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
-    """Pairs to confirm among rows (tree, path, id, sketch) that come in order of tree and path."""
+def _pairs(batches: Iterable[pa.RecordBatch], limit: float, grouped: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs to confirm among rows (tree, path, id, group, sketch) that come in order of tree and path."""
     for node in _nodes(batches):
-        found = {(min(p), max(p)) for p in _search(*node, limit, seed=len(node[0]))}
+        found: dict[tuple[int, int], bool] = {}
+        for a, b, more in _search(*node, limit, grouped, seed=len(node[0])):
+            pair = min(a, b), max(a, b)
+            found[pair] = found.get(pair, False) or more
         if found:
-            a, b = zip(*sorted(found))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            a, b = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(map(bool, found.values()), pa.bool_())],
+                names=["a", "b", "more"])
 
 
-def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and sketches of each node of two or more rows, at most ``NODE_ROWS`` at once."""
-    ids = nodes = np.zeros(0, np.int64)
+def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, groups and sketches of each node of two or more rows, at most ``NODE_ROWS`` at once."""
+    nodes, rows = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
     sketches = np.zeros((0, TOKENS), np.uint8)
     for batch in batches:
         if not batch.num_rows:
             continue
-        tree, path, own = (batch.column(i).to_numpy() for i in range(3))
-        data = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS)
+        tree, path, own, group = (batch.column(i).to_numpy() for i in range(4))
+        data = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, TOKENS)
         nodes = np.concatenate([nodes, (path >> 32) * TREES + tree])
-        ids, sketches = np.concatenate([ids, own]), np.concatenate([sketches, data])
+        rows, sketches = np.concatenate([rows, np.column_stack([own, group])]), np.concatenate([sketches, data])
         cuts = [0, *(np.flatnonzero(np.diff(nodes)) + 1).tolist()]
         for start, end in zip(cuts, cuts[1:]):
-            yield from _parts(ids[start:end], sketches[start:end])
-        ids, nodes, sketches = ids[cuts[-1]:], nodes[cuts[-1]:], sketches[cuts[-1]:]
-        while len(ids) >= NODE_ROWS:
-            yield ids[:NODE_ROWS], sketches[:NODE_ROWS]
-            ids, nodes, sketches = ids[NODE_ROWS:], nodes[NODE_ROWS:], sketches[NODE_ROWS:]
-    yield from _parts(ids, sketches)
+            yield from _parts(rows[start:end], sketches[start:end])
+        rows, nodes, sketches = rows[cuts[-1]:], nodes[cuts[-1]:], sketches[cuts[-1]:]
+        while len(rows) >= NODE_ROWS:
+            yield *rows[:NODE_ROWS].T, sketches[:NODE_ROWS]
+            rows, nodes, sketches = rows[NODE_ROWS:], nodes[NODE_ROWS:], sketches[NODE_ROWS:]
+    yield from _parts(rows, sketches)
 
 
-def _parts(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for start in range(0, len(ids) - 1, NODE_ROWS):
-        yield ids[start:start + NODE_ROWS], sketches[start:start + NODE_ROWS]
+def _parts(rows: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for start in range(0, len(rows) - 1, NODE_ROWS):
+        yield *rows[start:start + NODE_ROWS].T, sketches[start:start + NODE_ROWS]
 
 
 def _confirm(left: pa.Array, right: pa.Array, size: int, percent: int) -> dict:
@@ -225,15 +242,26 @@ def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     key = ["key_a", "key_b", "n_shingles"]
     distinct = features.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths"))
-    rows = (distinct.where("first is not null")
-            .select(F.posexplode("paths").alias("tree", "path"), F.col("first").alias("id"), "sketch")
-            .select(F.col("tree").cast("bigint"), "path", "id", "sketch")
-            .repartitionByRange("tree", "path").sortWithinPartitions("tree", "path", "id"))
-    pairs = rows.mapInArrow(partial(_pairs, limit=percent / 100), "a bigint, b bigint").distinct()
-    sides = pairs.join(source.toDF("a", "text_a"), "a").join(source.toDF("b", "text_b"), "b")
-    links = tx.add_columns(sides, ["text_a", "text_b"], partial(_confirm, size=shingle, percent=percent),
-                           "linked boolean", drop=["text_a", "text_b"]).where("linked")
-    groups = connected_components(checkpoint(links.select("a", "b")))
+    texts = distinct.where("first is not null").select(F.col("first").alias("id"), "sketch", "paths")
+
+    def confirmed(texts: DataFrame, grouped: bool) -> DataFrame:
+        rows = (texts.select(F.posexplode("paths").alias("tree", "path"), "id", "group", "sketch")
+                .select(F.col("tree").cast("bigint"), "path", "id", "group", "sketch")
+                .repartitionByRange("tree", "path").sortWithinPartitions("tree", "path", "id"))
+        pairs = (rows.mapInArrow(partial(_pairs, limit=percent / 100, grouped=grouped), "a bigint, b bigint, more boolean")
+                 .groupBy("a", "b").agg(F.max("more").alias("more")))
+        sides = pairs.join(source.toDF("a", "text_a"), "a").join(source.toDF("b", "text_b"), "b")
+        return checkpoint(tx.add_columns(sides, ["text_a", "text_b"], partial(_confirm, size=shingle, percent=percent),
+                                         "linked boolean", drop=["text_a", "text_b"]))
+
+    likeliest = confirmed(texts.withColumn("group", F.col("id")), grouped=False)
+    groups = connected_components(likeliest.where("linked").select("a", "b"))
+    unsettled = likeliest.where("more").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    unsettled = (unsettled.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                 .select("id", F.coalesce("component", "id").alias("group")))
+    others = confirmed(texts.join(unsettled, "id"), grouped=True)
+    groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+                                  .union(others.where("linked").select("a", "b")))
     firsts = (distinct.select(*key, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
               .select(*key, F.coalesce("component", "first").alias("_component")))
     return (features.select("doc_id", *key).join(firsts, key, "left")
