@@ -34,15 +34,18 @@ NODE_ROWS = 4096
 BRANCHES = 2
 #: Estimates have a standard error of 0.035. A pair this much below the limit is no link.
 LEAST = 0.12
-#: How fast the chance of a link rises with the estimate.
-STEEPNESS = 50
+#: Bins of the finer sketch, which only groups still apart are compared by: each holds a byte of
+#: its least shingle. Its standard error is at most 0.018, and less for texts with few shingles.
+BINS, LEAST_FINE = 512, 0.06
+#: How fast the chance of a link rises with the finer estimate.
+STEEPNESS = 100
 #: Chance at which one node may miss a link between two groups for want of confirmed pairs; other
 #: trees give the same texts other neighbours.
 MISS = 1e-3
 
 _random = np.random.Generator(np.random.PCG64(5))
 _FACTORS = _random.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FEATURES = "n_shingles bigint, key_a bigint, key_b bigint, sketch binary, paths array<bigint>"
+FEATURES = "n_shingles bigint, key_a bigint, key_b bigint, sketch binary, bins binary, paths array<bigint>"
 
 
 def shingle_set(data: np.ndarray | None, size: int) -> np.ndarray:
@@ -61,8 +64,17 @@ def _minwise(shingles: np.ndarray) -> np.ndarray:
     return tx.mix(least)
 
 
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    """A byte of the least shingle of each bin; 0 for an empty one."""
+    hashes = np.sort(tx.mix(shingles))
+    bins, least = np.unique(hashes // np.uint64(2**64 // BINS), return_index=True)
+    out = np.zeros(BINS, np.uint8)
+    out[bins.astype(np.int64)] = hashes[least] % np.uint64(255) + np.uint64(1)
+    return out
+
+
 def _features(texts: pa.Array, size: int) -> dict:
-    out = {name: [] for name in ("n_shingles", "key_a", "key_b", "sketch", "paths")}
+    out = {name: [] for name in ("n_shingles", "key_a", "key_b", "sketch", "bins", "paths")}
     for data in tx.byte_texts(texts):
         shingles = shingle_set(data, size)
         tokens = _minwise(shingles)
@@ -72,6 +84,7 @@ def _features(texts: pa.Array, size: int) -> dict:
         out["key_a"].append(int(shingles.sum(dtype=np.uint64).astype(np.int64)))
         out["key_b"].append(int(tx.mix(shingles).sum(dtype=np.uint64).astype(np.int64)))
         out["sketch"].append(tokens.astype(np.uint8).tobytes())
+        out["bins"].append(_bins(shingles).tobytes())
         out["paths"].append(paths.astype(np.int64))
     return out
 
@@ -85,6 +98,16 @@ def _similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (equal / TOKENS - 1 / 256) / (1 - 1 / 256)
 
 
+def _fine_similarity(bins: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the texts of each pair (a, b), from the bins that either fills."""
+    out = np.empty(len(a))
+    for start in range(0, len(a), 4096):
+        one, other = bins[a[start:start + 4096]], bins[b[start:start + 4096]]
+        equal = np.count_nonzero((one == other) & (one > 0), axis=1)
+        out[start:start + 4096] = equal / np.count_nonzero(one | other, axis=1)
+    return out
+
+
 def _best_forest(similarity: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
     """The likeliest pairs that join all rows which pairs of at least ``least`` join."""
     best, nearest = similarity[0].copy(), np.zeros(len(similarity), np.int64)
@@ -108,7 +131,7 @@ def _compare(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: f
     """
     if grouped and (groups == groups[0]).all():
         return
-    similarity = _similarity(sketches, sketches)
+    similarity = _similarity(sketches[:, :TOKENS], sketches[:, :TOKENS])
     np.fill_diagonal(similarity, 0)
     some = np.flatnonzero((similarity >= limit - LEAST).any(axis=0))
     if not len(some):
@@ -123,7 +146,9 @@ def _compare(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: f
         return
     group = np.unique(groups[some], return_inverse=True)[1]
     a, b = np.nonzero(np.triu((similarity >= limit - LEAST) & (group[:, None] != group)))
-    for k in _between_groups(a, b, similarity[a, b] - limit, group):
+    value = _fine_similarity(sketches[some, TOKENS:], a, b) - limit
+    a, b, value = (x[value >= -LEAST_FINE] for x in (a, b, value))
+    for k in _between_groups(a, b, value, group):
         yield ids[a[k]], ids[b[k]], False
 
 
@@ -178,7 +203,7 @@ def _search(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: fl
 
 def _pairs(batches: Iterable[pa.RecordBatch], limit: float, grouped: bool) -> Iterator[pa.RecordBatch]:
     """Pairs to confirm among rows (tree, path, id, group, sketch) that come in order of tree and path."""
-    for node in _nodes(batches):
+    for node in _nodes(batches, TOKENS + BINS * grouped):
         found: dict[tuple[int, int], bool] = {}
         for a, b, more in _search(*node, limit, grouped, seed=len(node[0])):
             pair = min(a, b), max(a, b)
@@ -190,15 +215,15 @@ def _pairs(batches: Iterable[pa.RecordBatch], limit: float, grouped: bool) -> It
                 names=["a", "b", "more"])
 
 
-def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _nodes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, groups and sketches of each node of two or more rows, at most ``NODE_ROWS`` at once."""
     nodes, rows = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
-    sketches = np.zeros((0, TOKENS), np.uint8)
+    sketches = np.zeros((0, width), np.uint8)
     for batch in batches:
         if not batch.num_rows:
             continue
         tree, path, own, group = (batch.column(i).to_numpy() for i in range(4))
-        data = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, TOKENS)
+        data = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, width)
         nodes = np.concatenate([nodes, (path >> 32) * TREES + tree])
         rows, sketches = np.concatenate([rows, np.column_stack([own, group])]), np.concatenate([sketches, data])
         cuts = [0, *(np.flatnonzero(np.diff(nodes)) + 1).tolist()]
@@ -259,7 +284,9 @@ def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     unsettled = likeliest.where("more").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     unsettled = (unsettled.join(groups.withColumnRenamed("node", "id"), "id", "left")
                  .select("id", F.coalesce("component", "id").alias("group")))
-    others = confirmed(texts.join(unsettled, "id"), grouped=True)
+    finer = (features.withColumnRenamed("doc_id", "id").join(unsettled, "id").groupBy("id", "group")
+             .agg(F.first(F.concat("sketch", "bins")).alias("sketch"), F.first("paths").alias("paths")))
+    others = confirmed(finer, grouped=True)
     groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
                                   .union(others.where("linked").select("a", "b")))
     firsts = (distinct.select(*key, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
