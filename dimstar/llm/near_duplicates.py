@@ -35,10 +35,10 @@ BRANCHES = 2
 #: Estimates have a standard error of 0.035. A pair this much below the limit is no link.
 LEAST = 0.12
 #: Bins of the finer sketch, which only groups still apart are compared by: each holds a byte of
-#: its least shingle. Its standard error is at most 0.018, and less for texts with few shingles.
-BINS, LEAST_FINE = 512, 0.06
-#: How fast the chance of a link rises with the finer estimate.
-STEEPNESS = 100
+#: its least shingle. A pair this many standard errors below the limit is no link.
+BINS, LEAST_ERRORS = 1024, 3.5
+#: How fast the chance of a link rises with the standard errors above the limit.
+STEEPNESS = 1.7
 #: Chance at which one node may miss a link between two groups for want of confirmed pairs; other
 #: trees give the same texts other neighbours.
 MISS = 1e-3
@@ -98,13 +98,20 @@ def _similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (equal / TOKENS - 1 / 256) / (1 - 1 / 256)
 
 
-def _fine_similarity(bins: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated similarity of the texts of each pair (a, b), from the bins that either fills."""
+def _errors_above(limit: float, bins: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """By how many standard errors the estimated similarity of each pair (a, b) exceeds the limit.
+
+    The filled bins are a sample, without replacement, of the union of both
+    sets: the more of the union they show, the surer the estimate.
+    """
     out = np.empty(len(a))
     for start in range(0, len(a), 4096):
         one, other = bins[a[start:start + 4096]], bins[b[start:start + 4096]]
-        equal = np.count_nonzero((one == other) & (one > 0), axis=1)
-        out[start:start + 4096] = equal / np.count_nonzero(one | other, axis=1)
+        filled = np.count_nonzero(one | other, axis=1)
+        equal = np.count_nonzero((one == other) & (one > 0), axis=1) / filled
+        union = -BINS * np.log1p(-np.minimum(filled, BINS - 0.5) / BINS)
+        variance = limit * (1 - limit) / filled * np.maximum(1 - filled / union, 0) + 1 / filled**2
+        out[start:start + 4096] = (equal - limit) / np.sqrt(variance)
     return out
 
 
@@ -146,8 +153,8 @@ def _compare(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: f
         return
     group = np.unique(groups[some], return_inverse=True)[1]
     a, b = np.nonzero(np.triu((similarity >= limit - LEAST) & (group[:, None] != group)))
-    value = _fine_similarity(sketches[some, TOKENS:], a, b) - limit
-    a, b, value = (x[value >= -LEAST_FINE] for x in (a, b, value))
+    value = _errors_above(limit, sketches[some, TOKENS:], a, b)
+    a, b, value = (x[value >= -LEAST_ERRORS] for x in (a, b, value))
     for k in _between_groups(a, b, value, group):
         yield ids[a[k]], ids[b[k]], False
 
@@ -155,7 +162,7 @@ def _compare(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: f
 def _between_groups(a: np.ndarray, b: np.ndarray, value: np.ndarray, group: np.ndarray) -> Iterator[int]:
     """Which of the pairs (a, b) to confirm so that no two groups with a link stay apart.
 
-    ``value`` is the estimate above the limit. Each group is joined with the one
+    ``value`` is by how many standard errors the estimate exceeds the limit. Each group is joined with the one
     most like it if their pairs together make a link all but sure; the likeliest
     pairs that suffice are confirmed. When no such groups are left, all pairs
     between the remaining ones are.
