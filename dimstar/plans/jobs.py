@@ -19,7 +19,7 @@ from dimstar.plans.sales_cube import leaf_summary, partition_label
 from dimstar.plans.specs import STAR, STAR_SPECS, create_tables, fill_defaults
 from dimstar.plans.store import FAILED, RESET, SUCCESS, TableStore, namespace_for
 from dimstar.session import new_run_id
-from dimstar.sources.prices import (good_lines, good_lines_or_fail, rejected_lines,
+from dimstar.sources.prices import (PRICE_FIELDS, good_lines, good_lines_or_fail, rejected_lines,
                                     validate_lines)
 from dimstar.sources.tables import Extract
 
@@ -74,10 +74,9 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableSto
               run_id: str | None = None) -> str:
     """Write, check, publish and log star tables; return the run id.
 
-    The five writes do not depend on each other, so they run as concurrent
-    Spark jobs. The dimensions are then checked (also concurrently), published
-    and logged in load order in one commit; the fact is checked against the
-    written dimensions and logged last. A table that fails its check is logged
+    The dimensions are written and checked as concurrent Spark jobs, then
+    published and logged in load order in one commit. The fact follows: it is
+    written, checked against the written dimensions and logged last. A table that fails its check is logged
     as failed and not published, so its previous version stays current.
     """
     run_id = run_id or new_run_id()
@@ -96,12 +95,12 @@ def load_star(spark: SparkSession, tables: dict[str, DataFrame], store: TableSto
             entries.append((run_id, seq, table, rows, SUCCESS if ok else FAILED, path))
         store.append_log(entries)
 
-    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
-        written = {w[0]: w for w in pool.map(write, STAR_TABLES)}
-        dims = STAR_TABLES[:-1]
+    *dims, fact = STAR_TABLES
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        written = {w[0]: w for w in pool.map(write, dims)}
         checks = list(pool.map(lambda t: _check(t, written[t][3], {}), dims))
     finish(0, [(*written[t], ok) for t, ok in zip(dims, checks)])
-    fact = STAR_TABLES[-1]
+    written[fact] = write(fact)
     ok = _check(fact, written[fact][3], {t: written[t][3] for t in dims})
     finish(len(dims), [(*written[fact], ok)])
     return run_id
@@ -182,19 +181,21 @@ def reset_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_time_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append to a calendar of order dates only the ship dates it lacks; return the added rows.
+    """Append to the stored calendar of order dates only the ship dates it lacks.
 
-    Each call seeds a new calendar version with the distinct order-date keys of
-    the current headers and appends the missing ship dates to it; appending
-    again adds nothing (see ``append_missing_dates``).
+    The calendar is kept between calls, so a second call appends nothing.
+    Returned are all ship dates that any call has added.
     """
     store = sales_store(spark, data_dir)
     cur = current_headers(Extract(spark, data_dir).order_headers,
                           ["order_id", "order_date", "ship_date"])
-    path = store.version_path("DIM_TIME_INCREMENTAL", new_run_id())
-    seed = star.calendar_rows(star.order_date_keys(cur)).withColumn("load_id", F.lit("seed"))
-    seed.write.mode("overwrite").parquet(path)
-    return append_missing_dates(spark, path, star.ship_date_keys(cur))
+    path = f"{store.root}/calendar"
+    if not spark.catalog.tableExists(f"{store.namespace}.calendar"):
+        seed = star.calendar_rows(star.order_date_keys(cur)).withColumn("load_id", F.lit("seed"))
+        seed.write.mode("overwrite").parquet(path)
+        store.publish("calendar", path, seed.schema)
+    append_missing_dates(spark, path, star.ship_date_keys(cur))
+    return spark.read.parquet(path).where("load_id <> 'seed'").drop("load_id")
 
 
 def append_missing_dates(spark: SparkSession, calendar_path: str, candidates: DataFrame) -> DataFrame:
@@ -246,38 +247,57 @@ def read_fact_partition(spark: SparkSession, path: str, label: str) -> DataFrame
 
 # --- price files -------------------------------------------------------------------
 
-def stage_prices(spark: SparkSession, raw: DataFrame, store: TableStore,
-                 on_error: str = "quarantine") -> tuple[str, str]:
-    """Write good lines to the staging table and bad ones, with reasons, to the quarantine.
+STAGED_SCHEMA = ("symbol string, line_no bigint, trade_date date, open_price double, "
+                 "high_price double, low_price double, close_price double, adj_close double, "
+                 "volume bigint")
+REJECTED_SCHEMA = ("symbol string, line_no bigint, reason string, "
+                   + ", ".join(f"{f} string" for f in PRICE_FIELDS))
+#: A price line is the same line in every delivery that brings it.
+LINE_KEY = ["symbol", "line_no"]
+
+
+def _delivered(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that deliveries added below ``path``; none before the first."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/delivery=none")
+    return spark.read.schema(schema).parquet(path).drop("delivery")
+
+
+def staged_lines(store: TableStore) -> DataFrame:
+    """The price staging table: each good line of all deliveries once."""
+    return _delivered(store.spark, f"{store.root}/staged_prices", STAGED_SCHEMA)
+
 
-    Both tables are partitioned by instrument and written with dynamic
-    partition overwrite, so reloading a file replaces that instrument's rows:
-    a rerun or a restart after a stop leaves each line exactly once. With
+def quarantined_lines(store: TableStore) -> DataFrame:
+    """Rejected lines with their reason, without those that a later delivery corrected."""
+    rejected = _delivered(store.spark, f"{store.root}/rejected_prices", REJECTED_SCHEMA)
+    return rejected.join(staged_lines(store).select(*LINE_KEY), LINE_KEY, "left_anti")
+
+
+def stage_prices(raw: DataFrame, store: TableStore, on_error: str = "quarantine") -> DataFrame:
+    """Add a delivery's new lines to the staging table and the quarantine; return the former.
+
+    Each delivery has a folder of its own and adds only lines that no earlier
+    one brought, so a repeated delivery, a rerun or a restart after a stop
+    leaves each line exactly once and nothing loaded before is touched. With
     ``on_error='fail'`` any bad line fails the load instead and nothing is
-    replaced.
+    added.
     """
     validated = validate_lines(raw)
-    staging = f"{store.root}/price_staging"
-    quarantine = f"{store.root}/price_quarantine"
+    delivery = f"delivery={new_run_id()}"
     good = good_lines_or_fail(validated) if on_error == "fail" else good_lines(validated)
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("symbol").parquet(staging))
+    known = staged_lines(store).select(*LINE_KEY)
+    good.join(known, LINE_KEY, "left_anti").write.parquet(f"{store.root}/staged_prices/{delivery}")
     if on_error != "fail":
-        (rejected_lines(validated, keep_text=True).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(quarantine))
-    return staging, quarantine
-
-
-STAGED_SCHEMA = ("symbol string, line_no bigint, trade_date date, open_price double, "
-                 "high_price double, low_price double, close_price double, adj_close double, "
-                 "volume bigint")
+        known = _delivered(store.spark, f"{store.root}/rejected_prices", REJECTED_SCHEMA).select(*LINE_KEY)
+        (rejected_lines(validated, keep_text=True).join(known, LINE_KEY, "left_anti")
+         .write.parquet(f"{store.root}/rejected_prices/{delivery}"))
+    return staged_lines(store)
 
 
 def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed load of the price lines into staging; bad lines go to the quarantine."""
     store = market_store(spark, data_dir)
-    staging, _ = stage_prices(spark, Extract(spark, data_dir).price_quotes, store)
-    return spark.read.parquet(staging).select(*[c.split()[0] for c in STAGED_SCHEMA.split(", ")])
+    return stage_prices(Extract(spark, data_dir).price_quotes, store)
 
 
 def build_market_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,15 +308,15 @@ def build_market_star(spark: SparkSession, data_dir: str) -> DataFrame:
     four versions at once. Returns table_name and row_count.
     """
     store = market_store(spark, data_dir)
-    staging, _ = stage_prices(spark, Extract(spark, data_dir).price_quotes, store)
-    staged = spark.read.parquet(staging)
+    staged = stage_prices(Extract(spark, data_dir).price_quotes, store)
     daily = market.rsi_daily(market.gain_loss(market.fact_prices(staged)))
-    dim_rsi = market.dim_rsi(daily)
     tables = {"dim_date": market.dim_date(staged), "fact_prices": market.fact_prices(staged),
-              "dim_rsi": dim_rsi, "fact_rsi": market.fact_rsi(dim_rsi)}
+              "dim_rsi": market.dim_rsi(daily)}
     run_id = new_run_id()
     paths, counts, written = {}, {}, {}
     for t in MARKET_TABLES:
+        if t == "fact_rsi":
+            tables[t] = market.fact_rsi(written["dim_rsi"])
         paths[t], counts[t] = store.write_version(t, tables[t], run_id)
         written[t] = spark.read.parquet(paths[t])
     dates = written["dim_date"].select("date_key")

@@ -113,18 +113,16 @@ def read_price_csv(spark: SparkSession, path: str, symbol: str | None = None,
     line's position in its file (2 = first data line), taken from the order
     in which the reader returns the file's rows; this holds while a file is
     read as one split (below ``spark.sql.files.maxPartitionBytes``), which
-    daily price files are. The CSV text has no NULL marker, so a field read
-    as NULL was empty and is restored to the empty string for validation.
+    daily price files are. Blank lines are left out but counted. A missing
+    field is the empty string, and surplus fields stay part of the last one,
+    so validation rejects both.
     """
     standard = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8"}
     if encoding.lower() not in standard and \
             spark.conf.get("spark.sql.legacy.javaCharsets", "false").lower() != "true":
         raise ValueError(f"reading {encoding} needs spark.sql.legacy.javaCharsets=true")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in FILE_COLUMNS])
-    df = (spark.read.schema(schema)
-          .option("header", True).option("quote", "").option("escape", "")
-          .option("encoding", encoding).option("mode", "PERMISSIVE")
-          .csv(path))
+    df = spark.read.text(path)
+    line = F.decode(F.col("value").cast("binary"), encoding)
     source = F.input_file_name()
     if symbol:
         sym = F.lit(symbol)
@@ -133,9 +131,11 @@ def read_price_csv(spark: SparkSession, path: str, symbol: str | None = None,
     else:
         sym = F.regexp_extract(source, r"([^/]+?)(\.[^./]*)?$", 1)
     in_file = Window.partitionBy("_file").orderBy("_pos")
+    fields = F.split("_line", ",", len(PRICE_FIELDS))
     return (df.select(source.alias("_file"), F.monotonically_increasing_id().alias("_pos"),
-                      sym.alias("_symbol"),
-                      *[F.coalesce(F.col(f"`{src}`"), F.lit("")).alias(dst)
-                        for src, dst in zip(FILE_COLUMNS, PRICE_FIELDS)])
-            .withColumn("line_no", (F.row_number().over(in_file) + 1).cast("bigint"))
-            .select(F.col("_symbol").alias("symbol"), "line_no", *PRICE_FIELDS))
+                      sym.alias("symbol"), line.alias("_line"))
+            .withColumn("line_no", F.row_number().over(in_file).cast("bigint"))
+            .where("line_no > 1 and trim(_line) <> ''")
+            .select("symbol", "line_no",
+                    *[F.coalesce(F.try_element_at(fields, F.lit(i)), F.lit("")).alias(f)
+                      for i, f in enumerate(PRICE_FIELDS, 1)]))

@@ -36,6 +36,12 @@ def read_new_files(spark: SparkSession, folder: str, schema, file_glob: str | No
     return reader.parquet(folder)
 
 
+def read_table_files(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+    """Stream the files of one extract table, stored as a single file or as a folder of parts."""
+    # Only a pattern may name a single file as a stream's source.
+    return read_new_files(spark, f"{data_dir.rstrip('/')}/{{{table}.parquet}}", schema)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -83,7 +89,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the price lines of ``data_dir`` as a stream; return the staging table."""
     store = TableStore(spark, namespace_for(data_dir, "market_stream"))
-    lines = read_new_files(spark, data_dir, RAW_PRICE_SCHEMA, "price_quotes.parquet")
+    lines = read_table_files(spark, data_dir, "price_quotes", RAW_PRICE_SCHEMA)
     staging, _ = ingest_prices(spark, lines, store)
     return read_batches(spark, staging)
 
@@ -122,7 +128,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines of ``data_dir`` into the sales fact; return the fact."""
     x = Extract(spark, data_dir)
     store = TableStore(spark, namespace_for(data_dir, "sales_stream"))
-    lines = read_new_files(spark, data_dir, x.order_lines.schema, "order_lines.parquet")
+    lines = read_table_files(spark, data_dir, "order_lines", x.order_lines.schema)
     path = append_fact_stream(spark, lines, _current_orders(spark, data_dir, x), x.sales_staff,
                               x.sales_territories, store)
     return spark.read.parquet(path)
@@ -176,7 +182,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines of ``data_dir`` into running daily totals; return the totals."""
     x = Extract(spark, data_dir)
     store = TableStore(spark, namespace_for(data_dir, "sales_stream"))
-    lines = read_new_files(spark, data_dir, x.order_lines.schema, "order_lines.parquet")
+    lines = read_table_files(spark, data_dir, "order_lines", x.order_lines.schema)
     current = _current_orders(spark, data_dir, x)
     return current_daily_totals(spark, keep_daily_totals(spark, lines, current, store))
 

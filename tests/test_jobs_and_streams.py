@@ -244,12 +244,55 @@ def test_strict_price_load_fails_and_keeps_the_last_staging(spark, scratch_dir):
     good = [("XA", 2, "2024-01-02", "1.5", "2.0", "1.0", "1.75", "1.7", "10")]
     bad = good + [("XA", 3, "2024-01-03", "null", "null", "null", "null", "null", "null")]
     store = TableStore(spark, "strict_price_case", root=scratch_dir)
-    staging, _ = jobs.stage_prices(spark, spark.createDataFrame(good, RAW_PRICE_SCHEMA), store,
-                                   on_error="fail")
+    jobs.stage_prices(spark.createDataFrame(good, RAW_PRICE_SCHEMA), store, on_error="fail")
     with pytest.raises(Exception, match="rejected price line"):
-        jobs.stage_prices(spark, spark.createDataFrame(bad, RAW_PRICE_SCHEMA), store,
-                          on_error="fail")
-    assert [r["line_no"] for r in spark.read.parquet(staging).collect()] == [2]
+        jobs.stage_prices(spark.createDataFrame(bad, RAW_PRICE_SCHEMA), store, on_error="fail")
+    assert [r["line_no"] for r in jobs.staged_lines(store).collect()] == [2]
+
+
+def test_price_deliveries_add_up(spark, scratch_dir):
+    # made-up price lines; line 3 is sent broken at first and corrected later
+    numbers = ("1.5", "2.0", "1.0", "1.75", "1.7", "10")
+    first = [("0700", 2, "2024-01-02", *numbers), ("0700", 3, "2024-01-03", *["null"] * 6)]
+    second = [("0700", 4, "2024-01-04", *numbers), ("0700", 5, "2024-01-05", *numbers[:5], "100\r")]
+    corrected = [first[0], ("0700", 3, "2024-01-03", *numbers)]
+    store = TableStore(spark, "price_delivery_case", root=scratch_dir)
+
+    def after(lines):
+        staged = jobs.stage_prices(spark.createDataFrame(lines, RAW_PRICE_SCHEMA), store)
+        return [sorted((r["symbol"], r["line_no"]) for r in df.collect())
+                for df in (staged, jobs.quarantined_lines(store))]
+
+    assert after(first) == [[("0700", 2)], [("0700", 3)]]
+    both = [[("0700", 2), ("0700", 4)], [("0700", 3), ("0700", 5)]]
+    assert after(second) == both
+    assert after(second) == both
+    assert after(corrected) == [[("0700", 2), ("0700", 3), ("0700", 4)], [("0700", 5)]]
+
+
+def test_price_csv_counts_blank_lines_and_rejects_surplus_fields(spark, scratch_dir):
+    # made-up price file with a blank line and a thousands separator that splits a field
+    with open(f"{scratch_dir}/XT.csv", "w", encoding="utf-8") as fh:
+        fh.write("Date,Open,High,Low,Close,Adj Close,Volume\n\n2024-01-02,1,2,1,2,2,7\n"
+                 "2024-01-03,1,234.5,1,2,2,7,9000\n2024-01-04,1,2\n")
+    lines = validate_lines(read_price_csv(spark, scratch_dir, encoding="utf-8"))
+    assert sorted((r["line_no"], r["reject_reason"]) for r in lines.collect()) == [
+        (3, None), (4, "conversion"), (5, "conversion")]
+
+
+def test_streams_read_tables_stored_in_parts(spark, small, scratch_dir):
+    lines = Extract(spark, small).price_quotes
+    lines.repartition(3).write.parquet(f"{scratch_dir}/price_quotes.parquet")
+    got = loads.stream_price_ingest(spark, scratch_dir)
+    assert got.count() == jobs.load_price_files(spark, small).count() > 0
+
+
+def test_second_calendar_load_appends_nothing(spark, small):
+    first = jobs.dim_time_incremental(spark, small).collect()
+    path = f"{jobs.sales_store(spark, small).root}/calendar"
+    stored = spark.read.parquet(path).count()
+    assert same_rows(jobs.dim_time_incremental(spark, small).collect(), first)[0]
+    assert spark.read.parquet(path).count() == stored
 
 
 def test_price_csv_symbol_from_folder(spark, scratch_dir):
