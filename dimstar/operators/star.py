@@ -3,7 +3,7 @@
 Every function maps raw extract DataFrames to a star table as a lazy plan.
 Dimensions are flattened with joins that Spark may broadcast once their
 measured size is below the broadcast threshold; the fact joins lines to their
-current header on ``order_id``, which both sides are already partitioned by.
+current header on ``order_id``.
 """
 
 from __future__ import annotations
