@@ -12,6 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Types that a hash aggregation keeps in place; others make Spark sort before it aggregates.
+FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def latest_version(df: DataFrame, key: str, version: str,
@@ -21,7 +25,8 @@ def latest_version(df: DataFrame, key: str, version: str,
     Rows equal in (key, version) must be copies, so the pick is deterministic.
     Rows without a key identify no entity and are left out.
     Only ``columns`` (default: all) are carried, which keeps the aggregation
-    buffer narrow; select the columns a query needs.
+    buffer narrow; select the columns a query needs. Columns of fixed width are
+    picked one by one, which Spark plans as a hash aggregation.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     if key not in cols:
@@ -29,10 +34,10 @@ def latest_version(df: DataFrame, key: str, version: str,
     carried = [c for c in cols if c != key]
     if version not in carried:
         carried.append(version)
-    picked = (df.select(key, *carried)
-              .where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.max_by(F.struct(*carried), F.col(version)).alias("_row")))
+    rows = df.select(key, *carried).where(F.col(key).isNotNull())
+    if all(isinstance(rows.schema[c].dataType, FIXED_WIDTH) for c in carried):
+        return rows.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in carried]).select(*cols)
+    picked = rows.groupBy(key).agg(F.max_by(F.struct(*carried), F.col(version)).alias("_row"))
     return picked.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in cols])
 
 

@@ -8,7 +8,7 @@ grouping set) runs over the small leaf table rather than over the fact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -174,43 +174,73 @@ class Dimension:
     fact_key: str
 
 
+@dataclass(frozen=True)
+class DateRole:
+    """A calendar role of a fact's date key: year, month and day, read from the key without a join."""
+    fact_key: str
+
+    def attribute(self, name: str) -> Column:
+        return {"year": key_year, "month": key_month, "day": key_day}[name](F.col(self.fact_key))
+
+
+def _members(dim_name: str, dim: Dimension, columns: Sequence[str]) -> DataFrame:
+    """One row per key with the given attributes, named after the dimension.
+
+    Rows of one key that differ in these attributes would count facts more
+    than once, so the query fails at them.
+    """
+    row = F.struct(*[F.col(c).alias(f"{dim_name}_{c}") for c in columns])
+    message = F.concat(F.lit(f"dimension {dim_name} has differing rows for key "),
+                       F.col(f"_{dim_name}_key").cast("string"))
+    one = (F.when(F.col("_least").eqNullSafe(F.col("_most")), F.col("_least"))
+           .otherwise(F.raise_error(message)))
+    return (dim.table.where(F.col(dim.key).isNotNull())
+            .groupBy(F.col(dim.key).alias(f"_{dim_name}_key"))
+            .agg(F.min(row).alias("_least"), F.max(row).alias("_most"))
+            .select(f"_{dim_name}_key", one.alias("_row"))
+            .select(f"_{dim_name}_key", "_row.*"))
+
+
 class StarQuery:
     """Cube questions over a fact and named dimensions.
 
     Attributes are written ``"<dimension>.<column>"``; a query joins only the
     dimensions whose attributes it uses (left joins, so facts without a
     member stay and group under NULL, or under a label via ``unknown``). One
-    calendar can appear under several names, once per date role.
+    calendar can appear under several names, once per date role. ``members``
+    slices a query: it maps attributes, of any dimension, to the values to keep.
     """
 
-    def __init__(self, fact: DataFrame, dimensions: dict[str, Dimension]):
+    def __init__(self, fact: DataFrame, dimensions: Mapping[str, Dimension | DateRole]):
         self.fact = fact
         self.dimensions = dimensions
 
-    def _resolve(self, attrs: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        rows = self.fact
-        names = []
-        joined = set()
-        for attr in attrs:
+    def _resolve(self, attrs: Sequence[str],
+                 members: Mapping[str, Sequence] | None = None) -> tuple[DataFrame, list[str]]:
+        """The sliced fact with the attributes joined, and the attributes' column names."""
+        members = members or {}
+        wanted: dict[str, list[str]] = {}
+        for attr in dict.fromkeys([*attrs, *members]):
             dim_name, _, column = attr.partition(".")
-            if not column:
-                names.append(attr)  # a column of the fact itself
-                continue
-            out = f"{dim_name}_{column}"
-            if dim_name not in joined:
-                dim = self.dimensions[dim_name]
-                wanted = [a.partition(".")[2] for a in attrs if a.startswith(dim_name + ".")]
-                side = dim.table.select(F.col(dim.key).alias(f"_{dim_name}_key"),
-                                        *[F.col(c).alias(f"{dim_name}_{c}") for c in wanted])
+            if column:  # otherwise a column of the fact itself
+                wanted.setdefault(dim_name, []).append(column)
+        rows = self.fact
+        for dim_name, columns in wanted.items():
+            dim = self.dimensions[dim_name]
+            if isinstance(dim, DateRole):
+                rows = rows.withColumns({f"{dim_name}_{c}": dim.attribute(c) for c in columns})
+            else:
+                side = _members(dim_name, dim, columns)
                 rows = rows.join(side, rows[dim.fact_key] == side[f"_{dim_name}_key"], "left")
-                joined.add(dim_name)
-            names.append(out)
-        return rows, names
+        for attr, values in members.items():
+            rows = rows.where(F.col(attr.replace(".", "_", 1)).isin(list(values)))
+        return rows, [attr.replace(".", "_", 1) for attr in attrs]
 
     def aggregate(self, by: Sequence[str], measures: Sequence[Measure],
-                  where: Column | None = None, unknown: str | None = None) -> DataFrame:
-        """Measures by the given attributes under an optional slice."""
-        rows, names = self._resolve(by)
+                  where: Column | None = None, unknown: str | None = None,
+                  members: Mapping[str, Sequence] | None = None) -> DataFrame:
+        """Measures by the given attributes; ``where`` is a condition on columns of the fact."""
+        rows, names = self._resolve(by, members)
         if where is not None:
             rows = rows.where(where)
         if unknown is not None:
@@ -220,13 +250,16 @@ class StarQuery:
             measures = [Measure(m.name, f"_m{i}", m.dtype) for i, m in enumerate(measures)]
         return aggregate(rows, names, measures)
 
-    def rollup(self, levels: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    def rollup(self, levels: Sequence[str], measures: Sequence[Measure],
+               members: Mapping[str, Sequence] | None = None) -> DataFrame:
         """Drill through ordered levels (a hierarchy) with a subtotal at each depth."""
-        rows, names = self._resolve(levels)
+        rows, names = self._resolve(levels, members)
         return rollup_levels(rows, names, measures)
 
-    def cube(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
-        rows, names = self._resolve(by)
+    def cube(self, by: Sequence[str], measures: Sequence[Measure],
+             members: Mapping[str, Sequence] | None = None) -> DataFrame:
+        """Every subset of the given attributes with its totals."""
+        rows, names = self._resolve(by, members)
         return cube_all(rows, names, measures)
 
 

@@ -6,7 +6,8 @@ repeated keys are a grouped count, orphans an anti-join per relationship.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,44 +32,38 @@ def key_violations(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return nulls.unionByName(dups)
 
 
+def _foreign_keys(child: DataFrame, columns: Iterable[str], *kept: str) -> DataFrame:
+    """A row (*kept, key_column, key_value) for each non-NULL foreign key, in one pass over ``child``."""
+    keys = F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("bigint").alias("key_value"))
+                     for c in columns])
+    return (child.select(*kept, F.explode(keys).alias("_key"))
+            .select(*kept, "_key.key_column", "_key.key_value")
+            .where(F.col("key_value").isNotNull()))
+
+
 def orphan_key_values(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL foreign key values of ``child`` with no parent: (key_column, key_value).
 
     Keys are made distinct before the anti-join, so a key used by a third of
     the rows collapses map-side and the anti-join runs on distinct keys only.
     """
-    parts = []
-    for column, parent in parents.items():
-        keys = child.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        known = parent.select(F.col(parent.columns[0]).alias("_k"))
-        parts.append(keys.join(known, "_k", "left_anti")
-                     .select(F.lit(column).alias("key_column"),
-                             F.col("_k").cast("bigint").alias("key_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    known = reduce(DataFrame.unionByName, [
+        parent.select(F.lit(column).alias("key_column"),
+                      F.col(parent.columns[0]).cast("bigint").alias("key_value"))
+        for column, parent in parents.items()])
+    return (_foreign_keys(child, parents).distinct()
+            .join(known, ["key_column", "key_value"], "left_anti"))
 
 
 def orphan_keys(child: DataFrame, row_id: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of ``child`` whose non-NULL foreign key has no parent: (row_id, key_column, key_value).
 
-    The orphan values are found on distinct keys (``orphan_key_values``);
-    the rows holding them are then picked with a semi-join against that
-    small set, which Spark broadcasts once it has measured it.
+    The orphan values of all keys are found together on distinct keys
+    (``orphan_key_values``); one semi-join then picks the rows holding them.
     """
-    parts = []
-    for column, parent in parents.items():
-        missing = orphan_key_values(child, {column: parent}).select(
-            F.col("key_value").alias("_k"))
-        rows = (child.select(row_id, F.col(column).cast("bigint").alias("_k"))
-                .join(missing, "_k", "left_semi"))
-        parts.append(rows.select(row_id, F.lit(column).alias("key_column"),
-                                 F.col("_k").alias("key_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (_foreign_keys(child, parents, row_id)
+            .join(orphan_key_values(child, parents), ["key_column", "key_value"], "left_semi")
+            .select(row_id, "key_column", "key_value"))
 
 
 def whole_row_duplicates(df: DataFrame, report: str, copies: str = "copies") -> DataFrame:

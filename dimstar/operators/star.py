@@ -88,18 +88,17 @@ def new_calendar_keys(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     return candidates.join(existing.select("date_key"), "date_key", "left_anti")
 
 
-def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
-                   territories: DataFrame, both_date_roles: bool = False,
-                   headers_are_current: bool = False) -> DataFrame:
-    """Every distinct order line with its fact columns and the reason it is dropped.
+def judged_headers(headers: DataFrame, staff: DataFrame, territories: DataFrame,
+                   both_date_roles: bool = False, headers_are_current: bool = False) -> DataFrame:
+    """Current headers with their fact columns and the reason their lines are dropped, if any.
 
-    ``drop_reason`` is NULL for lines the fact keeps, else the first failing
-    test: ``no_header``, ``salesperson`` or ``order_date``. Kept and dropped
-    lines therefore add up to the distinct lines by construction.
+    The salesperson and the order date belong to the order, so they are tested
+    here, once per order, and lines need a single join. ``drop_reason`` is the
+    first failing test (``salesperson`` or ``order_date``), else NULL.
 
     The calendar checked against holds the ship dates of current orders; with
-    ``both_date_roles`` it also holds their order dates, so no line is lost
-    for being ordered on a day without shipments. ``headers_are_current`` says
+    ``both_date_roles`` it also holds their order dates, so no order is lost
+    for being placed on a day without shipments. ``headers_are_current`` says
     the headers already hold one current row per order (a maintained table),
     which skips the revision aggregation.
     """
@@ -108,31 +107,48 @@ def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
     calendar = ship_date_keys(current)
     if both_date_roles:
         calendar = calendar.unionByName(order_date_keys(current)).distinct()
-    ship_keys = calendar.withColumn("_date_ok", F.lit(True))
+    days = calendar.select(F.col("date_key").alias("order_date_key"), F.lit(True).alias("_date_ok"))
     people = (dim_salesperson(staff, territories).select("salesperson_id")
               .withColumn("_sp_ok", F.lit(True)))
-    hdr = current.select("order_id", "customer_id", "salesperson_id",
-                         date_to_key("order_date").alias("order_date_key"),
-                         date_to_key("ship_date").alias("ship_date_key"),
-                         F.lit(True).alias("_has_header"))
-    ln = distinct_lines(lines, ["line_id", "order_id", "product_id", "order_qty", "unit_price",
-                                "unit_price_discount", "line_total"])
-    joined = (ln.join(hdr, "order_id", "left")
-              .join(people, "salesperson_id", "left")
-              .join(ship_keys.withColumnRenamed("date_key", "order_date_key"),
-                    "order_date_key", "left"))
-    reason = (F.when(F.col("_has_header").isNull(), "no_header")
-              .when(F.col("_sp_ok").isNull(), "salesperson")
+    reason = (F.when(F.col("_sp_ok").isNull(), "salesperson")
               .when(F.col("_date_ok").isNull(), "order_date"))
-    return joined.select(*FACT_COLUMNS, reason.alias("drop_reason"))
+    # a calendar has one row a day, so its size is bounded whatever the number of orders
+    return (current.select("order_id", "customer_id", "salesperson_id",
+                           date_to_key("order_date").alias("order_date_key"),
+                           date_to_key("ship_date").alias("ship_date_key"))
+            .join(people, "salesperson_id", "left")
+            .join(F.broadcast(days), "order_date_key", "left")
+            .select("order_id", "customer_id", "salesperson_id", "order_date_key",
+                    "ship_date_key", reason.alias("drop_reason")))
+
+
+def _fact_lines(lines: DataFrame) -> DataFrame:
+    return distinct_lines(lines, ["line_id", "order_id", "product_id", "order_qty", "unit_price",
+                                  "unit_price_discount", "line_total"])
+
+
+def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
+                   territories: DataFrame) -> DataFrame:
+    """Every distinct order line with its fact columns and the reason it is dropped.
+
+    ``drop_reason`` is NULL for lines the fact keeps, else ``no_header`` or
+    the failing test of the order (see ``judged_headers``). Kept and dropped
+    lines therefore add up to the distinct lines by construction.
+    """
+    judged = judged_headers(headers, staff, territories).withColumn("_has_header", F.lit(True))
+    reason = F.when(F.col("_has_header").isNull(), "no_header").otherwise(F.col("drop_reason"))
+    return (_fact_lines(lines).join(judged, "order_id", "left")
+            .select(*FACT_COLUMNS, reason.alias("drop_reason")))
 
 
 def fact_sales(headers: DataFrame, lines: DataFrame, staff: DataFrame,
-               territories: DataFrame, both_date_roles: bool = False) -> DataFrame:
+               territories: DataFrame, both_date_roles: bool = False,
+               headers_are_current: bool = False) -> DataFrame:
     """The sales fact: one row per order line whose salesperson and order date exist."""
-    return (classify_lines(headers, lines, staff, territories, both_date_roles)
-            .where(F.col("drop_reason").isNull())
-            .select(*FACT_COLUMNS))
+    kept = (judged_headers(headers, staff, territories, both_date_roles, headers_are_current)
+            # implied by the test of the salesperson; said here, it drops these orders before any join
+            .where(F.col("salesperson_id").isNotNull() & F.col("drop_reason").isNull()))
+    return _fact_lines(lines).join(kept, "order_id").select(*FACT_COLUMNS)
 
 
 def dropped_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,

@@ -341,66 +341,32 @@ def build_market_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- current orders ------------------------------------------------------------------
 
-def merge_latest(existing: DataFrame | None, updates: DataFrame, key: str,
-                 version: str) -> DataFrame:
-    """Union existing rows with updates and keep the highest version per key.
+def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The current-orders table stored at ``path``: per order its row of highest revision.
 
-    Re-sending rows or sending an older version changes nothing, and the
-    result does not depend on arrival order.
+    The rows come out partitioned by ``order_id``, as a join to order lines needs them.
     """
-    rows = updates if existing is None else existing.unionByName(updates)
-    return latest_version(rows, key, version)
+    return latest_version(spark.read.parquet(path).drop("merge"), "order_id", "revision")
 
 
-#: Width of the order-id ranges the current-orders table is partitioned by.
-ORDER_RANGE_WIDTH = 100_000
+def upsert_current_orders(spark: SparkSession, updates: DataFrame, path: str) -> None:
+    """Merge header revisions into the current-orders table stored at ``path``.
 
-
-def upsert_current_orders(spark: SparkSession, updates: DataFrame, table: str, path: str,
-                          width: int = ORDER_RANGE_WIDTH) -> None:
-    """Merge header revisions into the current-orders table ``table`` stored at ``path``.
-
-    The table is partitioned by ranges of ``order_id``; revisions concern
-    recent orders, so a merge reads and rewrites only the ranges its updates
-    touch (dynamic partition overwrite) and leaves the others alone. The
-    merged rows are checkpointed before the write so the rewrite never reads
-    the files it replaces. Merging is idempotent and order-free, so a merge
-    interrupted between ranges is repaired by running it again.
+    A merge adds a folder with the revisions newer than the stored ones, and
+    reading picks the newest of each order. No stored file is ever replaced, so
+    results read earlier stay readable, merges can run at once, and repeating
+    one, or sending an older revision late, changes nothing.
     """
-    incoming = updates.withColumn("order_range", F.floor(F.col("order_id") / width).cast("bigint"))
-    namespace = table.rsplit(".", 1)[0] if "." in table else None
-    if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    if not spark.catalog.tableExists(table):
-        # an empty append creates the folder without touching rows already there
-        (spark.createDataFrame([], incoming.schema).write.mode("append")
-         .partitionBy("order_range").parquet(path))
-        spark.sql(f"CREATE TABLE {table} ({incoming.schema.toDDL()}) USING parquet "
-                  f"PARTITIONED BY (order_range) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    touched = [r[0] for r in incoming.select("order_range").distinct().collect()]
-    if not touched:
-        return
-    existing = spark.table(table).where(F.col("order_range").isin(touched))
-    merged = merge_latest(existing, incoming.select(*existing.columns), "order_id", "revision")
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_range").parquet(path))
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {table}")
-
-
-def current_orders_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{sales_store(spark, data_dir).root}/CURRENT_ORDERS"
-
-
-def current_orders_table(spark: SparkSession, data_dir: str) -> str:
-    return f"{sales_store(spark, data_dir).namespace}.current_orders"
+    spark.createDataFrame([], updates.schema).write.mode("ignore").parquet(f"{path}/merge=none")
+    stored = read_current_orders(spark, path).select("order_id", F.col("revision").alias("_stored"))
+    (latest_version(updates, "order_id", "revision").join(stored, "order_id", "left")
+     .where(F.col("_stored").isNull() | (F.col("revision") > F.col("_stored")))
+     .select(*updates.columns).write.parquet(f"{path}/merge={new_run_id()}"))
 
 
 def current_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all order header revisions into the current-orders table and return it."""
-    path = current_orders_path(spark, data_dir)
-    upsert_current_orders(spark, Extract(spark, data_dir).order_headers,
-                          current_orders_table(spark, data_dir), path)
-    return spark.read.parquet(path).drop("order_range")
+    path = f"{sales_store(spark, data_dir).root}/order_revisions"
+    updates = Extract(spark, data_dir).order_headers
+    upsert_current_orders(spark, updates, path)
+    return read_current_orders(spark, path).select(*updates.columns)

@@ -37,12 +37,11 @@ def _salespeople(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_star(spark: SparkSession, data_dir: str) -> cube.StarQuery:
     """The sales cube: the fact with salesperson, customer, product and two date roles.
 
-    The calendar is the fact's own date keys with year, month and day; it
-    plays the order-date and the ship-date role.
+    A customer whose store has addresses in two cities has no single city, so
+    a query by ``customer.city`` fails when there is one.
     """
     x = Extract(spark, data_dir)
     fact = star.fact_sales(x.order_headers, x.order_lines, x.sales_staff, x.sales_territories)
-    calendar = star.calendar_from_fact(fact)
     return cube.StarQuery(fact, {
         "salesperson": cube.Dimension(star.dim_salesperson(x.sales_staff, x.sales_territories),
                                       "salesperson_id", "salesperson_id"),
@@ -52,8 +51,8 @@ def sales_star(spark: SparkSession, data_dir: str) -> cube.StarQuery:
         "product": cube.Dimension(star.dim_product(x.products, x.product_subcategories,
                                                    x.product_categories),
                                   "product_id", "product_id"),
-        "order_date": cube.Dimension(calendar, "date_key", "order_date_key"),
-        "ship_date": cube.Dimension(calendar, "date_key", "ship_date_key"),
+        "order_date": cube.DateRole("order_date_key"),
+        "ship_date": cube.DateRole("ship_date_key"),
     })
 
 
@@ -73,7 +72,7 @@ def cube_all_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cube_date_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by order year and ship year: one calendar joined in two roles."""
+    """Sales by order year and ship year: one calendar in two roles."""
     out = sales_star(spark, data_dir).aggregate(["order_date.year", "ship_date.year"],
                                                 cube.LINE_TOTAL)
     return out.select(F.col("order_date_year").cast("int").alias("order_year"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimstar.operators import star
-from dimstar.plans.jobs import current_orders_path, current_orders_table, upsert_current_orders
+from dimstar.plans.jobs import current_order_headers, upsert_current_orders
 from dimstar.plans.store import TableStore, namespace_for
 from dimstar.session import checkpoint_root
 from dimstar.sources.prices import RAW_PRICE_SCHEMA, good_lines, validate_lines, rejected_lines
@@ -105,9 +105,7 @@ def append_fact_stream(spark: SparkSession, lines: DataFrame, current: DataFrame
     dropped by streaming de-duplication on the line id, with state kept in
     the checkpoint (on disk with RocksDB).
     """
-    classified = star.classify_lines(current, lines, staff, territories,
-                                     headers_are_current=True)
-    kept = classified.where(F.col("drop_reason").isNull()).select(*star.FACT_COLUMNS)
+    kept = star.fact_sales(current, lines, staff, territories, headers_are_current=True)
     path = f"{store.root}/{name}"
     q = (kept.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", _checkpoint(spark, store.namespace, name, path))
@@ -117,19 +115,12 @@ def append_fact_stream(spark: SparkSession, lines: DataFrame, current: DataFrame
     return path
 
 
-def _current_orders(spark: SparkSession, data_dir: str, x: Extract) -> DataFrame:
-    """The current-orders table of ``data_dir``, merged with the latest header revisions."""
-    path = current_orders_path(spark, data_dir)
-    upsert_current_orders(spark, x.order_headers, current_orders_table(spark, data_dir), path)
-    return spark.read.parquet(path)
-
-
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines of ``data_dir`` into the sales fact; return the fact."""
     x = Extract(spark, data_dir)
     store = TableStore(spark, namespace_for(data_dir, "sales_stream"))
     lines = read_table_files(spark, data_dir, "order_lines", x.order_lines.schema)
-    path = append_fact_stream(spark, lines, _current_orders(spark, data_dir, x), x.sales_staff,
+    path = append_fact_stream(spark, lines, current_order_headers(spark, data_dir), x.sales_staff,
                               x.sales_territories, store)
     return spark.read.parquet(path)
 
@@ -183,11 +174,11 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Extract(spark, data_dir)
     store = TableStore(spark, namespace_for(data_dir, "sales_stream"))
     lines = read_table_files(spark, data_dir, "order_lines", x.order_lines.schema)
-    current = _current_orders(spark, data_dir, x)
+    current = current_order_headers(spark, data_dir)
     return current_daily_totals(spark, keep_daily_totals(spark, lines, current, store))
 
 
-def merge_order_stream(spark: SparkSession, revisions: DataFrame, table: str, path: str,
+def merge_order_stream(spark: SparkSession, revisions: DataFrame, path: str,
                        checkpoint_name: str, namespace: str) -> None:
     """Upsert a stream of order header revisions into the current-orders table.
 
@@ -196,7 +187,7 @@ def merge_order_stream(spark: SparkSession, revisions: DataFrame, table: str, pa
     older revision, leaves the table unchanged.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_orders(spark, batch, table, path)
+        upsert_current_orders(batch.sparkSession, batch, path)
 
     q = (revisions.writeStream.foreachBatch(merge_batch)
          .option("checkpointLocation", _checkpoint(spark, namespace, checkpoint_name, path))

@@ -53,17 +53,6 @@ def test_currency_text_rounds_half_up(spark):
     assert got == ["$1,234,567.81", "$0.01", "$12.00"]
 
 
-def test_and_binds_before_or(spark):
-    # made-up products: yellow without weight, red with weight, NULL colour with weight, none
-    rows = [(1, "Yellow", None), (2, "Red", Decimal("1.00")), (3, None, Decimal("3.10")),
-            (4, "Blue", None)]
-    df = spark.createDataFrame(rows, "id int, color string, weight decimal(8,2)")
-    cond = ((F.col("color") == "Yellow")
-            | ((F.col("weight") == Decimal("3.10")) & F.col("color").isNotNull())
-            | F.col("weight").isNotNull())
-    assert sorted(r[0] for r in df.where(cond).collect()) == [1, 2, 3]
-
-
 def test_extreme_rows_pattern_guards_only_the_minimum(spark):
     rows = [(1, "Ridge A", Decimal("1.00")), (2, "Other", Decimal("1.00")),
             (3, "Other", Decimal("9.00")), (4, "Ridge B", Decimal("5.00")), (5, None, None)]

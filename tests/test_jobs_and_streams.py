@@ -201,22 +201,25 @@ def test_price_csv_files_read_as_written(spark, scratch_dir):
     assert bad == {3: "conversion", 4: "conversion", 5: "conversion"}
 
 
-def test_current_orders_upsert_rewrites_only_touched_ranges(spark, scratch_dir):
-    # made-up revisions: order 5 gets a newer and then an older revision, order 250 is new
+def test_current_orders_keep_the_newest_revision_and_earlier_results(spark, scratch_dir):
+    # made-up revisions of four orders
     schema = "order_id bigint, revision smallint, sub_total decimal(19,4)"
     path = f"{scratch_dir}/current"
-    table = "upsert_case.current_orders"
-    jobs.upsert_current_orders(spark, spark.createDataFrame(
-        [(5, 1, Decimal("1")), (150, 1, Decimal("2"))], schema), table, path, width=100)
-    untouched = {f for f in os.listdir(f"{path}/order_range=1")}
-    jobs.upsert_current_orders(spark, spark.createDataFrame(
-        [(5, 2, Decimal("3")), (250, 1, Decimal("4"))], schema), table, path, width=100)
-    jobs.upsert_current_orders(spark, spark.createDataFrame(
-        [(5, 1, Decimal("1")), (5, 2, Decimal("3"))], schema), table, path, width=100)
-    got = sorted((r["order_id"], r["revision"], r["sub_total"])
-                 for r in spark.read.parquet(path).collect())
-    assert got == [(5, 2, Decimal("3")), (150, 1, Decimal("2")), (250, 1, Decimal("4"))]
-    assert {f for f in os.listdir(f"{path}/order_range=1")} == untouched
+
+    def merge(*rows):
+        jobs.upsert_current_orders(spark, spark.createDataFrame(
+            [(o, r, Decimal(v)) for o, r, v in rows], schema), path)
+        return jobs.read_current_orders(spark, path)
+
+    def rows(df):
+        return sorted((r["order_id"], r["revision"], int(r["sub_total"])) for r in df.collect())
+
+    first = merge((5, 1, 1), (150, 1, 2), (150, 1, 2))
+    merge((5, 3, 3), (250, 1, 4))
+    last = merge((5, 1, 1), (5, 2, 9), (5, 3, 3))
+    assert rows(last) == [(5, 3, 3), (150, 1, 2), (250, 1, 4)]
+    assert rows(first) == [(5, 1, 1), (150, 1, 2)]
+    assert spark.read.parquet(path).count() == 4
 
 
 def test_order_revision_stream_ends_with_the_current_orders(spark, small, scratch_dir):
@@ -226,14 +229,12 @@ def test_order_revision_stream_ends_with_the_current_orders(spark, small, scratc
     newest_first = headers.where("revision > 1")
     _land(spark, newest_first, landing, 2)
     loads.merge_order_stream(spark, loads.read_new_files(spark, landing, headers.schema),
-                             "order_stream_case.current_orders", path, "orders",
-                             "order_stream_case")
+                             path, "orders", "order_stream_case")
     _land(spark, headers, landing, 3)
     loads.merge_order_stream(spark, loads.read_new_files(spark, landing, headers.schema,
                                                          max_files_per_trigger=1),
-                             "order_stream_case.current_orders", path, "orders",
-                             "order_stream_case")
-    got = spark.read.parquet(path).drop("order_range")
+                             path, "orders", "order_stream_case")
+    got = jobs.read_current_orders(spark, path)
     ok, why = same_rows(got.select(*headers.columns).collect(),
                         current_headers(headers).select(*headers.columns).collect())
     assert ok, why

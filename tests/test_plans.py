@@ -64,3 +64,22 @@ def test_range_partitioned_fact_prunes_to_one_folder(spark, data_root):
     plan = _plan(one)
     assert "PartitionFilters" in plan and "from_20240101" in plan
     assert one.where(F.col("partition") != "from_20240101").count() == 0
+
+
+def test_lines_are_shuffled_only_by_line_and_order(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(sales_star.fact_sales(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = [node for node in plan.split("\n\n") if ") Exchange" in node and "line_id" in node]
+    assert len(exchanges) == 2
+    assert not any(f"hashpartitioning({key}" in node for node in exchanges
+                   for key in ("order_date_key", "salesperson_id"))
+    assert "SortAggregate" not in plan
+
+
+def test_orphan_keys_build_the_fact_at_most_twice(spark, data_root):
+    plan = _plan(sales_star.fact_orphan_keys(spark, f"{data_root}/sf0.001"))
+    assert plan.count("ReadSchema: struct<line_id") <= 2

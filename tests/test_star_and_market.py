@@ -6,13 +6,14 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimstar.operators import cube, market, quality, series, star
 from dimstar.operators.cleaning import current_headers
 from dimstar.operators.numbering import dense_number
-from dimstar.plans.jobs import merge_latest
+from dimstar.plans.jobs import read_current_orders, upsert_current_orders
 from dimstar.plans.sales_cube import cumulative_labels, partition_label
 from dimstar.sources.prices import RAW_PRICE_SCHEMA, rejected_lines, staged_prices, validate_lines
 
@@ -106,17 +107,20 @@ def test_incremental_calendar_adds_nothing_twice(spark):
     assert star.new_calendar_keys(candidates, existing.unionByName(new)).count() == 0
 
 
-def test_merge_latest_is_idempotent_and_order_free(spark):
+def test_merging_orders_is_idempotent_and_order_free(spark, scratch_dir):
     headers, *_ = _sales_inputs(spark)
-    newer = headers.where("revision = 2")
-    older = headers.where("revision = 1")
-    once = merge_latest(None, headers, "order_id", "revision")
-    again = merge_latest(once, headers, "order_id", "revision")
-    backwards = merge_latest(merge_latest(None, newer, "order_id", "revision"), older,
-                             "order_id", "revision")
-    rows = sorted(tuple(r) for r in once.collect())
-    assert rows == sorted(tuple(r) for r in again.collect())
-    assert rows == sorted(tuple(r) for r in backwards.collect())
+    newer, older = headers.where("revision = 2"), headers.where("revision = 1")
+
+    def merged(name, *deliveries):
+        for delivery in deliveries:
+            upsert_current_orders(spark, delivery, f"{scratch_dir}/{name}")
+        return sorted(tuple(r) for r in read_current_orders(spark, f"{scratch_dir}/{name}")
+                      .select(*headers.columns).collect())
+
+    once = merged("once", headers)
+    assert once == merged("again", headers, headers)
+    assert once == merged("backwards", newer, older)
+    assert len(once) == 4
 
 
 def test_rollup_levels_add_up(spark):
@@ -266,6 +270,27 @@ def test_star_query_joins_roles_and_labels_unknown_members(spark):
     assert unknown == {"US": Decimal("2"), "DE": Decimal("3"), "Unknown": Decimal("4")}
     sliced = q.aggregate(["salesperson.cc"], cube.LINE_TOTAL, where=F.col("line_total") > 2)
     assert sorted(r["fact_count"] for r in sliced.collect()) == [1, 1]
+    other_dimension = q.aggregate(["order_date.year"], cube.LINE_TOTAL,
+                                  members={"salesperson.cc": ["US", "DE"]})
+    assert sum(r["fact_count"] for r in other_dimension.collect()) == 2
+
+
+def test_star_query_reads_date_roles_from_keys_and_refuses_ambiguous_members(spark):
+    # made-up facts; customer 1 has two cities but one territory
+    fact = spark.createDataFrame([(1, 20220105, None, Decimal("2")), (2, 20230105, 20230109, Decimal("3"))],
+                                 "customer_id bigint, order_date_key int, ship_date_key int, "
+                                 "line_total decimal(38,6)")
+    customers = spark.createDataFrame([(1, "X", "North"), (1, "Y", "North"), (2, "X", "South")],
+                                      "customer_id bigint, city string, territory string")
+    q = cube.StarQuery(fact, {"order_date": cube.DateRole("order_date_key"),
+                              "ship_date": cube.DateRole("ship_date_key"),
+                              "customer": cube.Dimension(customers, "customer_id", "customer_id")})
+    years = q.aggregate(["order_date.year", "ship_date.year"], cube.LINE_TOTAL).collect()
+    assert {(r[0], r[1]) for r in years} == {(2022, None), (2023, 2023)}
+    by_territory = q.aggregate(["customer.territory"], cube.LINE_TOTAL).collect()
+    assert {r[0]: r["fact_count"] for r in by_territory} == {"North": 1, "South": 1}
+    with pytest.raises(Exception, match="differing rows for key 1"):
+        q.aggregate(["customer.city"], cube.LINE_TOTAL).collect()
 
 
 def test_stored_summary_answers_like_the_fact(spark):
