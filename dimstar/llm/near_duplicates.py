@@ -1,12 +1,11 @@
 """Find near-duplicate texts by a chosen-path similarity join.
 
 Each distinct text takes part in several trees. In a tree, a text's minwise
-tokens name the branches it follows. Spark sorts the texts by their first two
-tokens, so a node is a run of neighbouring rows; a node that is still large
-branches further on tokens of the texts' sketches. The texts of a small node are
-compared exhaustively. Sketches only propose pairs; full shingle sets decide. The likeliest
-pairs of each node are confirmed first, and then those between groups that the
-first links left apart, so a large group does not cost all of its pairs.
+tokens name the branches it follows; texts on the same branch form a node and
+are compared there. Sketches propose the likeliest pairs that hold a node
+together, and full shingle sets decide on them. Texts that may have more links
+are then compared by their full shingle sets with all of their node that are in
+other groups, so no estimate leaves a link out between groups still apart.
 """
 
 from __future__ import annotations
@@ -27,25 +26,16 @@ from dimstar.llm.shared import checkpoint
 TOKENS = 128
 #: A pair of similarity 0.8 misses one tree's first branch with probability 0.2, all eight with 3e-6.
 TREES = 8
+#: Rows whose sketches are all compared; larger nodes branch further first.
 SMALL_NODE = 256
-#: Rows of a node held at once; longer runs are cut, and cut elsewhere in the other trees.
-NODE_ROWS = 4096
 #: Branches that each text follows from a node that is branched further.
 BRANCHES = 2
 #: Estimates have a standard error of 0.035. A pair this much below the limit is no link.
 LEAST = 0.12
-#: Bins of the finer sketch, which only groups still apart are compared by: each holds a byte of
-#: its least shingle. A pair this many standard errors below the limit is no link.
-BINS, LEAST_ERRORS = 1024, 3.5
-#: How fast the chance of a link rises with the standard errors above the limit.
-STEEPNESS = 1.7
-#: Chance at which one node may miss a link between two groups for want of confirmed pairs; other
-#: trees give the same texts other neighbours.
-MISS = 1e-3
 
 _random = np.random.Generator(np.random.PCG64(5))
 _FACTORS = _random.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-FEATURES = "n_shingles bigint, key_a bigint, key_b bigint, sketch binary, bins binary, paths array<bigint>"
+FEATURES = "n_shingles bigint, key_a bigint, key_b bigint, sketch binary, paths array<bigint>"
 
 
 def shingle_set(data: np.ndarray | None, size: int) -> np.ndarray:
@@ -64,28 +54,16 @@ def _minwise(shingles: np.ndarray) -> np.ndarray:
     return tx.mix(least)
 
 
-def _bins(shingles: np.ndarray) -> np.ndarray:
-    """A byte of the least shingle of each bin; 0 for an empty one."""
-    hashes = np.sort(tx.mix(shingles))
-    bins, least = np.unique(hashes // np.uint64(2**64 // BINS), return_index=True)
-    out = np.zeros(BINS, np.uint8)
-    out[bins.astype(np.int64)] = hashes[least] % np.uint64(255) + np.uint64(1)
-    return out
-
-
 def _features(texts: pa.Array, size: int) -> dict:
-    out = {name: [] for name in ("n_shingles", "key_a", "key_b", "sketch", "bins", "paths")}
+    out = {name: [] for name in ("n_shingles", "key_a", "key_b", "sketch", "paths")}
     for data in tx.byte_texts(texts):
         shingles = shingle_set(data, size)
         tokens = _minwise(shingles)
-        first, second = tokens[:TREES], tokens[TREES:2 * TREES]
-        paths = (first & np.uint64(0xFFFFFFFF00000000)) | (second >> np.uint64(32))
         out["n_shingles"].append(len(shingles))
         out["key_a"].append(int(shingles.sum(dtype=np.uint64).astype(np.int64)))
         out["key_b"].append(int(tx.mix(shingles).sum(dtype=np.uint64).astype(np.int64)))
         out["sketch"].append(tokens.astype(np.uint8).tobytes())
-        out["bins"].append(_bins(shingles).tobytes())
-        out["paths"].append(paths.astype(np.int64))
+        out["paths"].append(tokens[:TREES].astype(np.int64))
     return out
 
 
@@ -98,23 +76,6 @@ def _similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (equal / TOKENS - 1 / 256) / (1 - 1 / 256)
 
 
-def _errors_above(limit: float, bins: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """By how many standard errors the estimated similarity of each pair (a, b) exceeds the limit.
-
-    The filled bins are a sample, without replacement, of the union of both
-    sets: the more of the union they show, the surer the estimate.
-    """
-    out = np.empty(len(a))
-    for start in range(0, len(a), 4096):
-        one, other = bins[a[start:start + 4096]], bins[b[start:start + 4096]]
-        filled = np.count_nonzero(one | other, axis=1)
-        equal = np.count_nonzero((one == other) & (one > 0), axis=1) / filled
-        union = -BINS * np.log1p(-np.minimum(filled, BINS - 0.5) / BINS)
-        variance = limit * (1 - limit) / filled * np.maximum(1 - filled / union, 0) + 1 / filled**2
-        out[start:start + 4096] = (equal - limit) / np.sqrt(variance)
-    return out
-
-
 def _best_forest(similarity: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
     """The likeliest pairs that join all rows which pairs of at least ``least`` join."""
     best, nearest = similarity[0].copy(), np.zeros(len(similarity), np.int64)
@@ -129,90 +90,61 @@ def _best_forest(similarity: np.ndarray, least: float) -> Iterator[tuple[int, in
         best[closer], nearest[closer] = similarity[row][closer], row
 
 
-def _compare(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: float,
-             grouped: bool) -> Iterator[tuple[int, int, bool]]:
-    """Pairs to confirm among the rows of a small node, and whether more pairs may link rows of it.
-
-    At first, only the likeliest pairs that hold the rows together; once rows are
-    ``grouped`` by the links among those, all that may link groups still apart.
-    """
-    if grouped and (groups == groups[0]).all():
-        return
-    similarity = _similarity(sketches[:, :TOKENS], sketches[:, :TOKENS])
+def _compare(ids: np.ndarray, sketches: np.ndarray, limit: float) -> Iterator[tuple[int, int, bool]]:
+    """The likeliest pairs that hold the rows together, and whether there may be links besides them."""
+    similarity = _similarity(sketches, sketches)
     np.fill_diagonal(similarity, 0)
     some = np.flatnonzero((similarity >= limit - LEAST).any(axis=0))
     if not len(some):
         return
     some = some[np.argsort(ids[some], kind="stable")]
     ids, similarity = ids[some], similarity[np.ix_(some, some)]
-    if not grouped:
-        forest = list(_best_forest(similarity, limit - LEAST))
-        more = np.count_nonzero(similarity >= limit - LEAST) > 2 * len(forest)
-        for a, b in forest:
-            yield ids[a], ids[b], more
-        return
-    group = np.unique(groups[some], return_inverse=True)[1]
-    a, b = np.nonzero(np.triu((similarity >= limit - LEAST) & (group[:, None] != group)))
-    value = _errors_above(limit, sketches[some, TOKENS:], a, b)
-    a, b, value = (x[value >= -LEAST_ERRORS] for x in (a, b, value))
-    for k in _between_groups(a, b, value, group):
-        yield ids[a[k]], ids[b[k]], False
+    forest = list(_best_forest(similarity, limit - LEAST))
+    more = np.count_nonzero(similarity >= limit - LEAST) > 2 * len(forest)
+    for a, b in forest:
+        yield ids[a], ids[b], more
 
 
-def _between_groups(a: np.ndarray, b: np.ndarray, value: np.ndarray, group: np.ndarray) -> Iterator[int]:
-    """Which of the pairs (a, b) to confirm so that no two groups with a link stay apart.
-
-    ``value`` is by how many standard errors the estimate exceeds the limit. Each group is joined with the one
-    most like it if their pairs together make a link all but sure; the likeliest
-    pairs that suffice are confirmed. When no such groups are left, all pairs
-    between the remaining ones are.
-    """
-    log_miss = -np.logaddexp(0, STEEPNESS * value)
-    left = np.arange(len(a))
-    while len(left):
-        one, other = np.minimum(group[a[left]], group[b[left]]), np.maximum(group[a[left]], group[b[left]])
-        left, key = left[one != other], (one * len(group) + other)[one != other]
-        order = np.lexsort((-value[left], key))
-        left, key = left[order], key[order]
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        total = np.add.reduceat(log_miss[left], first) if len(first) else np.zeros(0)
-        joined = np.flatnonzero(total < np.log(MISS))
-        if not len(joined):
-            yield from left.tolist()
-            return
-        ends = np.append(first[1:], len(left))
-        best: dict[int, int] = {}
-        for k in joined[np.argsort(value[left[first[joined]]], kind="stable")].tolist():
-            for side in divmod(int(key[first[k]]), len(group)):
-                best[side] = k
-        for k in set(best.values()):
-            pairs = left[first[k]:ends[k]]
-            before = np.cumsum(log_miss[pairs]) - log_miss[pairs]
-            yield from pairs[before > np.log(MISS)].tolist()
-            one, other = group[a[pairs[0]]], group[b[pairs[0]]]
-            group[group == max(one, other)] = min(one, other)
-
-
-def _search(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray, limit: float, grouped: bool,
-            seed: int) -> Iterator[tuple[int, int, bool]]:
+def _search(ids: np.ndarray, sketches: np.ndarray, limit: float, seed: int) -> Iterator[tuple[int, int, bool]]:
     """Branch a node until its parts are small or of one kind, and compare those."""
     if len(ids) <= SMALL_NODE:
-        yield from _compare(ids, groups, sketches, limit, grouped)
+        yield from _compare(ids, sketches, limit)
         return
     for token in np.random.Generator(np.random.PCG64(seed)).choice(TOKENS, BRANCHES, replace=False):
         order = np.argsort(sketches[:, token], kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(sketches[order, token])) + 1):
             if len(part) > len(ids) // 2:
-                yield from _compare(ids[part], groups[part], sketches[part], limit, grouped)
+                yield from _compare(ids[part], sketches[part], limit)
             elif len(part) > 1:
-                yield from _search(ids[part], groups[part], sketches[part], limit, grouped, seed + 1 + int(token))
+                yield from _search(ids[part], sketches[part], limit, seed + 1 + int(token))
 
 
-def _pairs(batches: Iterable[pa.RecordBatch], limit: float, grouped: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs to confirm among rows (tree, path, id, group, sketch) that come in order of tree and path."""
-    for node in _nodes(batches, TOKENS + BINS * grouped):
+def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of each node of two or more; the first column names the node, whose rows follow each other."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        nodes = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(nodes)) + 1).tolist(), len(nodes)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start or nodes[0] != last:
+                if len(held) > 1 or held and held[0].num_rows > 1:
+                    yield pa.concat_batches(held)
+                held = []
+            if end - start > 1 or start == 0 or end == len(nodes):
+                held.append(batch.slice(start, end - start))
+        last = nodes[-1]
+    if len(held) > 1 or held and held[0].num_rows > 1:
+        yield pa.concat_batches(held)
+
+
+def _likeliest(batches: Iterable[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
+    """Pairs to confirm first among rows (node, id, sketch)."""
+    for node in _nodes(batches):
         found: dict[tuple[int, int], bool] = {}
-        for a, b, more in _search(*node, limit, grouped, seed=len(node[0])):
+        sketches = np.frombuffer(b"".join(node.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS)
+        for a, b, more in _search(node.column(1).to_numpy(), sketches, limit, abs(node.column(0)[0].as_py())):
             pair = min(a, b), max(a, b)
             found[pair] = found.get(pair, False) or more
         if found:
@@ -222,30 +154,42 @@ def _pairs(batches: Iterable[pa.RecordBatch], limit: float, grouped: bool) -> It
                 names=["a", "b", "more"])
 
 
-def _nodes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, groups and sketches of each node of two or more rows, at most ``NODE_ROWS`` at once."""
-    nodes, rows = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
-    sketches = np.zeros((0, width), np.uint8)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tree, path, own, group = (batch.column(i).to_numpy() for i in range(4))
-        data = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, width)
-        nodes = np.concatenate([nodes, (path >> 32) * TREES + tree])
-        rows, sketches = np.concatenate([rows, np.column_stack([own, group])]), np.concatenate([sketches, data])
-        cuts = [0, *(np.flatnonzero(np.diff(nodes)) + 1).tolist()]
-        for start, end in zip(cuts, cuts[1:]):
-            yield from _parts(rows[start:end], sketches[start:end])
-        rows, nodes, sketches = rows[cuts[-1]:], nodes[cuts[-1]:], sketches[cuts[-1]:]
-        while len(rows) >= NODE_ROWS:
-            yield *rows[:NODE_ROWS].T, sketches[:NODE_ROWS]
-            rows, nodes, sketches = rows[NODE_ROWS:], nodes[NODE_ROWS:], sketches[NODE_ROWS:]
-    yield from _parts(rows, sketches)
-
+def _between_groups(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join all groups with a link between any of their rows.
 
-def _parts(rows: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for start in range(0, len(rows) - 1, NODE_ROWS):
-        yield *rows[start:start + NODE_ROWS].T, sketches[start:start + NODE_ROWS]
+    Each row is led by its shingles to all rows that hold some of them. Those of
+    the largest group are reached from the others.
+    """
+    group = np.unique(groups, return_inverse=True)[1]
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    shingles = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingles, kind="stable")]
+    count = np.bincount(shingles)
+    first = np.cumsum(count) - count
+    for row in np.flatnonzero(group != np.bincount(group).argmax()).tolist():
+        if (group == group[row]).all():
+            return
+        own = shingles[ends[row] - sizes[row]:ends[row]]
+        n = count[own]
+        at = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(holders[at], minlength=len(sets))
+        linked = (common > 0) & (100 * common >= percent * (sizes[row] + sizes - common))
+        for other in np.flatnonzero(linked & (group != group[row])).tolist():
+            if group[other] != group[row]:
+                yield row, other
+                group[group == group[other]] = group[row]
+
+
+def _remaining(batches: Iterable[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between groups still apart among rows (node, id, group, text)."""
+    for node in _nodes(batches):
+        ids, groups = node.column(1).to_numpy(), node.column(2).to_numpy()
+        if (groups == groups[0]).all():
+            continue
+        sets = [shingle_set(data, size) for data in tx.byte_texts(node.column(3))]
+        links = np.array(list(_between_groups(groups, sets, percent)), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], names=["a", "b"])
 
 
 def _confirm(left: pa.Array, right: pa.Array, size: int, percent: int) -> dict:
@@ -257,6 +201,12 @@ def _confirm(left: pa.Array, right: pa.Array, size: int, percent: int) -> dict:
     return {"linked": linked}
 
 
+def _placed(texts: DataFrame) -> DataFrame:
+    """``texts`` once for each ``node`` that a text is compared in."""
+    return (texts.select("*", F.posexplode("paths").alias("_tree", "_path"))
+            .withColumn("node", F.xxhash64("_tree", "_path")).drop("_tree", "_path", "paths"))
+
+
 def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
                          shingle: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates of each document.
@@ -272,30 +222,27 @@ def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     features = checkpoint(tx.add_columns(source, ["text"], partial(_features, size=shingle), FEATURES,
                                          drop=["text"]))
     key = ["key_a", "key_b", "n_shingles"]
-    distinct = features.where("n_shingles > 0").groupBy(*key).agg(
-        F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths"))
-    texts = distinct.where("first is not null").select(F.col("first").alias("id"), "sketch", "paths")
-
-    def confirmed(texts: DataFrame, grouped: bool) -> DataFrame:
-        rows = (texts.select(F.posexplode("paths").alias("tree", "path"), "id", "group", "sketch")
-                .select(F.col("tree").cast("bigint"), "path", "id", "group", "sketch")
-                .repartitionByRange("tree", "path").sortWithinPartitions("tree", "path", "id"))
-        pairs = (rows.mapInArrow(partial(_pairs, limit=percent / 100, grouped=grouped), "a bigint, b bigint, more boolean")
-                 .groupBy("a", "b").agg(F.max("more").alias("more")))
-        sides = pairs.join(source.toDF("a", "text_a"), "a").join(source.toDF("b", "text_b"), "b")
-        return checkpoint(tx.add_columns(sides, ["text_a", "text_b"], partial(_confirm, size=shingle, percent=percent),
-                                         "linked boolean", drop=["text_a", "text_b"]))
-
-    likeliest = confirmed(texts.withColumn("group", F.col("id")), grouped=False)
+    distinct = checkpoint(features.where("n_shingles > 0").groupBy(*key).agg(
+        F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")))
+    texts = distinct.where("first is not null").select(F.col("first").alias("id"), "n_shingles", "sketch", "paths")
+
+    def by_node(texts: DataFrame, *columns: str) -> DataFrame:
+        return _placed(texts).select("node", *columns).repartition("node").sortWithinPartitions("node")
+
+    pairs = (by_node(texts, "id", "sketch")
+             .mapInArrow(partial(_likeliest, limit=percent / 100), "a bigint, b bigint, more boolean")
+             .groupBy("a", "b").agg(F.max("more").alias("more")))
+    sides = pairs.join(source.toDF("a", "text_a"), "a").join(source.toDF("b", "text_b"), "b")
+    likeliest = checkpoint(tx.add_columns(sides, ["text_a", "text_b"], partial(_confirm, size=shingle, percent=percent),
+                                          "linked boolean", drop=["text_a", "text_b"]))
     groups = connected_components(likeliest.where("linked").select("a", "b"))
     unsettled = likeliest.where("more").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     unsettled = (unsettled.join(groups.withColumnRenamed("node", "id"), "id", "left")
                  .select("id", F.coalesce("component", "id").alias("group")))
-    finer = (features.withColumnRenamed("doc_id", "id").join(unsettled, "id").groupBy("id", "group")
-             .agg(F.first(F.concat("sketch", "bins")).alias("sketch"), F.first("paths").alias("paths")))
-    others = confirmed(finer, grouped=True)
-    groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
-                                  .union(others.where("linked").select("a", "b")))
+    whole = texts.join(unsettled, "id").join(source.toDF("id", "text"), "id")
+    others = checkpoint(by_node(whole, "id", "group", "text").mapInArrow(
+        partial(_remaining, size=shingle, percent=percent), "a bigint, b bigint"))
+    groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(others))
     firsts = (distinct.select(*key, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
               .select(*key, F.coalesce("component", "first").alias("_component")))
     return (features.select("doc_id", *key).join(firsts, key, "left")

@@ -60,6 +60,40 @@ def test_near_duplicates_are_those_of_all_pairs(corpus, size):
     assert find_near_duplicates(empty(corpus)).count() == 0
 
 
+def groups_by_all_pairs(texts: dict[int, str], percent: int = 80) -> dict[int, int]:
+    """Group of each text under links of ``percent`` common word pairs."""
+    words = {i: t.split() for i, t in texts.items()}
+    known: dict[tuple, int] = {}
+    held = np.zeros((len(texts), sum(map(len, words.values()))), np.float32)
+    for row, w in enumerate(words.values()):
+        held[row, [known.setdefault(pair, len(known)) for pair in zip(w, w[1:])]] = 1
+    held = held[:, :len(known)]
+    common, size = held @ held.T, held.sum(axis=1)
+    linked = 100 * common >= percent * (size[:, None] + size - common)
+    group = np.array(list(texts))
+    while True:
+        least = np.where(linked, group, group.max()).min(axis=1)
+        if (least == group).all():
+            return dict(zip(texts, group.tolist()))
+        group = least
+
+
+def test_near_duplicates_around_the_limit_are_all_confirmed(spark):
+    # made-up texts that all vary one text, most pairs a little below or above the limit
+    texts = {}
+    for i in range(700):
+        pick = random.Random(i)
+        words = [f"w{k}" for k in range(120)]
+        for at in pick.sample(range(120), 4 + i % 3):
+            words[at] = f"v{pick.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["component_id"] for r in find_near_duplicates(docs, shingle=2).collect()}
+    want = groups_by_all_pairs(texts)
+    assert 1 < len(set(want.values())) < 700
+    assert got == want
+
+
 def test_repeated_passages_are_those_of_all_windows(corpus):
     seen, expected = set(), {}
     for row in sorted(corpus.collect(), key=lambda r: r["doc_id"]):
