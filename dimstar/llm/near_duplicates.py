@@ -11,7 +11,7 @@ other groups, so no estimate leaves a link out between groups still apart.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,11 @@ TOKENS = 128
 TREES = 8
 #: Rows whose sketches are all compared; larger nodes branch further first.
 SMALL_NODE = 256
-#: Branches that each text follows from a node that is branched further.
+#: Branches that each text follows from a node that is branched further. With two, a pair of
+#: similarity 0.8 stays together in a tree with probability 0.75, however deep the tree is.
 BRANCHES = 2
+#: Shingles that one task holds of a node, a row counting as so many besides its own.
+NODE_SIZE, ROW_SIZE = 2_000_000, 500
 #: Estimates have a standard error of 0.035. A pair this much below the limit is no link.
 LEAST = 0.12
 
@@ -202,9 +205,34 @@ def _confirm(left: pa.Array, right: pa.Array, size: int, percent: int) -> dict:
 
 
 def _placed(texts: DataFrame) -> DataFrame:
-    """``texts`` once for each ``node`` that a text is compared in."""
-    return (texts.select("*", F.posexplode("paths").alias("_tree", "_path"))
-            .withColumn("node", F.xxhash64("_tree", "_path")).drop("_tree", "_path", "paths"))
+    """``texts`` once for each ``node`` that a text is compared in, none of which is too large for a task.
+
+    Larger nodes branch by further tokens. One that a token leaves mostly whole
+    is cut into blocks, and each two blocks make a node, so all its rows meet.
+    """
+    rows = (texts.select("*", F.posexplode("paths").alias("_tree", "_path"))
+            .withColumns({"node": F.xxhash64("_tree", "_path"), "_above": F.lit(None).cast("bigint")})
+            .drop("_tree", "_path", "paths"))
+    placed = []
+    while True:
+        large = checkpoint(rows.groupBy("node").agg(F.sum(F.col("n_shingles") + ROW_SIZE).alias("_size"))
+                           .where(F.col("_size") > NODE_SIZE))
+        if large.isEmpty():
+            return reduce(DataFrame.union, placed, rows.drop("_above"))
+        rows = rows.join(F.broadcast(large), "node", "left").select(*rows.columns, "_size")
+        whole = F.coalesce(2 * F.col("_size") > F.col("_above"), F.lit(False))
+        blocks = F.ceil(2 * F.col("_size") / NODE_SIZE).cast("int")
+        cut = (rows.where(F.col("_size").isNotNull() & whole)
+               .withColumn("_block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+               .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1))).where("_block != _other")
+               .withColumn("node", F.xxhash64("node", F.least("_block", "_other"), F.greatest("_block", "_other"))))
+        placed += [part.drop("_above", "_size", "_block", "_other") for part in (rows.where("_size is null"), cut)]
+        token = F.pmod(F.pmod(F.xxhash64("node"), F.lit(TOKENS - TREES)) + 37 * F.col("_branch"),
+                       F.lit(TOKENS - TREES)).cast("int") + TREES
+        rows = (rows.where(F.col("_size").isNotNull() & ~whole)
+                .withColumn("_branch", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))))
+                .withColumn("node", F.xxhash64("node", token, F.substring("sketch", token + 1, F.lit(1))))
+                .withColumn("_above", F.col("_size")).drop("_size", "_branch"))
 
 
 def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -226,10 +254,7 @@ def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
         F.min("doc_id").alias("first"), F.first("sketch").alias("sketch"), F.first("paths").alias("paths")))
     texts = distinct.where("first is not null").select(F.col("first").alias("id"), "n_shingles", "sketch", "paths")
 
-    def by_node(texts: DataFrame, *columns: str) -> DataFrame:
-        return _placed(texts).select("node", *columns).repartition("node").sortWithinPartitions("node")
-
-    pairs = (by_node(texts, "id", "sketch")
+    pairs = (_placed(texts).select("node", "id", "sketch").repartition("node").sortWithinPartitions("node")
              .mapInArrow(partial(_likeliest, limit=percent / 100), "a bigint, b bigint, more boolean")
              .groupBy("a", "b").agg(F.max("more").alias("more")))
     sides = pairs.join(source.toDF("a", "text_a"), "a").join(source.toDF("b", "text_b"), "b")
@@ -239,9 +264,11 @@ def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     unsettled = likeliest.where("more").select(F.explode(F.array("a", "b")).alias("id")).distinct()
     unsettled = (unsettled.join(groups.withColumnRenamed("node", "id"), "id", "left")
                  .select("id", F.coalesce("component", "id").alias("group")))
-    whole = texts.join(unsettled, "id").join(source.toDF("id", "text"), "id")
-    others = checkpoint(by_node(whole, "id", "group", "text").mapInArrow(
-        partial(_remaining, size=shingle, percent=percent), "a bigint, b bigint"))
+    members = checkpoint(_placed(texts.join(unsettled, "id")).select("id", "node", "group"))
+    apart = members.groupBy("node").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where("_a < _b")
+    others = checkpoint(members.join(apart, "node", "left_semi").join(source.toDF("id", "text"), "id")
+                        .select("node", "id", "group", "text").repartition("node").sortWithinPartitions("node")
+                        .mapInArrow(partial(_remaining, size=shingle, percent=percent), "a bigint, b bigint"))
     groups = connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(others))
     firsts = (distinct.select(*key, "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
               .select(*key, F.coalesce("component", "first").alias("_component")))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dimstar.llm import near_duplicates
 from dimstar.llm.components import connected_components
 from dimstar.llm.decontamination import find_contamination
 from dimstar.llm.language import identify_language, train_language_model
@@ -78,7 +79,9 @@ def groups_by_all_pairs(texts: dict[int, str], percent: int = 80) -> dict[int, i
         group = least
 
 
-def test_near_duplicates_around_the_limit_are_all_confirmed(spark):
+@pytest.mark.parametrize("node_size", [near_duplicates.NODE_SIZE, 60_000])
+def test_near_duplicates_around_the_limit_are_all_confirmed(spark, monkeypatch, node_size):
+    monkeypatch.setattr(near_duplicates, "NODE_SIZE", node_size)
     # made-up texts that all vary one text, most pairs a little below or above the limit
     texts = {}
     for i in range(700):
