@@ -4,7 +4,9 @@ Each run of neighbouring 50-word windows with the same smallest 8-word hash is a
 segment. Equal windows have equal hashes, so a passage can only recur under the
 same hash: segments whose hash occurs in one document alone are left aside, and
 the others are dealt to shards by it. Each shard indexes its distinct segments
-and looks up every window in the index.
+and looks up every window in the index. Under a hash that many documents hold,
+each window is a segment of its own, dealt by all its words, so a common line
+with different text around it does not fill one shard.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from dimstar.llm.shared import checkpoint
 GRAM = 8
 #: Words in one index; a shard is indexed in parts of about this size.
 INDEX_WORDS = 1_000_000
+#: Documents with the same smallest hash from which its windows are dealt one by one.
+COMMON = 1_000
 RESULT = "n_words bigint, n_removed bigint, kept_sha256 string"
 
 
@@ -37,12 +41,17 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(least[:-rest], least[rest:]) if rest else least
 
 
-def _segments(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first word and end of each segment of a text."""
+def _segments(words: np.ndarray, window: int,
+              common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first word and end of each segment of a text; windows of ``common`` anchors are not joined."""
     if len(words) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     anchors = _anchors(words, window)
-    first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    change = np.concatenate([[True], anchors[1:] != anchors[:-1]])
+    if common is not None and len(common):
+        alone = np.isin(anchors.astype(np.int64), common)
+        change |= alone | np.concatenate([[False], alone[:-1]])
+    first = np.flatnonzero(change)
     return anchors[first].astype(np.int64), first, np.append(first[1:], len(anchors)) + window - 1
 
 
@@ -64,21 +73,24 @@ def _describe(texts: pa.Array, window: int) -> dict:
 
 
 def _cut_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The segments of (doc_id, text, anchors) rows that belong to one of the row's anchors."""
-    names = ["doc_id", "anchor", "first", "key_a", "key_b", "words"]
+    """The segments of (doc_id, text, anchors, common) rows that belong to one of the row's anchors."""
+    names = ["doc_id", "anchor", "alone", "first", "key_a", "key_b", "words"]
     for batch in batches:
         for part in tx.clip(batch, 256):
             rows = []
-            for doc, data, shared in zip(part.column(0).to_pylist(), tx.byte_texts(part.column(1)),
-                                         part.column(2)):
-                words = _words(data)
-                anchors, first, end = _segments(words, window)
+            for doc, data, shared, common in zip(part.column(0).to_pylist(), tx.byte_texts(part.column(1)),
+                                                 part.column(2), part.column(3)):
+                words, common = _words(data), common.values.to_numpy()
+                anchors, first, end = _segments(words, window, common)
+                alone = np.isin(anchors, common)
                 short = words.astype(np.uint32)
                 for k in np.flatnonzero(np.isin(anchors, shared.values.to_numpy())).tolist():
                     own = short[first[k]:end[k]]
-                    rows.append((doc, int(anchors[k]), int(first[k]), *_key(own), own.tobytes()))
+                    key = _key(own)
+                    rows.append((doc, key[0] if alone[k] else int(anchors[k]), bool(alone[k]), int(first[k]),
+                                 *key, own.tobytes()))
             if rows:
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
@@ -161,18 +173,22 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     copies = (long.join(firsts.select(*text_key, F.col("doc_id").alias("_first")), text_key)
               .where("doc_id > _first").select("doc_id", F.lit(True).alias("copy")))
     anchors = firsts.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"))
-              .where("_a < _b").select("anchor"))
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    segments = checkpoint(source.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
+    shared = (anchors.groupBy("anchor")
+              .agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"), F.count(F.lit(1)).alias("_n"))
+              .where("_a < _b").select("anchor", (F.col("_n") >= COMMON).alias("_common")))
+    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("_common"), F.col("anchor"))).alias("common"))
+    segments = checkpoint(source.join(wanted, "doc_id").select("doc_id", "text", "anchors", "common").mapInArrow(
         partial(_cut_segments, window=window),
-        "doc_id bigint, anchor bigint, first int, key_a bigint, key_b bigint, words binary"))
-    distinct = (segments.groupBy("anchor", "key_a", "key_b")
-                .agg(F.min("doc_id").alias("owner"), F.first("words").alias("words"))
+        "doc_id bigint, anchor bigint, alone boolean, first int, key_a bigint, key_b bigint, words binary"))
+    # a window dealt alone meets only its equals, so it needs no index if one document holds it
+    distinct = (segments.groupBy("anchor", "key_a", "key_b", "alone")
+                .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("_last"), F.first("words").alias("words"))
+                .where("not alone or owner < _last").select("anchor", "key_a", "key_b", "owner", "words")
                 .repartition("anchor").sortWithinPartitions("anchor", "key_a", "key_b"))
     known = distinct.mapInArrow(partial(_look_up, window=window),
                                 "key_a bigint, key_b bigint, `from` int, `to` int, earliest bigint")
-    spans = (segments.drop("words", "anchor").join(known, ["key_a", "key_b"]).where("earliest < doc_id")
+    spans = (segments.drop("words", "anchor", "alone").join(known, ["key_a", "key_b"]).where("earliest < doc_id")
              .groupBy("doc_id").agg(F.collect_list(F.struct(
                  (F.col("from") + F.col("first")).alias("from"), (F.col("to") + F.col("first")).alias("to")))
                  .alias("_spans")))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimstar.llm import near_duplicates
+from dimstar.llm import near_duplicates, repeated_passages
 from dimstar.llm.components import connected_components
 from dimstar.llm.decontamination import find_contamination
 from dimstar.llm.language import identify_language, train_language_model
@@ -112,6 +112,24 @@ def test_repeated_passages_are_those_of_all_windows(corpus):
     assert remove_repeated_passages(empty(corpus)).count() == 0
 
 
+def test_a_common_line_does_not_fill_one_shard(spark, prose, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON", 20)
+    line, copied = prose(12, 5), prose(60, 6)
+    texts = {i: f"{prose(60, 900 + i)} {line} {prose(60, 500 + i)}" for i in range(60)}
+    texts |= {i: f"{prose(30, i)} {copied} {line} {copied}" for i in (70, 71)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    seen, want = set(), {}
+    for i, text in texts.items():
+        words = text.split()
+        own = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
+        gone = {k + j for k, w in enumerate(own) if w in seen for j in range(50)}
+        seen |= set(own)
+        want[i] = len(gone)
+    got = remove_repeated_passages(docs)
+    assert {i: r["n_removed"] for i, r in by_id(got).items()} == want
+    assert want[71] > 100
+
+
 def test_passage_index_finds_the_earliest_owner():
     rnd = np.random.Generator(np.random.PCG64(1))
     rows = [rnd.integers(0, 3, n).astype(np.uint32) for n in (4, 40, 90, 7, 60)]
