@@ -6,11 +6,11 @@ for the tables it learns from, and returns documents. Run all with ``run``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimstar.llm.decontamination import find_contamination
-from dimstar.llm.mixing import mix_sources
+from dimstar.llm.mixing import mix_sources, word_count
 from dimstar.llm.near_duplicates import find_near_duplicates
 from dimstar.llm.quality_classifier import fit_quality_model, score_quality
 from dimstar.llm.repeated_passages import remove_repeated_passages
@@ -46,8 +46,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix with the number of copies to train on, by their place in the mix."""
-    mixed = mix_sources(docs).where("copies > 0").select("doc_id", "copies", "taken", "finish")
-    return docs.join(mixed, "doc_id").orderBy("finish", "doc_id")
+    # ids may be null or repeated: rows that are equal to the mix are told apart by number
+    key = [F.col("doc_id"), F.col("source").cast("string"), F.col("_size")]
+    rows = docs.withColumn("_size", word_count(F.col("text")))
+    rows = rows.withColumn("_row", F.struct(*key, F.row_number().over(
+        Window.partitionBy(*key).orderBy(F.xxhash64(*docs.columns)))))
+    mixed = mix_sources(docs).withColumnRenamed("size", "_size")
+    mixed = mixed.select(F.struct(*key, F.row_number().over(Window.partitionBy(*key).orderBy("finish"))).alias("_mixed"),
+                         "copies", "taken", "finish").where("copies > 0")
+    return (rows.join(mixed, F.col("_row") == F.col("_mixed")).drop("_size", "_row", "_mixed")
+            .orderBy("finish", "doc_id"))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_to_weights
 from dimstar.llm import near_duplicates, repeated_passages
 from dimstar.llm.components import connected_components
 from dimstar.llm.decontamination import find_contamination
@@ -213,6 +214,19 @@ def test_mix_meets_its_targets(corpus):
     assert mix_sources(empty(corpus)).count() == 0
 
 
+def test_mixed_corpus_keeps_rows_with_null_and_repeated_ids(spark, prose):
+    rows = [(None, prose(20, 1), "a"), (None, prose(20, 2), "a"), (None, prose(30, 3), None),
+            (1, prose(20, 4), "a"), (1, prose(20, 4), "a"), (1, prose(25, 5), "b"), (2, prose(40, 6), "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    want = Counter((r["doc_id"], r["source"], r["taken"], r["copies"])
+                   for r in mix_sources(docs).where("copies > 0").collect())
+    got = mix_to_weights(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["source"], r["taken"], r["copies"]) for r in got) == want
+    assert all(r["taken"] == r["copies"] * len(r["text"].split()) for r in got)
+    assert any(r["doc_id"] is None for r in got)
+    assert not Counter((r["doc_id"], r["text"], r["source"]) for r in got) - Counter(rows)
+
+
 def test_language_and_quality_of_unseen_texts(spark):
     # made-up languages: the same words with other endings; bad texts are full of signs
     rnd = random.Random(3)
