@@ -71,3 +71,39 @@ def whole_row_duplicates(df: DataFrame, report: str, copies: str = "copies") ->
     return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
             .where(F.col(copies) > 1)
             .select(report, copies))
+
+
+def key_status(dimensions: Mapping[str, tuple[DataFrame, str]], fact_name: str, fact: DataFrame,
+               references: Mapping[str, str]) -> DataFrame:
+    """One row for each primary and foreign key of a star: how many rows and values break it.
+
+    ``dimensions`` maps a table's name to its rows and key column; ``references``
+    maps foreign keys of the fact to those names. Columns: table_name,
+    key_column, key_type, bad_rows, bad_keys and status (``Failed`` or
+    ``Success``). A primary key is broken by NULLs and by every row that shares
+    its value, a foreign key by values in no row of the dimension. All keys are
+    counted by value first, so a value in a third of the rows is one row from then on.
+    """
+    keys = reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("_parent"), F.lit(key).alias("key_column"),
+                    F.col(key).cast("bigint").alias("key_value"))
+        for name, (rows, key) in dimensions.items()])
+    keys = keys.groupBy("_parent", "key_column", "key_value").agg(F.count(F.lit(1)).alias("_n"))
+    primary = keys.select(F.col("_parent").alias("table_name"), "key_column", "key_value", "_n",
+                          (F.col("key_value").isNull() | (F.col("_n") > 1)).alias("_bad"))
+    parent = F.create_map(*[F.lit(x) for pair in references.items() for x in pair])[F.col("key_column")]
+    used = (_foreign_keys(fact, references).groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_parent", parent))
+    foreign = (used.join(keys.select("_parent", "key_value").where("key_value is not null"),
+                         ["_parent", "key_value"], "left_anti")
+               .select(F.lit(fact_name).alias("table_name"), "key_column", "key_value", "_n", F.lit(True).alias("_bad")))
+    broken = (primary.unionByName(foreign).where("_bad").groupBy("table_name", "key_column")
+              .agg(F.sum("_n").alias("bad_rows"), F.count("key_value").alias("bad_keys")))
+    listed = [(name, key, "primary") for name, (_, key) in dimensions.items()]
+    listed += [(fact_name, key, "foreign") for key in references]
+    none = F.lit(0).cast("bigint")
+    return (fact.sparkSession.createDataFrame(listed, "table_name string, key_column string, key_type string")
+            .join(broken, ["table_name", "key_column"], "left")
+            .select("table_name", "key_column", "key_type", F.coalesce("bad_rows", none).alias("bad_rows"),
+                    F.coalesce("bad_keys", none).alias("bad_keys"),
+                    F.when(F.col("bad_rows") > 0, "Failed").otherwise("Success").alias("status")))

@@ -122,7 +122,8 @@ def judged_headers(headers: DataFrame, staff: DataFrame, territories: DataFrame,
                     "ship_date_key", reason.alias("drop_reason")))
 
 
-def _fact_lines(lines: DataFrame) -> DataFrame:
+def fact_lines(lines: DataFrame) -> DataFrame:
+    """Each order line once, with the columns the fact takes from it."""
     return distinct_lines(lines, ["line_id", "order_id", "product_id", "order_qty", "unit_price",
                                   "unit_price_discount", "line_total"])
 
@@ -137,7 +138,7 @@ def classify_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,
     """
     judged = judged_headers(headers, staff, territories).withColumn("_has_header", F.lit(True))
     reason = F.when(F.col("_has_header").isNull(), "no_header").otherwise(F.col("drop_reason"))
-    return (_fact_lines(lines).join(judged, "order_id", "left")
+    return (fact_lines(lines).join(judged, "order_id", "left")
             .select(*FACT_COLUMNS, reason.alias("drop_reason")))
 
 
@@ -148,7 +149,7 @@ def fact_sales(headers: DataFrame, lines: DataFrame, staff: DataFrame,
     kept = (judged_headers(headers, staff, territories, both_date_roles, headers_are_current)
             # implied by the test of the salesperson; said here, it drops these orders before any join
             .where(F.col("salesperson_id").isNotNull() & F.col("drop_reason").isNull()))
-    return _fact_lines(lines).join(kept, "order_id").select(*FACT_COLUMNS)
+    return fact_lines(lines).join(kept, "order_id").select(*FACT_COLUMNS)
 
 
 def dropped_lines(headers: DataFrame, lines: DataFrame, staff: DataFrame,

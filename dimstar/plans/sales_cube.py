@@ -227,14 +227,14 @@ SELECT order_date_key, salesperson_id, product_id, CAST(sum(order_qty) AS BIGINT
        CAST(sum(line_total) AS DECIMAL(38,6)) AS sum_line_total, count(*) AS fact_count
 FROM fact GROUP BY order_date_key, salesperson_id, product_id"""
 
-_DISJOINT_LABEL_SQL = ("CASE WHEN order_date_key < 20210701 THEN 'before_20210701' "
-                       "WHEN order_date_key < 20220101 THEN '20210701_20220101' "
-                       "WHEN order_date_key < 20230101 THEN '20220101_20230101' "
-                       "WHEN order_date_key < 20240101 THEN '20230101_20240101' "
-                       "ELSE 'from_20240101' END")
+DISJOINT_LABEL_SQL = """CASE WHEN order_date_key < 20210701 THEN 'before_20210701'
+     WHEN order_date_key < 20220101 THEN '20210701_20220101'
+     WHEN order_date_key < 20230101 THEN '20220101_20230101'
+     WHEN order_date_key < 20240101 THEN '20230101_20240101'
+     ELSE 'from_20240101' END"""
 
 FACT_PARTITIONS_DISJOINT_SQL = f"""WITH {FACT_SALES_CTES_SQL}
-SELECT {_DISJOINT_LABEL_SQL} AS partition, count(*) AS row_count,
+SELECT {DISJOINT_LABEL_SQL} AS partition, count(*) AS row_count,
        CAST(sum(line_total) AS DECIMAL(38,6)) AS total_line
 FROM fact GROUP BY 1"""
 

@@ -92,6 +92,21 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_keys(fact, "line_id", parents)
 
 
+def star_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A status for each primary and foreign key of the sales star, with the rows and values that break it."""
+    x = Extract(spark, data_dir)
+    current = current_headers(x.order_headers, ["order_id", "ship_date"])
+    dimensions = {
+        "DIM_CUSTOMER": (dim_customer(spark, data_dir), "customer_id"),
+        "DIM_PRODUCT": (x.products, "product_id"),  # the dimension has one row for each of these
+        "DIM_SALESPERSON": (dim_salesperson(spark, data_dir), "salesperson_id"),
+        "DIM_TIME": (star.ship_date_keys(current), "date_key"),
+    }
+    return quality.key_status(dimensions, "FACT_SALES", _fact(x), {
+        "product_id": "DIM_PRODUCT", "customer_id": "DIM_CUSTOMER", "salesperson_id": "DIM_SALESPERSON",
+        "order_date_key": "DIM_TIME", "ship_date_key": "DIM_TIME"})
+
+
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines delivered more than once as whole-row copies."""
     return quality.whole_row_duplicates(Extract(spark, data_dir).order_lines, "line_id")
@@ -114,7 +129,7 @@ CURRENT_HEADERS_SQL = """current_headers AS (
 DISTINCT_LINES_SQL = """distinct_lines AS (SELECT DISTINCT ON (line_id) * FROM order_lines)"""
 
 
-def _key_sql(c: str) -> str:
+def key_sql(c: str) -> str:
     return f"CAST(year({c}) * 10000 + month({c}) * 100 + day({c}) AS INTEGER)"
 
 
@@ -123,15 +138,15 @@ FACT_SALES_CTES_SQL = f"""{CURRENT_HEADERS_SQL},
 staff_with_territory AS (
   SELECT s.salesperson_id FROM sales_staff s JOIN sales_territories t USING (territory_id)),
 ship_calendar AS (
-  SELECT DISTINCT {_key_sql('ship_date')} AS date_key FROM current_headers
+  SELECT DISTINCT {key_sql('ship_date')} AS date_key FROM current_headers
   WHERE ship_date IS NOT NULL),
 fact AS (
   SELECT l.line_id, l.product_id, h.customer_id, h.salesperson_id,
-         {_key_sql('h.order_date')} AS order_date_key, {_key_sql('h.ship_date')} AS ship_date_key,
+         {key_sql('h.order_date')} AS order_date_key, {key_sql('h.ship_date')} AS ship_date_key,
          l.order_qty, l.unit_price, l.unit_price_discount, l.line_total
   FROM distinct_lines l JOIN current_headers h USING (order_id)
   WHERE h.salesperson_id IN (SELECT salesperson_id FROM staff_with_territory)
-    AND {_key_sql('h.order_date')} IN (SELECT date_key FROM ship_calendar))"""
+    AND {key_sql('h.order_date')} IN (SELECT date_key FROM ship_calendar))"""
 
 FACT_SALES_SQL = f"WITH {FACT_SALES_CTES_SQL} SELECT * FROM fact"
 
@@ -178,9 +193,9 @@ WHERE date_key IS NOT NULL"""
 DIM_TIME_NEW_SHIP_DATES_SQL = f"""WITH {CURRENT_HEADERS_SQL}
 SELECT date_key, CAST(date_key // 10000 AS SMALLINT) AS year,
        CAST(date_key // 100 % 100 AS SMALLINT) AS month, CAST(date_key % 100 AS SMALLINT) AS day
-FROM (SELECT DISTINCT {_key_sql('ship_date')} AS date_key FROM current_headers
+FROM (SELECT DISTINCT {key_sql('ship_date')} AS date_key FROM current_headers
       WHERE ship_date IS NOT NULL) s
-WHERE date_key NOT IN (SELECT {_key_sql('order_date')} FROM current_headers)"""
+WHERE date_key NOT IN (SELECT {key_sql('order_date')} FROM current_headers)"""
 
 DIM_CUSTOMER_KEY_VIOLATIONS_SQL = f"""SELECT customer_id, count(*) AS copies
 FROM ({DIM_CUSTOMER_SQL}) d GROUP BY customer_id HAVING count(*) > 1"""
@@ -222,4 +237,26 @@ GROUP BY CAST(h.order_date AS DATE)"""
 
 FACT_SALES_BOTH_DATE_ROLES_SQL = FACT_SALES_SQL.replace(
     "WHERE ship_date IS NOT NULL)",
-    f"WHERE ship_date IS NOT NULL UNION SELECT {_key_sql('order_date')} FROM current_headers)")
+    f"WHERE ship_date IS NOT NULL UNION SELECT {key_sql('order_date')} FROM current_headers)")
+
+STAR_KEY_CHECKS_SQL = f"""WITH {FACT_SALES_CTES_SQL},
+held AS (
+  SELECT 'DIM_CUSTOMER' AS table_name, 'customer_id' AS key_column, customer_id AS v FROM ({DIM_CUSTOMER_SQL}) c
+  UNION ALL SELECT 'DIM_PRODUCT', 'product_id', product_id FROM ({DIM_PRODUCT_SQL}) p
+  UNION ALL SELECT 'DIM_SALESPERSON', 'salesperson_id', salesperson_id FROM ({DIM_SALESPERSON_SQL}) s
+  UNION ALL SELECT 'DIM_TIME', 'date_key', date_key FROM ship_calendar),
+bad AS (
+  SELECT table_name, key_column, 'primary' AS key_type, v,
+         v IS NULL OR count(*) OVER (PARTITION BY table_name, v) > 1 AS broken FROM held
+  UNION ALL
+  SELECT 'FACT_SALES', k.key_column, 'foreign', k.v,
+         k.v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM held h WHERE h.table_name = k.parent AND h.v = k.v)
+  FROM (SELECT 'product_id' AS key_column, 'DIM_PRODUCT' AS parent, product_id AS v FROM fact
+        UNION ALL SELECT 'customer_id', 'DIM_CUSTOMER', customer_id FROM fact
+        UNION ALL SELECT 'salesperson_id', 'DIM_SALESPERSON', salesperson_id FROM fact
+        UNION ALL SELECT 'order_date_key', 'DIM_TIME', order_date_key FROM fact
+        UNION ALL SELECT 'ship_date_key', 'DIM_TIME', ship_date_key FROM fact) k)
+SELECT table_name, key_column, key_type, count(*) FILTER (WHERE broken) AS bad_rows,
+       count(DISTINCT v) FILTER (WHERE broken) AS bad_keys,
+       CASE WHEN count(*) FILTER (WHERE broken) > 0 THEN 'Failed' ELSE 'Success' END AS status
+FROM bad GROUP BY ALL"""
