@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimstar.llm.collocations import find_collocations
 from dimstar.llm.decontamination import find_contamination
 from dimstar.llm.language import identify_language, train_language_model
 from dimstar.llm.mixing import mix_sources
 from dimstar.llm.near_duplicates import find_near_duplicates
+from dimstar.llm.personal_data import KINDS, find_personal_data, spans_text
 from dimstar.llm.quality_classifier import fit_quality_model, score_quality
 from dimstar.llm.quality_rules import judge_quality, word_weights
 from dimstar.llm.repeated_passages import remove_repeated_passages
@@ -100,3 +102,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs, keep_text=False)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers of persons in each document: counts of the known forms, and the places of all."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [F.expr(f"cast(size(filter(known, s -> s.kind = {k})) as bigint) as n_{name}")
+              for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(spans_text("known"), 256).alias("base_sha256"),
+                        spans_text(F.sort_array(F.concat("known", "learned"))).alias("spans"),
+                        F.size("learned").cast("long").alias("n_learned"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return find_collocations(_table(spark, data_dir, "documents"))
