@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ UNKNOWN = "und"
 
 #: Words of a shard, which bounds a task's memory. Small inputs are read in at most
 #: ``support / LEAST_SHARE`` shards, so that a shard's share of the count stays above one.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000
 LEAST_SHARE = 4
 
 _SPLIT = np.zeros(256, bool)
@@ -57,29 +58,25 @@ class _Shard:
         starts, ends = word_bounds(data, _WORD)
         if not len(starts):
             return
-        pieces = np.cumsum(_SPLIT[data])[starts] + self.piece
+        pieces = np.cumsum(_SPLIT[data], dtype=np.int32)[starts] + np.int32(self.piece)
         self.piece = int(pieces[-1]) + 1
         self.texts.append(data)
-        self.words.append(hash_spans(data, starts, ends))
+        # words of different languages are different words
+        self.words.append(hash_spans(data, starts, ends) ^ np.uint64(_language_seed(lang)))
         self.pieces.append(pieces)
-        self.bounds.append((starts + self.length, ends + self.length))
+        self.bounds.append(((starts + self.length).astype(np.int32), (ends + self.length).astype(np.int32)))
         self.langs.append(lang)
         self.size += len(starts)
         self.length += len(data)
 
     def phrases(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, the first word and hash of all phrases whose hashes, and those of all parts, are wanted.
-
-        ``wanted`` gets the hashes of all occurrences of one length, phrases of different languages apart.
-        """
+        """For each length, the first word and hash of all phrases whose hashes, and those of all parts, are wanted."""
         words, pieces = np.concatenate(self.words), np.concatenate(self.pieces)
-        seeds = {lang: int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in set(self.langs)}
-        lang = np.repeat(np.array([seeds[x] for x in self.langs], np.uint64), [len(w) for w in self.words])
         running = np.zeros(len(words), np.uint64)
-        at = np.arange(len(words))
+        at = np.arange(len(words), dtype=np.int32)
         for size in range(1, LONGEST + 1):
             running = running[:len(words) - size + 1] * _STEP + words[size - 1:]
-            hashes = mix(running[at] ^ lang[at])
+            hashes = mix(running[at])
             found = wanted(hashes)
             at = at[found]
             yield size, at, hashes[found]
@@ -97,6 +94,23 @@ class _Shard:
             yield self.langs[number], b" ".join(filter(None, data[start:end].split(b" "))).decode()
 
 
+@lru_cache(maxsize=1024)
+def _language_seed(lang: str) -> int:
+    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
+
+
+def _repeated(hashes: np.ndarray, least: int) -> np.ndarray:
+    """Which of the hashes occur ``least`` times or more."""
+    ordered = np.sort(hashes)
+    edges = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
+    common = ordered[edges[np.diff(edges, prepend=-1) >= least]]
+    if not len(common):
+        return np.zeros(len(hashes), bool)
+    place = np.searchsorted(common, hashes)
+    place[place == len(common)] = 0
+    return common[place] == hashes
+
+
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[_Shard]:
     shard = _Shard()
     for batch in batches:
@@ -133,11 +147,7 @@ def _locally_frequent(docs: DataFrame, support: int, total: int) -> DataFrame:
     def mine(shard: _Shard) -> Iterator[dict]:
         least = -(-support * shard.size // total)
 
-        def frequent(hashes: np.ndarray) -> np.ndarray:
-            _, group, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            return counts[group] >= least
-
-        for _, _, hashes in shard.phrases(frequent):
+        for _, _, hashes in shard.phrases(lambda found: _repeated(found, least)):
             yield {"phrase": np.unique(hashes).view(np.int64)}
 
     return _map(docs, mine, "phrase bigint")

@@ -87,7 +87,7 @@ def _phrases(rows, support, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("shard", [50, 4_000_000])
+@pytest.mark.parametrize("shard", [50, 2_000_000])
 def test_collocations_match_full_counts(spark, prose, monkeypatch, shard):
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard)
     rows = [(prose(200, i), ("en", "de", None)[i % 3]) for i in range(30)]
