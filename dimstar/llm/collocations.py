@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +83,8 @@ class _Shard:
             at = at[:-1][np.diff(at) == 1]
             at = at[at + size < len(words)]
             at = at[pieces[at] == pieces[at + size]]
+            if not len(at):
+                return
 
     def text_of(self, first: np.ndarray, size: int) -> Iterator[tuple[str, str]]:
         """Language and text of phrases, their words joined by single spaces."""
@@ -94,7 +95,6 @@ class _Shard:
             yield self.langs[number], b" ".join(filter(None, data[start:end].split(b" "))).decode()
 
 
-@lru_cache(maxsize=1024)
 def _language_seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
 
@@ -143,14 +143,21 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _locally_frequent(docs: DataFrame, support: int, total: int) -> DataFrame:
-    """Hashes of the phrases that reach their share of ``support`` in some shard."""
+    """Hashes of the phrases that reach their share of ``support`` in some shard and may reach all of it.
+
+    A shard that does not name a phrase has it ``least - 1`` times at most,
+    which bounds what the shards together can hold.
+    """
     def mine(shard: _Shard) -> Iterator[dict]:
         least = -(-support * shard.size // total)
-
+        yield {"phrase": [None], "above": [least - 1]}
         for _, _, hashes in shard.phrases(lambda found: _repeated(found, least)):
-            yield {"phrase": np.unique(hashes).view(np.int64)}
+            phrase, counts = np.unique(hashes, return_counts=True)
+            yield {"phrase": phrase.view(np.int64), "above": counts - (least - 1)}
 
-    return _map(docs, mine, "phrase bigint")
+    found = checkpoint(_map(docs, mine, "phrase bigint, above bigint").groupBy("phrase").agg(F.sum("above").alias("above")))
+    unnamed = found.where("phrase is null").select("above").first()
+    return found.where(F.col("phrase").isNotNull() & (F.col("above") >= support - (unnamed[0] if unnamed else 0)))
 
 
 def _count(docs: DataFrame, candidates: DataFrame, support: int) -> DataFrame:
