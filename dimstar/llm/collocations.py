@@ -68,7 +68,7 @@ class _Shard:
         self.size += len(starts)
         self.length += len(data)
 
-    def phrases(self, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def phrases(self, wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, the first word and hash of all phrases whose hashes, and those of all parts, are wanted."""
         words, pieces = np.concatenate(self.words), np.concatenate(self.pieces)
         running = np.zeros(len(words), np.uint64)
@@ -76,7 +76,7 @@ class _Shard:
         for size in range(1, LONGEST + 1):
             running = running[:len(words) - size + 1] * _STEP + words[size - 1:]
             hashes = mix(running[at])
-            found = wanted(hashes)
+            found = wanted(size, hashes)
             at = at[found]
             yield size, at, hashes[found]
             # a longer phrase starts where two phrases of this length follow each other in one piece
@@ -112,16 +112,21 @@ def _repeated(hashes: np.ndarray, least: int) -> np.ndarray:
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[_Shard]:
-    shard = _Shard()
+    full, shard = None, _Shard()
     for batch in batches:
         for text, lang in zip(byte_texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
             if text is not None:
                 shard.add(text, lang)
             if shard.size >= SHARD_WORDS:
-                yield shard
-                shard = _Shard()
-    if shard.size:
-        yield shard
+                if full:
+                    yield full
+                full, shard = shard, _Shard()
+    if full and shard.size < SHARD_WORDS // 2:
+        # a small rest would have a share of one, which every phrase reaches
+        for text, lang in zip(shard.texts, shard.langs, strict=True):
+            full.add(text, lang)
+        shard = _Shard()
+    yield from (s for s in (full, shard) if s and s.size)
 
 
 def _map(docs: DataFrame, work: Callable[[_Shard], Iterator[dict]], fields: str) -> DataFrame:
@@ -142,18 +147,30 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"lang": batch.column(1), "n": pa.array(sizes, pa.int64())})
 
 
-def _locally_frequent(docs: DataFrame, support: int, total: int) -> DataFrame:
+def _locally_frequent(docs: DataFrame, support: int, total: int, pairs: DataFrame | None = None) -> DataFrame:
     """Hashes of the phrases that reach their share of ``support`` in some shard and may reach all of it.
 
-    A shard that does not name a phrase has it ``least - 1`` times at most,
-    which bounds what the shards together can hold.
+    These are words and pairs, or with ``pairs``, the frequent ones, longer
+    phrases made up of them. A shard that does not name a phrase has it
+    ``least - 1`` times at most, which bounds what the shards together can hold.
     """
+    known = pairs and docs.sparkSession.sparkContext.broadcast(build_filter(pairs))
+
     def mine(shard: _Shard) -> Iterator[dict]:
         least = -(-support * shard.size // total)
         yield {"phrase": [None], "above": [least - 1]}
-        for _, _, hashes in shard.phrases(lambda found: _repeated(found, least)):
-            phrase, counts = np.unique(hashes, return_counts=True)
-            yield {"phrase": phrase.view(np.int64), "above": counts - (least - 1)}
+
+        def wanted(size: int, hashes: np.ndarray) -> np.ndarray:
+            if known and size <= 2:
+                return passes(known.value, hashes)
+            return _repeated(hashes, least)
+
+        for size, _, hashes in shard.phrases(wanted):
+            if (size > 2) == bool(known):
+                phrase, counts = np.unique(hashes, return_counts=True)
+                yield {"phrase": phrase.view(np.int64), "above": counts - (least - 1)}
+            if size == 2 and not known:
+                break
 
     found = checkpoint(_map(docs, mine, "phrase bigint, above bigint").groupBy("phrase").agg(F.sum("above").alias("above")))
     unnamed = found.where("phrase is null").select("above").first()
@@ -165,7 +182,7 @@ def _count(docs: DataFrame, candidates: DataFrame, support: int) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(build_filter(candidates))
 
     def count(shard: _Shard) -> Iterator[dict]:
-        for size, at, hashes in shard.phrases(lambda found: passes(known.value, found)):
+        for size, at, hashes in shard.phrases(lambda _, found: passes(known.value, found)):
             _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             texts = list(shard.text_of(at[first], size))
             yield {"lang": [t[0] for t in texts], "phrase": [t[1] for t in texts],
@@ -180,7 +197,8 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, support: int) -> DataFra
     total = words.agg(F.sum("n")).first()[0] or 0
     shards = max(support // LEAST_SHARE, total // SHARD_WORDS) + 1
     docs = docs.coalesce(shards)  # merges small partitions without a shuffle
-    return _count(docs, _locally_frequent(docs, support, max(total, 1)), support)
+    short = _locally_frequent(docs, support, max(total, 1))
+    return _count(docs, short.union(_locally_frequent(docs, support, max(total, 1), short)), support)
 
 
 def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
