@@ -267,3 +267,24 @@ def resum(summary: DataFrame, by: Sequence[str], measures: Sequence[Measure]) ->
     """Answer a query from a stored summary by summing its measures again."""
     return summary.groupBy(*by).agg(*[F.sum(m.name).cast(m.dtype).alias(m.name)
                                       for m in measures])
+
+
+def by_each_attribute(df: DataFrame, attributes: Mapping[str, Column], measures: Sequence[Measure],
+                      by: Sequence[str] = (), levels: Sequence[str] = ()) -> DataFrame:
+    """Measures by each of several attributes alone, drilled down through ``levels``.
+
+    ``attributes`` maps names to whole-number columns. Returned are (*by,
+    attribute, member, level, *levels, measures): level 0 has one row per member
+    with all level columns NULL, and each further level tells one more of them
+    apart. The rows are read and summed once, to their finest grain; the
+    attributes and levels are then made from these sums.
+    """
+    rows = df.withColumns({f"_{name}": c.cast("int") for name, c in attributes.items()})
+    leaf = _leaf(rows, [*by, *levels, *[f"_{name}" for name in attributes]], measures)
+    members = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(f"_{name}").alias("member"))
+                        for name in attributes])
+    spread = (leaf.withColumn("_of", F.explode(members))
+              .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
+              .withColumns({c: F.when(F.col("level") > i, F.col(c)) for i, c in enumerate(levels)}))
+    return (spread.groupBy(*by, F.col("_of.attribute").alias("attribute"), F.col("_of.member").alias("member"),
+                           "level", *levels).agg(*_resum(measures)))

@@ -194,6 +194,45 @@ def dim_rsi(daily: DataFrame, upper: float = RSI_OVERBOUGHT,
                            (F.col("rsi_value") < lower).alias("is_oversold"))
 
 
+#: Bands of the index and the flag that marks each.
+BANDS = {"overbought": "is_overbought", "oversold": "is_oversold"}
+
+
+def band_changes(dim: DataFrame) -> DataFrame:
+    """Days on which an instrument enters or leaves a band: (symbol, date_key, band, change).
+
+    ``dim`` is the RSI dimension. A day is compared with the instrument's day
+    before; before its first day an instrument is in no band.
+    """
+    flags = list(BANDS.values())
+    days = series.previous_in_order(dim.select("symbol", "date_key", *flags), "symbol", ["date_key"], _month(), flags)
+    states = F.array(*[F.struct(F.lit(band).alias("band"), F.coalesce(flag, F.lit(False)).alias("now"),
+                                F.coalesce(f"prev_{flag}", F.lit(False)).alias("before"))
+                       for band, flag in BANDS.items()])
+    return (days.select("symbol", "date_key", F.inline(states)).where("now <> before")
+            .select("symbol", "date_key", "band", F.when(F.col("now"), "enter").otherwise("leave").alias("change")))
+
+
+def signal_returns(prices: DataFrame, period: int = RSI_PERIOD, upper: float = RSI_OVERBOUGHT,
+                   lower: float = RSI_OVERSOLD) -> DataFrame:
+    """What prices did after each signal of the smoothed index, per instrument.
+
+    A row's return is the closing price ``period`` rows later against its own.
+    Rows without an index, without a later price or with a price of 0 are left
+    out. Columns: symbol, signal, signal_rows, mean_return and rise_share, the
+    share of returns above 0.
+    """
+    rows = with_positions(prices.select("symbol", "line_no", "date_key", "closing_price"))
+    returns = (series.ahead(rows, "symbol", "pos", ["closing_price"], period).where("closing_price <> 0")
+               .withColumn("return", F.col("later_closing_price") / F.col("closing_price") - 1))
+    index = rsi_wilder(gain_loss(prices), period).where("rsi_value is not null")
+    signal = (F.when(F.col("rsi_value") > upper, "overbought").when(F.col("rsi_value") < lower, "oversold")
+              .otherwise("neutral"))
+    return (returns.join(index, ["symbol", "line_no", "date_key"]).groupBy("symbol", signal.alias("signal"))
+            .agg(F.count(F.lit(1)).alias("signal_rows"), F.avg("return").alias("mean_return"),
+                 F.avg((F.col("return") > 0).cast("int")).alias("rise_share")))
+
+
 def fact_rsi(dim: DataFrame) -> DataFrame:
     """Factless fact linking each RSI row to its date."""
     return dim.select("rsi_key", "date_key")

@@ -79,3 +79,12 @@ def trailing_sums(df: DataFrame, key: str, pos: str, cols: Sequence[str], rows:
     sums = spread.groupBy(key, F.col("_end").alias(pos)).agg(
         *[F.sum(c).alias(c + suffix) for c in cols], F.count(F.lit(1)).alias("frame_rows"))
     return df.join(sums, [key, pos], "left")
+
+
+def ahead(df: DataFrame, key: str, pos: str, cols: Sequence[str], rows: int, prefix: str = "later_") -> DataFrame:
+    """Each row with the values of ``cols`` from ``rows`` rows later in its series; the last ``rows`` rows are left out.
+
+    Rows meet by their position, so neighbours may lie in different tasks and files.
+    """
+    later = df.select(key, (F.col(pos) - rows).alias(pos), *[F.col(c).alias(prefix + c) for c in cols])
+    return df.join(later, [key, pos])

@@ -7,10 +7,10 @@ results in plain SQL over the raw ``price_quotes`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstar.operators import market
+from dimstar.operators import cube, market
 from dimstar.sources.prices import (DATE_PATTERN, DECIMAL_PATTERN, PRICE_FIELDS, WHOLE_PATTERN,
                                     rejected_lines, staged_prices, validate_lines)
 from dimstar.sources.tables import Extract
@@ -119,7 +119,7 @@ def _rsi_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI fact joined to its dimension and, through the dimension's date key, the calendar."""
     dim = dim_rsi(spark, data_dir)
     fact = market.fact_rsi(dim).select("rsi_key", F.col("date_key").alias("fact_date_key"))
-    cal = market.dim_date(_staged(spark, data_dir)).select("date_key", "year", "month")
+    cal = market.dim_date(_staged(spark, data_dir)).select("date_key", "year", "month", "day")
     return (fact.join(dim.select("rsi_key", "date_key", "is_overbought", "is_oversold"), "rsi_key")
             .join(cal, "date_key"))
 
@@ -138,6 +138,41 @@ def cube_reference_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if("is_oversold").alias("oversold_days")))
 
 
+PRICE_MEASURES = [
+    *[cube.Measure(f"sum_{name}", column, "double")
+      for name, column in (("open", "opening_price"), ("close", "closing_price"), ("high", "highest_recorded"),
+                           ("low", "lowest_recorded"), ("adj_close", "adjusted_closing"))],
+    cube.Measure("sum_volume", "volume", "bigint"), cube.count_measure("row_count")]
+
+
+def _date_attributes() -> dict[str, Column]:
+    """The attributes of the market calendar, each of which can group on its own."""
+    return {"date": F.col("date_key"), "day": F.col("day"), "month": F.col("month"), "year": F.col("year")}
+
+
+def rsi_signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the daily RSI of an instrument enters or leaves the overbought or oversold band."""
+    return market.band_changes(dim_rsi(spark, data_dir))
+
+
+def rsi_signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return over the 14 rows after each signal of the smoothed RSI."""
+    return market.signal_returns(fact_prices(spark, data_dir))
+
+
+def cube_rsi_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RSI days by each date attribute, then by the overbought flag, then by the oversold flag."""
+    return cube.by_each_attribute(_rsi_star(spark, data_dir), _date_attributes(), [cube.count_measure("day_count")],
+                                  levels=["is_overbought", "is_oversold"])
+
+
+def cube_prices_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sums of the five prices and volume per instrument by date, day, month and year, each on its own."""
+    prices = fact_prices(spark, data_dir).withColumn("day", F.col("date_key") % 100)
+    return cube.by_each_attribute(market.with_key_parts(prices), _date_attributes(), PRICE_MEASURES,
+                                  by=["symbol"]).drop("level")
+
+
 def volatility_rsi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument and month: mean daily range and the flagged RSI days."""
     s = _staged(spark, data_dir)
@@ -305,3 +340,39 @@ SELECT v.symbol, v.year, v.month, v.avg_volatility,
        coalesce(f.overbought_days, 0) AS overbought_days,
        coalesce(f.oversold_days, 0) AS oversold_days
 FROM vol v LEFT JOIN flags f USING (symbol, year, month)"""
+
+RSI_SIGNAL_CHANGES_SQL = f"""WITH {RSI_DAILY_CTES_SQL},
+days AS (SELECT symbol, date_key, unnest(['overbought', 'oversold']) AS band,
+                unnest([is_overbought, is_oversold]) AS inside FROM dim_rsi),
+steps AS (SELECT *, lag(inside, 1, false) OVER (PARTITION BY symbol, band ORDER BY date_key) AS before FROM days)
+SELECT symbol, date_key, band, CASE WHEN inside THEN 'enter' ELSE 'leave' END AS change
+FROM steps WHERE inside <> before"""
+
+RSI_SIGNAL_RETURNS_SQL = f"""WITH rsi AS ({RSI_WILDER_SQL}),
+prices AS (
+  SELECT symbol, line_no, closing_price,
+         lead(closing_price, 14) OVER (PARTITION BY symbol ORDER BY date_key, line_no) AS later
+  FROM ({FACT_PRICES_SQL}))
+SELECT symbol,
+       CASE WHEN rsi_value > 70 THEN 'overbought' WHEN rsi_value < 30 THEN 'oversold' ELSE 'neutral' END AS signal,
+       count(*) AS signal_rows, avg(later / closing_price - 1) AS mean_return,
+       avg(CASE WHEN later / closing_price - 1 > 0 THEN 1 ELSE 0 END) AS rise_share
+FROM rsi JOIN prices USING (symbol, line_no)
+WHERE rsi_value IS NOT NULL AND later IS NOT NULL AND closing_price <> 0
+GROUP BY ALL"""
+
+_ATTRIBUTES_SQL = ("unnest(['date', 'day', 'month', 'year']) AS attribute, "
+                   "CAST(unnest([date_key, date_key % 100, date_key // 100 % 100, date_key // 10000]) AS INTEGER) AS member")
+
+CUBE_RSI_DRILL_SQL = f"""WITH {RSI_DAILY_CTES_SQL},
+days AS (SELECT is_overbought, is_oversold, {_ATTRIBUTES_SQL} FROM dim_rsi)
+SELECT attribute, member, 0 AS level, NULL AS is_overbought, NULL AS is_oversold, count(*) AS day_count
+FROM days GROUP BY ALL
+UNION ALL SELECT attribute, member, 1, is_overbought, NULL, count(*) FROM days GROUP BY ALL
+UNION ALL SELECT attribute, member, 2, is_overbought, is_oversold, count(*) FROM days GROUP BY ALL"""
+
+CUBE_PRICES_BY_ATTRIBUTE_SQL = f"""WITH prices AS (SELECT *, {_ATTRIBUTES_SQL} FROM ({FACT_PRICES_SQL}))
+SELECT symbol, attribute, member, sum(opening_price) AS sum_open, sum(closing_price) AS sum_close,
+       sum(highest_recorded) AS sum_high, sum(lowest_recorded) AS sum_low, sum(adjusted_closing) AS sum_adj_close,
+       CAST(sum(volume) AS BIGINT) AS sum_volume, count(*) AS row_count
+FROM prices GROUP BY ALL"""

@@ -65,6 +65,16 @@ def cube_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                       *[m.name for m in cube.SALES_MEASURES])
 
 
+def cube_sales_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures of red products by the salesperson's country and the order year."""
+    out = sales_star(spark, data_dir).aggregate(
+        ["salesperson.country_region_code", "order_date.year"], cube.SALES_MEASURES,
+        members={"product.color": ["Red"]})
+    return out.select(F.col("salesperson_country_region_code").alias("country_region_code"),
+                      F.col("order_date_year").cast("int").alias("order_year"),
+                      *[m.name for m in cube.SALES_MEASURES])
+
+
 def cube_all_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subset of (order year, order month, salesperson) with its totals."""
     return cube.cube_all(_fact(spark, data_dir), ["order_year", "order_month", "salesperson_id"],
@@ -175,6 +185,9 @@ FROM f JOIN sales_staff s ON s.salesperson_id = f.salesperson_id
 JOIN sales_territories t ON t.territory_id = s.territory_id
 GROUP BY t.country_region_code, f.order_year"""
 
+CUBE_SALES_SLICE_SQL = CUBE_SALES_SQL.replace(
+    "GROUP BY t.", "WHERE f.product_id IN (SELECT product_id FROM products WHERE color = 'Red') GROUP BY t.")
+
 CUBE_ALL_TOTALS_SQL = f"""WITH {_FACT_PARTS_SQL}
 SELECT CAST(grouping(order_year, order_month, salesperson_id) AS INTEGER) AS grouping_id,
        order_year, order_month, salesperson_id,
