@@ -229,10 +229,12 @@ def _placed(texts: DataFrame) -> DataFrame:
         placed += [part.drop("_above", "_size", "_block", "_other") for part in (rows.where("_size is null"), cut)]
         token = F.pmod(F.pmod(F.xxhash64("node"), F.lit(TOKENS - TREES)) + 37 * F.col("_branch"),
                        F.lit(TOKENS - TREES)).cast("int") + TREES
-        rows = (rows.where(F.col("_size").isNotNull() & ~whole)
-                .withColumn("_branch", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))))
-                .withColumn("node", F.xxhash64("node", token, F.substring("sketch", token + 1, F.lit(1))))
-                .withColumn("_above", F.col("_size")).drop("_size", "_branch"))
+        # written once a round, or each round would repeat all earlier ones in its plan
+        rows = checkpoint(
+            rows.where(F.col("_size").isNotNull() & ~whole)
+            .withColumn("_branch", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))))
+            .withColumn("node", F.xxhash64("node", token, F.substring("sketch", token + 1, F.lit(1))))
+            .withColumn("_above", F.col("_size")).drop("_size", "_branch"))
 
 
 def find_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",

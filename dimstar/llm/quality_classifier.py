@@ -82,14 +82,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_
              .join(F.broadcast(chosen), "_id"))
     rows = (tx.add_columns(texts, ["text"], _features, "counts binary", drop=["text"])
             .orderBy("_id", "label").toArrow())
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float32)
-    counts = counts.reshape(-1, (1 << BUCKET_BITS) + 1)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32)
-    sample = _unit(counts * weights)
-    axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1][:, :AXES].copy()
-    model = QualityModel(weights, axes, np.zeros((0, AXES), np.float32),
-                         rows.column("label").to_numpy())
-    model.vectors = model.project(counts)
+    # the driver holds the sample's counts once, and works through them in blocks
+    blocks = [np.frombuffer(b"".join(part.column("counts").to_pylist()), np.float32).reshape(part.num_rows, -1)
+              for part in rows.select(["counts"]).to_batches(max_chunksize=500) if part.num_rows]
+    labels = rows.column("label").to_numpy()
+    del rows
+    width = (1 << BUCKET_BITS) + 1
+    found, products = np.zeros(width), np.zeros((width, width), np.float32)
+    for counts in blocks:
+        found += (counts > 0).sum(axis=0)
+    weights = np.log((1 + len(labels)) / (1 + found)).astype(np.float32)
+    for counts in blocks:
+        sample = _unit(counts * weights)
+        products += sample.T @ sample
+    axes = np.linalg.eigh(products)[1][:, ::-1][:, :AXES].copy()
+    model = QualityModel(weights, axes, np.zeros((0, AXES), np.float32), labels)
+    if blocks:
+        model.vectors = np.concatenate([model.project(counts) for counts in blocks])
     return model
 
 
