@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dimstar.operators import market, quality, star
 from dimstar.operators.cleaning import current_headers, latest_version
+from dimstar.plans.releases import path_exists
 from dimstar.plans.sales_cube import leaf_summary, partition_label
 from dimstar.plans.specs import STAR, STAR_SPECS, create_tables, fill_defaults
 from dimstar.plans.store import FAILED, RESET, SUCCESS, TableStore, namespace_for
@@ -257,9 +258,13 @@ LINE_KEY = ["symbol", "line_no"]
 
 
 def _delivered(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows that deliveries added below ``path``; none before the first."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/delivery=none")
-    return spark.read.schema(schema).parquet(path).drop("delivery")
+    """Each line that deliveries added below ``path`` once; none before the first.
+
+    Loads that run at once may add the same new lines, each in its own folder.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("delivery").dropDuplicates(LINE_KEY)
 
 
 def staged_lines(store: TableStore) -> DataFrame:
@@ -277,8 +282,8 @@ def stage_prices(raw: DataFrame, store: TableStore, on_error: str = "quarantine"
     """Add a delivery's new lines to the staging table and the quarantine; return the former.
 
     Each delivery has a folder of its own and adds only lines that no earlier
-    one brought, so a repeated delivery, a rerun or a restart after a stop
-    leaves each line exactly once and nothing loaded before is touched. With
+    one brought, so a repeated delivery, a rerun, a restart after a stop or
+    loads at once leave each line exactly once and touch nothing loaded before. With
     ``on_error='fail'`` any bad line fails the load instead and nothing is
     added.
     """

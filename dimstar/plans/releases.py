@@ -76,10 +76,8 @@ class PartedTables:
         folder = f"{self.root}/{table}/run={new_run_id()}"
         # balanced by part, so each has few files while a large one is written by many tasks
         rows.hint("rebalance", part).write.partitionBy(part).parquet(folder)
-        if self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option(
-                "recursiveFileLookup", "true").load(folder).select("path").isEmpty():
-            return {}
-        counts = self.spark.read.parquet(folder).groupBy(part).count().collect()
+        # with the schema given, a folder without rows can be read as well
+        counts = self.spark.read.schema(rows.schema).parquet(folder).groupBy(part).count().collect()
         return {str(r[0]): Part(f"{folder}/{part}={r[0]}", r["count"]) for r in counts}
 
     def publish(self, changes: Mapping[str, Mapping[str, Part | None]]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -333,3 +334,14 @@ def test_a_stopped_load_leaves_the_last_star_and_a_rerun_publishes(spark, scratc
     fresh = store.current_path("DIM_PRODUCT")
     assert fresh != good and not fresh.endswith("run=stopped")
     assert sorted(r[0] for r in store.read("DIM_PRODUCT").select("product_id").collect()) == [5, 6]
+
+
+def test_price_loads_at_once_stage_each_line_once(spark, small, scratch_dir):
+    raw = Extract(spark, small).price_quotes
+    store = TableStore(spark, "loads_at_once", root=scratch_dir)
+    good = validate_lines(raw).where("reject_reason is null").count()
+    for lines in (raw.where("line_no < 300"), raw):  # the first load into empty tables, and a later one
+        with ThreadPoolExecutor(3) as pool:
+            list(pool.map(lambda _: jobs.stage_prices(lines, store), range(3)))
+    assert jobs.staged_lines(store).count() == good
+    assert jobs.quarantined_lines(store).count() == raw.count() - good
