@@ -24,9 +24,6 @@ from dimstar.sources.tables import table_path
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
              ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
-#: Texts labelled good that make up the trusted corpus, chosen by a hash of their ids.
-TRUSTED_TEXTS = 20_000
-
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -69,9 +66,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts of each document and whether its words are those of good texts."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    # only ids are joined, so Spark sends them to the texts unless they outgrow its broadcast threshold
     good = (_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS).withColumn("trusted", F.lit(True)))
-    weights = word_weights(docs.join(F.broadcast(good), "doc_id", "left"), F.col("trusted"))
+            .withColumn("trusted", F.lit(True)))
+    weights = word_weights(docs.join(good, "doc_id", "left"), F.col("trusted"))
     judged = judge_quality(docs, weights)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "log_ratio")
