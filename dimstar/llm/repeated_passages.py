@@ -4,9 +4,10 @@ Each run of neighbouring 50-word windows with the same smallest 8-word hash is a
 segment. Equal windows have equal hashes, so a passage can only recur under the
 same hash: segments whose hash occurs in one document alone are left aside, and
 the others are dealt to shards by it. Each shard indexes its distinct segments
-and looks up every window in the index. Under a hash that many documents hold,
-each window is a segment of its own, dealt by all its words, so a common line
-with different text around it does not fill one shard.
+and looks up every window in the index. Where a common line stands in ever
+different text, one hash can have more segments than an index holds. Those are cut
+in two, and dealt by a longer run of words that all windows of a part share. This
+is repeated until each hash fits; at full length only equal windows are left.
 """
 
 from __future__ import annotations
@@ -25,10 +26,8 @@ from dimstar.llm.passage_index import PassageIndex
 from dimstar.llm.shared import checkpoint
 
 GRAM = 8
-#: Words in one index; a shard is indexed in parts of about this size.
-INDEX_WORDS = 1_000_000
-#: Documents with the same smallest hash from which its windows are dealt one by one.
-COMMON = 1_000
+#: Words in one index; segments of one hash that hold more are dealt by longer runs of words.
+INDEX_WORDS = 250_000
 RESULT = "n_words bigint, n_removed bigint, kept_sha256 string"
 
 
@@ -41,20 +40,46 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(least[:-rest], least[rest:]) if rest else least
 
 
-def _segments(words: np.ndarray, window: int,
-              common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first word and end of each segment of a text; windows of ``common`` anchors are not joined."""
+def _segments(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first word and end of each segment of a text."""
     if len(words) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     anchors = _anchors(words, window)
-    change = np.concatenate([[True], anchors[1:] != anchors[:-1]])
-    if common is not None and len(common):
-        alone = np.isin(anchors.astype(np.int64), common)
-        change |= alone | np.concatenate([[False], alone[:-1]])
-    first = np.flatnonzero(change)
+    first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
     return anchors[first].astype(np.int64), first, np.append(first[1:], len(anchors)) + window - 1
 
 
+def _longer(run: int, window: int) -> int:
+    """Words of the run by which parts are dealt after runs of ``run`` words."""
+    return run + (window - run + 1) // 2
+
+
+def _parts(words: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first word and end of the parts of a segment whose windows share a run of ``run`` words.
+
+    The run starts as the first smallest one of ``GRAM`` words and grows by half of
+    the window's other words, on the side that has more of them. So it depends on
+    the window alone, and equal windows have the same key in every text.
+    """
+    words = words.astype(np.uint64)
+    least = tx.hash_windows(words, GRAM)
+    at = np.arange(len(least))
+    size, wanted = 1, window - GRAM + 1
+    while size < wanted:
+        step = min(size, wanted - size)
+        right = least[step:] < least[:-step]
+        least, at = np.where(right, least[step:], least[:-step]), np.where(right, at[step:], at[:-step])
+        size += step
+    start, size = np.arange(len(at)), GRAM
+    while size < run:
+        more = _longer(size, window) - size
+        at = np.where(2 * (at - start) > window - size, at - more, at)
+        size += more
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    return (tx.hash_windows(words, size)[at[first]].astype(np.int64), first,
+            np.append(first[1:], len(at)) + window - 1)
+
+
 def _key(words: np.ndarray) -> tuple[int, int]:
     """128-bit hash of a word sequence."""
     digest = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
@@ -72,35 +97,70 @@ def _describe(texts: pa.Array, window: int) -> dict:
             "anchors": [np.unique(_segments(w, window)[0]) for w in rows]}
 
 
+SEGMENT = "doc_id bigint, anchor bigint, first int, key_a bigint, key_b bigint, words binary"
+
+
+def _segment_rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                      names=["doc_id", "anchor", "first", "key_a", "key_b", "words"])
+
+
 def _cut_segments(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The segments of (doc_id, text, anchors, common) rows that belong to one of the row's anchors."""
-    names = ["doc_id", "anchor", "alone", "first", "key_a", "key_b", "words"]
+    """The segments of (doc_id, text, anchors) rows that belong to one of the row's anchors."""
     for batch in batches:
         for part in tx.clip(batch, 256):
             rows = []
-            for doc, data, shared, common in zip(part.column(0).to_pylist(), tx.byte_texts(part.column(1)),
-                                                 part.column(2), part.column(3)):
-                words, common = _words(data), common.values.to_numpy()
-                anchors, first, end = _segments(words, window, common)
-                alone = np.isin(anchors, common)
+            for doc, data, shared in zip(part.column(0).to_pylist(), tx.byte_texts(part.column(1)), part.column(2)):
+                words = _words(data)
+                anchors, first, end = _segments(words, window)
                 short = words.astype(np.uint32)
                 for k in np.flatnonzero(np.isin(anchors, shared.values.to_numpy())).tolist():
                     own = short[first[k]:end[k]]
-                    key = _key(own)
-                    rows.append((doc, key[0] if alone[k] else int(anchors[k]), bool(alone[k]), int(first[k]),
-                                 *key, own.tobytes()))
+                    rows.append((doc, int(anchors[k]), int(first[k]), *_key(own), own.tobytes()))
             if rows:
-                kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+                yield _segment_rows(rows)
+
+
+def _cut_parts(batches: Iterable[pa.RecordBatch], window: int, run: int) -> Iterator[pa.RecordBatch]:
+    """Segments (doc_id, first, words) in parts dealt by runs of ``run`` words."""
+    rows = []
+    for batch in batches:
+        for doc, start, data in zip(*(c.to_pylist() for c in batch.columns)):
+            words = np.frombuffer(data, np.uint32)
+            for key, first, end in zip(*(x.tolist() for x in _parts(words, window, run))):
+                own = words[first:end]
+                rows.append((doc, key, start + first, *_key(own), own.tobytes()))
+                if len(rows) >= 4096:
+                    yield _segment_rows(rows)
+                    rows = []
+    if rows:
+        yield _segment_rows(rows)
+
+
+def _deal(segments: DataFrame, window: int, index_words: int) -> DataFrame:
+    """``segments``, with those of an anchor that has more words than one index holds cut into parts."""
+    dealt, run = None, GRAM
+    while run < window:
+        sizes = segments.groupBy("anchor", "key_a", "key_b").agg(F.first(F.length("words") / 4).alias("_size"))
+        large = checkpoint(sizes.groupBy("anchor").agg(F.sum("_size").alias("_size"), F.count(F.lit(1)).alias("_n"))
+                           .where((F.col("_size") > index_words) & (F.col("_n") > 1)).select("anchor"))
+        if large.isEmpty():
+            break
+        run = _longer(run, window)
+        small = segments.join(large, "anchor", "left_anti").select(*segments.columns)
+        dealt = small if dealt is None else dealt.unionByName(small)
+        segments = checkpoint(segments.join(large, "anchor", "left_semi").select("doc_id", "first", "words")
+                              .mapInArrow(partial(_cut_parts, window=window, run=run), SEGMENT))
+    return segments if dealt is None else dealt.unionByName(segments)
 
 
-def _look_up(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _look_up(batches: Iterable[pa.RecordBatch], window: int, index_words: int) -> Iterator[pa.RecordBatch]:
     """Earliest document of each window of the segments (anchor, key_a, key_b, owner, words)."""
     held, size, last = [], 0, None
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size >= INDEX_WORDS and row[0] != last:
+            if size >= index_words and row[0] != last:
                 yield _earliest(held, window)
                 held, size = [], 0
             held.append(row)
@@ -153,7 +213,8 @@ _BLANKS = bytes(32 if 9 <= c <= 13 else c for c in range(256))
 
 
 def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                             window: int = 50, keep_text: bool = True) -> DataFrame:
+                             window: int = 50, keep_text: bool = True,
+                             index_words: int = INDEX_WORDS) -> DataFrame:
     """``docs`` without the passages of ``window`` or more words that a smaller id's text also holds.
 
     Windows are judged on the texts as given. Added: ``n_words``, ``n_removed``
@@ -162,6 +223,7 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     become empty. Equal texts lose all but the first; rows without an id or
     with fewer words than ``window`` are left as they are. Rows that share an
     id count as one document. Added columns replace columns of the same name.
+    ``index_words`` bounds what a task indexes at once and changes no result.
     """
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     described = checkpoint(tx.add_columns(
@@ -174,21 +236,17 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
               .where("doc_id > _first").select("doc_id", F.lit(True).alias("copy")))
     anchors = firsts.select("doc_id", F.explode("anchors").alias("anchor"))
     shared = (anchors.groupBy("anchor")
-              .agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"), F.count(F.lit(1)).alias("_n"))
-              .where("_a < _b").select("anchor", (F.col("_n") >= COMMON).alias("_common")))
-    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(
-        F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("_common"), F.col("anchor"))).alias("common"))
-    segments = checkpoint(source.join(wanted, "doc_id").select("doc_id", "text", "anchors", "common").mapInArrow(
-        partial(_cut_segments, window=window),
-        "doc_id bigint, anchor bigint, alone boolean, first int, key_a bigint, key_b bigint, words binary"))
-    # a window dealt alone meets only its equals, so it needs no index if one document holds it
-    distinct = (segments.groupBy("anchor", "key_a", "key_b", "alone")
-                .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("_last"), F.first("words").alias("words"))
-                .where("not alone or owner < _last").select("anchor", "key_a", "key_b", "owner", "words")
+              .agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b"))
+              .where("_a < _b").select("anchor"))
+    wanted = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    segments = _deal(checkpoint(source.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
+        partial(_cut_segments, window=window), SEGMENT)), window, index_words)
+    distinct = (segments.groupBy("anchor", "key_a", "key_b")
+                .agg(F.min("doc_id").alias("owner"), F.first("words").alias("words"))
                 .repartition("anchor").sortWithinPartitions("anchor", "key_a", "key_b"))
-    known = distinct.mapInArrow(partial(_look_up, window=window),
+    known = distinct.mapInArrow(partial(_look_up, window=window, index_words=index_words),
                                 "key_a bigint, key_b bigint, `from` int, `to` int, earliest bigint")
-    spans = (segments.drop("words", "anchor", "alone").join(known, ["key_a", "key_b"]).where("earliest < doc_id")
+    spans = (segments.drop("words", "anchor").join(known, ["key_a", "key_b"]).where("earliest < doc_id")
              .groupBy("doc_id").agg(F.collect_list(F.struct(
                  (F.col("from") + F.col("first")).alias("from"), (F.col("to") + F.col("first")).alias("to")))
                  .alias("_spans")))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import mix_to_weights
-from dimstar.llm import near_duplicates, repeated_passages
+from dimstar.llm import near_duplicates
 from dimstar.llm.components import connected_components
 from dimstar.llm.decontamination import find_contamination
 from dimstar.llm.language import identify_language, train_language_model
@@ -113,11 +113,12 @@ def test_repeated_passages_are_those_of_all_windows(corpus):
     assert remove_repeated_passages(empty(corpus)).count() == 0
 
 
-def test_a_common_line_does_not_fill_one_shard(spark, prose, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "COMMON", 20)
+@pytest.mark.parametrize("index_words", [100, 1_500, 10**6])  # cut to whole windows, cut once or twice, never
+def test_a_common_line_does_not_fill_one_index(spark, prose, index_words):
     line, copied = prose(12, 5), prose(60, 6)
     texts = {i: f"{prose(60, 900 + i)} {line} {prose(60, 500 + i)}" for i in range(60)}
     texts |= {i: f"{prose(30, i)} {copied} {line} {copied}" for i in (70, 71)}
+    texts |= {i: f"{line} " * i for i in (80, 81)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     seen, want = set(), {}
     for i, text in texts.items():
@@ -126,7 +127,7 @@ def test_a_common_line_does_not_fill_one_shard(spark, prose, monkeypatch):
         gone = {k + j for k, w in enumerate(own) if w in seen for j in range(50)}
         seen |= set(own)
         want[i] = len(gone)
-    got = remove_repeated_passages(docs)
+    got = remove_repeated_passages(docs, index_words=index_words)
     assert {i: r["n_removed"] for i, r in by_id(got).items()} == want
     assert want[71] > 100
 
