@@ -27,7 +27,7 @@ from dimstar.llm.shared import checkpoint
 
 GRAM = 8
 #: Words in one index; segments of one hash that hold more are dealt by longer runs of words.
-INDEX_WORDS = 250_000
+INDEX_WORDS = 1_000_000
 RESULT = "n_words bigint, n_removed bigint, kept_sha256 string"
 
 
@@ -75,9 +75,11 @@ def _parts(words: np.ndarray, window: int, run: int) -> tuple[np.ndarray, np.nda
         more = _longer(size, window) - size
         at = np.where(2 * (at - start) > window - size, at - more, at)
         size += more
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    return (tx.hash_windows(words, size)[at[first]].astype(np.int64), first,
-            np.append(first[1:], len(at)) + window - 1)
+    keys = tx.hash_windows(words, size)[at].astype(np.int64)
+    # a line repeated over and over stays in one part, until only equal windows are left
+    change = np.concatenate([[True], (keys[1:] != keys[:-1]) | (run == window)])
+    first = np.flatnonzero(change)
+    return keys[first], first, np.append(first[1:], len(at)) + window - 1
 
 
 def _key(words: np.ndarray) -> tuple[int, int]:
