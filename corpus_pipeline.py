@@ -14,7 +14,7 @@ from dimstar.llm.mixing import mix_sources, word_count
 from dimstar.llm.near_duplicates import find_near_duplicates
 from dimstar.llm.quality_classifier import fit_quality_model, score_quality
 from dimstar.llm.repeated_passages import remove_repeated_passages
-from dimstar.llm.shared import new_folder
+from dimstar.llm.shared import checkpoint, new_folder
 from dimstar.sources.tables import table_path
 
 
@@ -26,9 +26,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates, and all documents without an id."""
-    extra = find_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near-duplicates.
+
+    Rows that share an id or have none are told apart by their text, and come
+    after all others in their group.
+    """
+    rows = docs.withColumn("_row", F.col("doc_id").cast("bigint"))
+    shared = checkpoint(docs.groupBy(F.col("doc_id").alias("_shared")).count()
+                        .where("count > 1 or _shared is null").select("_shared"))
+    if not shared.isEmpty():
+        same = F.col("doc_id").eqNullSafe(F.col("_shared"))
+        last = F.lit(1 << 62)
+        told_apart = (rows.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"])
+                      .withColumn("_row", F.xxhash64("doc_id", "text").bitwiseAND(last - 1).bitwiseOR(last)))
+        rows = checkpoint(rows.join(shared, same, "left_anti").unionByName(told_apart))
+    extra = find_near_duplicates(rows, doc_id="_row").where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
