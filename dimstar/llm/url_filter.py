@@ -106,13 +106,15 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], *, url:
     ``default``. Null and malformed URLs have an empty host and path. Every row
     keeps its place, repeated or not; new columns replace columns of the same name.
     """
-    parsed = (pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
+    parsed = (pages.drop("mined_rule", "mined_verdict")
+              .withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
               .withColumn("_listed", listed_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
-    labelled = parsed.where(F.col("_listed").isNotNull()).select("tokens", F.col("_listed.verdict").alias("verdict"))
+              .withColumn("_tokens", url_tokens(F.col("host"), F.col("path"))))
+    tokens = F.col("_tokens").alias("tokens")
+    labelled = parsed.where(F.col("_listed").isNotNull()).select(tokens, F.col("_listed.verdict").alias("verdict"))
     mined = mine_rules(labelled, min_support=min_support, min_confidence=min_confidence)
-    matched = match_rules(parsed.where(F.col("_listed").isNull()), mined)
-    return (parsed.join(matched, "tokens", "left")
+    matched = match_rules(parsed.where(F.col("_listed").isNull()).select(tokens), mined)
+    return (parsed.join(matched.withColumnRenamed("tokens", "_tokens"), "_tokens", "left")
             .withColumn("rule", F.col("_listed.rule"))
             .withColumn("verdict", F.coalesce("_listed.verdict", "mined_verdict", F.lit(default)))
-            .drop("_listed", "tokens", "mined_verdict"))
+            .drop("_listed", "_tokens", "mined_verdict"))
