@@ -53,20 +53,21 @@ def write_warc(pages: DataFrame, path: str, *, page_id: str = "page_id", url: st
     revisit = F.coalesce(F.col("stored") != F.col("page_id"), F.col("stored").isNotNull())
     rows = (rows.join(copies, ["digest", "bytes"], "left").withColumn("revisit", revisit)
             .withColumn("id", F.expr("uuid()"))
-            .withColumn("chunks", F.when(F.col("revisit"), 1).otherwise(F.greatest(
-                F.lit(1), F.ceil(F.length("payload") / CHUNK_CHARS))).cast("int"))
-            .withColumn("chunk", F.explode(F.sequence(F.lit(1), F.col("chunks")))))
+            .withColumn("parts", F.when(F.col("revisit") | (F.col("bytes") == 0), F.array(F.lit("")))
+                        .otherwise(F.regexp_extract_all("payload", F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0))))
+            .drop("payload").withColumn("chunks", F.size("parts"))
+            .select("*", F.posexplode("parts").alias("at", "part")).drop("parts")
+            .withColumn("chunk", F.col("at") + 1))
     first, long = F.col("chunk") == 1, F.col("chunks") > 1
-    start = ((F.col("chunk") - 1) * CHUNK_CHARS + 1).cast("int")
-    body = F.concat(F.when(first, HTTP_HEAD).otherwise(""), F.when(F.col("revisit"), "").otherwise(
-        F.substring(F.col("payload"), start, F.lit(CHUNK_CHARS))))
+    body = F.concat(F.when(first, HTTP_HEAD).otherwise(""), "part")
     kind = F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")
     urn = F.concat(F.lit("<urn:uuid:"), "id", F.lit(">"))
     head = F.concat(
         F.lit(f"WARC/1.0{CRLF}"), _header("WARC-Type", kind),
         _header("WARC-Record-ID", F.when(first, urn).otherwise(
             F.concat(F.lit("<urn:uuid:"), "id", F.lit("#"), "chunk", F.lit(">")))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(
+            F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         _header("WARC-Segment-Number", F.when(long, F.col("chunk"))),

@@ -263,6 +263,16 @@ def test_archives_return_what_was_written(spark, scratch_dir):
     assert all(r["intact"] for r in got)
 
 
+def test_archive_of_a_very_long_payload(spark, scratch_dir):
+    page = "é\r\n\U0001f600 x" * 1_000_000
+    pages = spark.createDataFrame([(1, "http://a/", page), (2, None, "")], "page_id int, url string, html string")
+    write_warc(pages, f"{scratch_dir}/warc")
+    chunks = read_warc(spark, f"{scratch_dir}/warc")
+    assert chunks.where("length(data) > 4 * 16384").count() == 0
+    got = {r["page_id"]: (r["payload_digest"], r["intact"]) for r in digest_records(chunks).collect()}
+    assert got == {"1": (hashlib.sha1(page.encode()).hexdigest(), True), "2": (hashlib.sha1(b"").hexdigest(), True)}
+
+
 def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/")]
     urls = (["http://A.example.NET/en/1?x"] * 5 + ["http://b.net/de/1#y"] * 5 + ["http://c.org/de/2", "ftp:/x", None]
@@ -275,6 +285,10 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     assert got[11] == got[12] == ("", "", None, "allow")
     assert got[13][2] == "net/" and got[14][:3] == ("net", "", None)
     assert filter_urls(empty(pages), rules).count() == 0
+    clashing = pages.selectExpr("*", "'kept' tokens", "'old' mined_rule", "'old' mined_verdict")
+    again = {r["page_id"]: r for r in filter_urls(clashing, rules).collect()}
+    assert {i: (r["host"], r["path"], r["rule"], r["verdict"]) for i, r in again.items()} == got
+    assert {r["tokens"] for r in again.values()} == {"kept"} and again[11]["mined_rule"] is None
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
