@@ -109,7 +109,7 @@ def test_strassen_is_exact_for_odd_sides_and_large_numbers():
 def _hard_negatives(rows, positives, negatives):
     kept = {}
     for vec_id, label, vector in rows:
-        if None not in (vec_id, label, vector) and all(x is not None and abs(x) < 65_536 for x in vector):
+        if None not in (vec_id, label, vector) and all(x is not None and np.isfinite(x) for x in vector):
             kept[vec_id] = min(kept.get(vec_id, (99, [])), (label, [int(np.floor(256 * x)) for x in vector]))
     out = []
     for anchor, (label, v) in kept.items():
@@ -136,3 +136,22 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch, small):
     single = [(i, label, v and [None if x is None else float(np.float32(x)) for x in v]) for i, label, v in rows]
     assert sorted(tuple(r) for r in found.collect()) == _hard_negatives(single, 3, 4)
     assert mine_hard_negatives(df.where("vec_id < 0"), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_hard_negatives_of_large_components(spark):
+    # one component is far above the others, in some rows or in all
+    draw = random.Random(7)
+    for scale in (1e5, 2e7, 3e9):
+        rows = [(i, i % 3, [draw.random(), draw.random() * (scale if i % 4 else 1.0), draw.random() - 0.5]) for i in range(60)]
+        df = spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<double>")
+        want = [r for r in _hard_negatives(rows, 3, 4) if max(r[4:]) < 2**63]
+        found = mine_hard_negatives(df, F.col("vec_id") % 5 == 0, positives=3, negatives=4).collect()
+        assert want and sorted(tuple(r) for r in found if r["positive_score"] < 2**63 - 1) == want
+
+
+def test_inner_products_around_64_bits():
+    big = 2**62
+    a = np.array([[big, big, 1], [big, big - 1, 1], [big, -big, 5], [-big, -big, -1]])
+    b = np.array([[1, 1, 0], [2**40, 2**40, 1]]).T
+    top = 2**63 - 1
+    assert hard_negatives.inner_products(a, b).tolist() == [[top, top], [top, top], [0, 5], [-top, -top]]
