@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import json
 import random
 import re
@@ -21,7 +22,7 @@ from dimstar.llm.mixing import mix_sources
 from dimstar.llm.near_duplicates import find_near_duplicates
 from dimstar.llm.passage_index import PassageIndex
 from dimstar.llm.quality_classifier import fit_quality_model, score_quality
-from dimstar.llm.quality_rules import judge_quality, word_weights
+from dimstar.llm.quality_rules import BUCKETS, judge_quality, word_weights
 from dimstar.llm.repeated_passages import remove_repeated_passages
 from dimstar.llm.tool_calls import link_tool_calls
 from dimstar.llm.url_filter import filter_urls
@@ -198,6 +199,31 @@ def test_quality_rules_count_repeats(spark, corpus):
     assert (got[1]["n_dup_lines"], got[1]["n_symbols"], got[2]["n_words"]) == (3, 5, 0)
 
 
+def test_quality_rules_know_word_pairs(spark):
+    # made-up texts of the same words, each as often: trusted ones in one order, the others in the opposite one
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[i:] + words[:i]), True) for i in range(20)]
+    rows += [(i, " ".join(reversed(words[i:] + words[:i])), False) for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, good boolean")
+    got = by_id(judge_quality(docs, word_weights(docs, F.col("good"), smoothing=0.001)))
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if r["kept"]} == set(range(20))
+
+
+def test_quality_ratio_is_that_of_all_words_and_pairs(spark, corpus):
+    docs = corpus.where("doc_id < 30")
+    texts = {r["doc_id"]: WORD.findall(r["text"]) for r in docs.collect()}
+    grams = {i: [*w, *zip(w, w[1:])] for i, w in texts.items()}
+    raw, good = Counter(), Counter()
+    for i, found in grams.items():
+        raw.update(found)
+        good.update(found if i < 10 else ())
+    ratio = {g: math.log((good[g] + 1) / (good.total() + BUCKETS) * (raw.total() + BUCKETS) / (n + 1)) for g, n in raw.items()}
+    got = by_id(judge_quality(docs, word_weights(docs, F.col("doc_id") < 10)))
+    for i, found in grams.items():  # a few of the 1,800 pairs and words share a bucket
+        assert got[i]["log_ratio"] == pytest.approx(sum(map(ratio.get, found)) / len(found), abs=0.03)
+
+
 def test_mix_meets_its_targets(corpus):
     first, again = by_id(mix_sources(corpus)), by_id(mix_sources(corpus.repartition(5)))
     assert first == again and len(first) == corpus.count()
