@@ -66,9 +66,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition counts of each document and whether its words are those of good texts."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    # only ids are joined, so Spark sends them to the texts unless they outgrow its broadcast threshold
+    # labels grow with the corpus, so texts are dealt by id; hashing the ids spares sorting the texts
     good = (_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-            .withColumn("trusted", F.lit(True)))
+            .withColumn("trusted", F.lit(True)).hint("shuffle_hash"))
     weights = word_weights(docs.join(good, "doc_id", "left"), F.col("trusted"))
     judged = judge_quality(docs, weights)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
