@@ -1,9 +1,9 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-Frequent phrases are found by partitioning: each shard of the corpus is mined
-completely at its share of the required count. A phrase that reaches the count
-overall reaches that share in some shard, so the union of what the shards find
-misses none, and a second pass counts just these phrases over all texts.
+Frequent phrases are found level by level: hashes of all words and pairs are
+counted first, then those of longer phrases in which every pair is frequent. A
+phrase is never more frequent than its parts, so none is missed, and a last pass
+counts the texts of just these phrases.
 """
 
 from __future__ import annotations
@@ -26,10 +26,11 @@ LONGEST = 5
 #: Language of texts that have none.
 UNKNOWN = "und"
 
-#: Words of a shard, which bounds a task's memory. Small inputs are read in at most
-#: ``support / LEAST_SHARE`` shards, so that a shard's share of the count stays above one.
+#: Words of a shard, which bounds a task's memory, and the fewest tasks that small partitions are merged to.
 SHARD_WORDS = 2_000_000
-LEAST_SHARE = 4
+FEWEST_TASKS = 25
+#: Rows that a task hands to Spark at a time.
+BATCH = 65_536
 
 _SPLIT = np.zeros(256, bool)
 _SPLIT[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -99,34 +100,17 @@ def _language_seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
 
 
-def _repeated(hashes: np.ndarray, least: int) -> np.ndarray:
-    """Which of the hashes occur ``least`` times or more."""
-    ordered = np.sort(hashes)
-    edges = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
-    common = ordered[edges[np.diff(edges, prepend=-1) >= least]]
-    if not len(common):
-        return np.zeros(len(hashes), bool)
-    place = np.searchsorted(common, hashes)
-    place[place == len(common)] = 0
-    return common[place] == hashes
-
-
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[_Shard]:
-    full, shard = None, _Shard()
+    shard = _Shard()
     for batch in batches:
         for text, lang in zip(byte_texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
             if text is not None:
                 shard.add(text, lang)
             if shard.size >= SHARD_WORDS:
-                if full:
-                    yield full
-                full, shard = shard, _Shard()
-    if full and shard.size < SHARD_WORDS // 2:
-        # a small rest would have a share of one, which every phrase reaches
-        for text, lang in zip(shard.texts, shard.langs, strict=True):
-            full.add(text, lang)
-        shard = _Shard()
-    yield from (s for s in (full, shard) if s and s.size)
+                yield shard
+                shard = _Shard()
+    if shard.size:
+        yield shard
 
 
 def _map(docs: DataFrame, work: Callable[[_Shard], Iterator[dict]], fields: str) -> DataFrame:
@@ -136,7 +120,8 @@ def _map(docs: DataFrame, work: Callable[[_Shard], Iterator[dict]], fields: str)
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
             for rows in work(shard):
-                yield pa.RecordBatch.from_pydict(rows, arrow)
+                found = pa.RecordBatch.from_pydict(rows, arrow)
+                yield from (found.slice(start, BATCH) for start in range(0, len(found), BATCH))
 
     return docs.mapInArrow(run, schema)
 
@@ -147,34 +132,26 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"lang": batch.column(1), "n": pa.array(sizes, pa.int64())})
 
 
-def _locally_frequent(docs: DataFrame, support: int, total: int, pairs: DataFrame | None = None) -> DataFrame:
-    """Hashes of the phrases that reach their share of ``support`` in some shard and may reach all of it.
+def _frequent_hashes(docs: DataFrame, support: int, pairs: DataFrame | None = None) -> DataFrame:
+    """Hashes of the phrases that occur ``support`` times or more.
 
-    These are words and pairs, or with ``pairs``, the frequent ones, longer
-    phrases made up of them. A shard that does not name a phrase has it
-    ``least - 1`` times at most, which bounds what the shards together can hold.
+    These are words and pairs, or with ``pairs``, the frequent ones, longer phrases made up of them.
     """
     known = pairs and docs.sparkSession.sparkContext.broadcast(build_filter(pairs))
 
-    def mine(shard: _Shard) -> Iterator[dict]:
-        least = -(-support * shard.size // total)
-        yield {"phrase": [None], "above": [least - 1]}
-
-        def wanted(size: int, hashes: np.ndarray) -> np.ndarray:
-            if known and size <= 2:
-                return passes(known.value, hashes)
-            return _repeated(hashes, least)
+    def wanted(size: int, hashes: np.ndarray) -> np.ndarray:
+        return passes(known.value, hashes) if known and size <= 2 else np.ones(len(hashes), bool)
 
+    def count(shard: _Shard) -> Iterator[dict]:
         for size, _, hashes in shard.phrases(wanted):
             if (size > 2) == bool(known):
                 phrase, counts = np.unique(hashes, return_counts=True)
-                yield {"phrase": phrase.view(np.int64), "above": counts - (least - 1)}
+                yield {"phrase": phrase.view(np.int64), "f": counts}
             if size == 2 and not known:
                 break
 
-    found = checkpoint(_map(docs, mine, "phrase bigint, above bigint").groupBy("phrase").agg(F.sum("above").alias("above")))
-    unnamed = found.where("phrase is null").select("above").first()
-    return found.where(F.col("phrase").isNotNull() & (F.col("above") >= support - (unnamed[0] if unnamed else 0)))
+    counts = _map(docs, count, "phrase bigint, f bigint").groupBy("phrase").agg(F.sum("f").alias("f"))
+    return checkpoint(counts.where(F.col("f") >= support).select("phrase"))
 
 
 def _count(docs: DataFrame, candidates: DataFrame, support: int) -> DataFrame:
@@ -195,10 +172,10 @@ def _count(docs: DataFrame, candidates: DataFrame, support: int) -> DataFrame:
 def frequent_phrases(docs: DataFrame, words: DataFrame, support: int) -> DataFrame:
     """Phrases of one to five words that occur ``support`` times or more, exactly counted per language."""
     total = words.agg(F.sum("n")).first()[0] or 0
-    shards = max(support // LEAST_SHARE, total // SHARD_WORDS) + 1
-    docs = docs.coalesce(shards)  # merges small partitions without a shuffle
-    short = _locally_frequent(docs, support, max(total, 1))
-    return _count(docs, short.union(_locally_frequent(docs, support, max(total, 1), short)), support)
+    # merges small partitions without a shuffle
+    docs = docs.coalesce(max(FEWEST_TASKS, total // SHARD_WORDS + 1))
+    short = _frequent_hashes(docs, support)
+    return _count(docs, short.union(_frequent_hashes(docs, support, short)), support)
 
 
 def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
