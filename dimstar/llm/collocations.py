@@ -1,18 +1,21 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-Frequent phrases are found level by level: hashes of all words and pairs are
-counted first, then those of longer phrases in which every pair is frequent. A
-phrase is never more frequent than its parts, so none is missed, and a last pass
-counts the texts of just these phrases.
+Frequent phrases are found level by level: words first, then pairs of frequent
+words, then longer phrases in which every pair is frequent. A phrase is never
+more frequent than its parts, so none is missed. Frequent words are numbered, and
+phrases are counted by the numbers of their words, so that counts are exact and
+only phrases found frequent are written out as text.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from dimstar.llm.hash_filter import build_filter, passes
 from dimstar.llm.shared import checkpoint
-from dimstar.llm.text import LOWER, byte_texts, hash_spans, mix, word_bounds
+from dimstar.llm.text import LOWER, byte_texts, clip, mix
 
 LONGEST = 5
 #: Language of texts that have none.
@@ -29,153 +32,157 @@ UNKNOWN = "und"
 #: Words of a shard, which bounds a task's memory, and the fewest tasks that small partitions are merged to.
 SHARD_WORDS = 2_000_000
 FEWEST_TASKS = 25
-#: Rows that a task hands to Spark at a time.
+#: Texts that are split at a time, and rows that a task hands to Spark at a time.
+TEXTS = 64
 BATCH = 65_536
 
 _SPLIT = np.zeros(256, bool)
 _SPLIT[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _WORD = ~_SPLIT
 _WORD[[0x20, 0x09]] = False
-#: A-Z lower-cased and tabs as spaces.
-_PLAIN = LOWER.copy()
-_PLAIN[0x09] = 0x20
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-class _Shard:
-    """The words of many texts, with the piece and the language each belongs to."""
-
-    def __init__(self) -> None:
-        self.texts: list[np.ndarray] = []
-        self.words: list[np.ndarray] = []
-        self.pieces: list[np.ndarray] = []
-        self.bounds: list[tuple[np.ndarray, np.ndarray]] = []
-        self.langs: list[str] = []
-        self.size = self.length = self.piece = 0
-
-    def add(self, text: np.ndarray, lang: str) -> None:
-        data = _PLAIN[text]
-        starts, ends = word_bounds(data, _WORD)
-        if not len(starts):
-            return
-        pieces = np.cumsum(_SPLIT[data], dtype=np.int32)[starts] + np.int32(self.piece)
-        self.piece = int(pieces[-1]) + 1
-        self.texts.append(data)
-        # words of different languages are different words
-        self.words.append(hash_spans(data, starts, ends) ^ np.uint64(_language_seed(lang)))
-        self.pieces.append(pieces)
-        self.bounds.append(((starts + self.length).astype(np.int32), (ends + self.length).astype(np.int32)))
-        self.langs.append(lang)
-        self.size += len(starts)
-        self.length += len(data)
-
-    def phrases(self, wanted: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, the first word and hash of all phrases whose hashes, and those of all parts, are wanted."""
-        words, pieces = np.concatenate(self.words), np.concatenate(self.pieces)
-        running = np.zeros(len(words), np.uint64)
-        at = np.arange(len(words), dtype=np.int32)
-        for size in range(1, LONGEST + 1):
-            running = running[:len(words) - size + 1] * _STEP + words[size - 1:]
-            hashes = mix(running[at])
-            found = wanted(size, hashes)
-            at = at[found]
-            yield size, at, hashes[found]
-            # a longer phrase starts where two phrases of this length follow each other in one piece
-            at = at[:-1][np.diff(at) == 1]
-            at = at[at + size < len(words)]
-            at = at[pieces[at] == pieces[at + size]]
-            if not len(at):
-                return
-
-    def text_of(self, first: np.ndarray, size: int) -> Iterator[tuple[str, str]]:
-        """Language and text of phrases, their words joined by single spaces."""
-        data = np.concatenate(self.texts).tobytes()
-        starts, ends = (np.concatenate(side) for side in zip(*self.bounds, strict=True))
-        text = np.searchsorted(np.cumsum([len(w) for w in self.words]), first, side="right").tolist()
-        for number, start, end in zip(text, starts[first].tolist(), ends[first + size - 1].tolist(), strict=True):
-            yield self.langs[number], b" ".join(filter(None, data[start:end].split(b" "))).decode()
-
-
-def _language_seed(lang: str) -> int:
-    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
-
-
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[_Shard]:
-    shard = _Shard()
+
+#: Numbers of a phrase's words, from 1: the first two, the next two and the last; 0 where it is shorter.
+_NUMBERS = "head bigint, middle bigint, last bigint"
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and which of them follow the word before in the same piece."""
+    held = [text for text in byte_texts(texts) if text is not None]
+    data = LOWER[np.concatenate([*held, np.zeros(0, np.uint8)])]
+    first = np.zeros(len(data) + 1, bool)
+    first[np.cumsum([0, *map(len, held)])] = True
+    inside = _WORD[data]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1] | first[1:-1]
+    starts = np.flatnonzero(starts)
+    pieces = np.cumsum(_SPLIT[data] | first[:-1], dtype=np.int32)[starts]
+    # without the bytes between them, each word ends where the next one starts
+    letters = data[inside]
+    bounds = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, len(letters)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters))
+    return words, np.diff(pieces, prepend=-1) == 0
+
+
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.ChunkedArray, np.ndarray]]:
+    """The words of many texts of one language at a time."""
+    held: dict[str, list] = defaultdict(list)
+
+    def joined() -> Iterator[tuple[str, pa.ChunkedArray, np.ndarray]]:
+        while held:
+            lang, parts = held.popitem()
+            yield lang, pa.chunked_array([words for words, _ in parts], pa.string()), np.concatenate([f for _, f in parts])
+
+    size = 0
     for batch in batches:
-        for text, lang in zip(byte_texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-            if text is not None:
-                shard.add(text, lang)
-            if shard.size >= SHARD_WORDS:
-                yield shard
-                shard = _Shard()
-    if shard.size:
-        yield shard
+        for lang in batch.column(1).unique().to_pylist():
+            for texts in clip(batch.filter(pc.equal(batch.column(1), lang)), TEXTS):
+                held[lang].append(_split(texts.column(0)))
+                size += len(held[lang][-1][0])
+                if size >= SHARD_WORDS:
+                    yield from joined()
+                    size = 0
+    yield from joined()
 
 
-def _map(docs: DataFrame, work: Callable[[_Shard], Iterator[dict]], fields: str) -> DataFrame:
+def _map(docs: DataFrame, work: Callable[[str, pa.ChunkedArray, np.ndarray], Iterator[dict]], fields: str) -> DataFrame:
     schema = StructType.fromDDL(fields)
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            for rows in work(shard):
-                found = pa.RecordBatch.from_pydict(rows, arrow)
-                yield from (found.slice(start, BATCH) for start in range(0, len(found), BATCH))
+            for rows in work(*shard):
+                yield from pa.table(rows).select(arrow.names).cast(arrow).to_batches(BATCH)
 
     return docs.mapInArrow(run, schema)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = [0 if text is None else len(word_bounds(text, _WORD)[0]) for text in byte_texts(batch.column(0))]
-        yield pa.RecordBatch.from_pydict({"lang": batch.column(1), "n": pa.array(sizes, pa.int64())})
+def _count_words(docs: DataFrame, support: int) -> DataFrame:
+    """(lang, word, f) of the words that occur ``support`` times or more; a NULL word counts all of its language."""
+    def count(lang: str, words: pa.ChunkedArray, _: np.ndarray) -> Iterator[dict]:
+        found = words.value_counts()
+        yield {"lang": pa.repeat(lang, len(found) + 1), "word": pa.concat_arrays([found.field(0), pa.nulls(1, pa.string())]),
+               "f": np.append(found.field(1), len(words))}
 
+    return (_map(docs, count, "lang string, word string, f bigint").groupBy("lang", "word").agg(F.sum("f").alias("f"))
+            .where(F.col("word").isNull() | (F.col("f") >= support)))
 
-def _frequent_hashes(docs: DataFrame, support: int, pairs: DataFrame | None = None) -> DataFrame:
-    """Hashes of the phrases that occur ``support`` times or more.
 
-    These are words and pairs, or with ``pairs``, the frequent ones, longer phrases made up of them.
-    """
-    known = pairs and docs.sparkSession.sparkContext.broadcast(build_filter(pairs))
+def _pairs(vocabulary: pa.Table, lang: str, words: pa.ChunkedArray, follows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Numbers of the words, of each word with the next, and which of these pairs are frequent words of one piece."""
+    own = pc.equal(vocabulary["lang"], lang)
+    numbers = np.append(np.flatnonzero(own) + 1, 0)
+    at = pc.index_in(words, vocabulary["word"].filter(own)).fill_null(len(numbers) - 1)
+    numbers = numbers[at.to_numpy()]
+    return (numbers, numbers[:-1] << 32 | numbers[1:], follows[1:] & (numbers[:-1] > 0) & (numbers[1:] > 0))
+
+
+def _tally(**numbers: np.ndarray) -> dict:
+    found = pa.table(numbers).group_by(list(numbers), use_threads=False).aggregate([([], "count_all")])
+    return {**{name: found[name] for name in numbers}, "f": found["count_all"]}
+
 
-    def wanted(size: int, hashes: np.ndarray) -> np.ndarray:
-        return passes(known.value, hashes) if known and size <= 2 else np.ones(len(hashes), bool)
+def _frequent_pairs(docs: DataFrame, vocabulary: Broadcast, support: int) -> DataFrame:
+    def count(*shard) -> Iterator[dict]:
+        _, pairs, joined = _pairs(vocabulary.value, *shard)
+        yield _tally(head=pairs[joined])
 
-    def count(shard: _Shard) -> Iterator[dict]:
-        for size, _, hashes in shard.phrases(wanted):
-            if (size > 2) == bool(known):
-                phrase, counts = np.unique(hashes, return_counts=True)
-                yield {"phrase": phrase.view(np.int64), "f": counts}
-            if size == 2 and not known:
-                break
+    return (_map(docs, count, "head bigint, f bigint").groupBy("head").agg(F.sum("f").alias("f"))
+            .where(F.col("f") >= support))
 
-    counts = _map(docs, count, "phrase bigint, f bigint").groupBy("phrase").agg(F.sum("f").alias("f"))
-    return checkpoint(counts.where(F.col("f") >= support).select("phrase"))
 
+def _frequent_longer(docs: DataFrame, vocabulary: Broadcast, pairs: DataFrame, support: int) -> DataFrame:
+    """Phrases of three words or more in which all pairs are frequent."""
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"hash": mix(batch.column(0).to_numpy().view(np.uint64)).view(np.int64)})
 
-def _count(docs: DataFrame, candidates: DataFrame, support: int) -> DataFrame:
-    """(lang, phrase, size, f) of all candidates that occur ``support`` times or more over all texts."""
-    known = docs.sparkSession.sparkContext.broadcast(build_filter(candidates))
+    known = docs.sparkSession.sparkContext.broadcast(build_filter(pairs.select("head").mapInArrow(hashes, "hash bigint")))
 
-    def count(shard: _Shard) -> Iterator[dict]:
-        for size, at, hashes in shard.phrases(lambda _, found: passes(known.value, found)):
-            _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-            texts = list(shard.text_of(at[first], size))
-            yield {"lang": [t[0] for t in texts], "phrase": [t[1] for t in texts],
-                   "size": np.full(len(texts), size, np.int32), "f": counts}
+    def count(*shard) -> Iterator[dict]:
+        numbers, pairs, joined = _pairs(vocabulary.value, *shard)
+        joined[joined] = passes(known.value, mix(pairs[joined].view(np.uint64)))
+        whole = joined
+        for size in range(3, LONGEST + 1):
+            whole = whole[:-1] & joined[size - 2:]
+            at = np.flatnonzero(whole)
+            yield _tally(head=pairs[at], middle=pairs[at + 2] if size > 3 else numbers[at + 2] << 32,
+                         last=numbers[at + 4] if size > 4 else np.zeros(len(at), np.int64))
+
+    return (_map(docs, count, f"{_NUMBERS}, f bigint").groupBy("head", "middle", "last").agg(F.sum("f").alias("f"))
+            .where(F.col("f") >= support))
+
+
+def _write_out(phrases: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """(lang, phrase, size, f) of phrases given by the numbers of their words."""
+    schema = StructType.fromDDL("lang string, phrase string, size int, f bigint")
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, middle, last, f = (column.to_numpy() for column in batch.columns)
+            numbers = [head >> 32, head & 0xFFFFFFFF, middle >> 32, middle & 0xFFFFFFFF, last]
+            words = [vocabulary.value["word"].take(pa.array(n - 1, mask=n == 0)).combine_chunks() for n in numbers]
+            yield from pa.table({
+                "lang": vocabulary.value["lang"].take(pa.array(numbers[0] - 1)),
+                "phrase": pc.binary_join_element_wise(*words, " ", null_handling="skip"),
+                "size": np.sum([n > 0 for n in numbers], axis=0), "f": f}).cast(arrow).to_batches()
 
-    return (_map(docs, count, "lang string, phrase string, size int, f bigint")
-            .groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= support))
+    return phrases.select("head", "middle", "last", "f").mapInArrow(run, schema)
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, support: int) -> DataFrame:
     """Phrases of one to five words that occur ``support`` times or more, exactly counted per language."""
-    total = words.agg(F.sum("n")).first()[0] or 0
+    total = words.where("word IS NULL").agg(F.sum("f")).first()[0] or 0
     # merges small partitions without a shuffle
     docs = docs.coalesce(max(FEWEST_TASKS, total // SHARD_WORDS + 1))
-    short = _frequent_hashes(docs, support)
-    return _count(docs, short.union(_frequent_hashes(docs, support, short)), support)
+    single = words.where("word IS NOT NULL")
+    plain = pa.schema({"lang": pa.string(), "word": pa.string()})
+    vocabulary = docs.sparkSession.sparkContext.broadcast(single.select("lang", "word").toArrow().cast(plain).combine_chunks())
+    pairs = checkpoint(_frequent_pairs(docs, vocabulary, support))
+    longer = _frequent_longer(docs, vocabulary, pairs, support)
+    found = pairs.select("head", F.lit(0).cast("long").alias("middle"), F.lit(0).cast("long").alias("last"), "f")
+    return (single.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "f")
+            .union(_write_out(found.union(longer.select(*found.columns)), vocabulary)))
 
 
 def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -231,7 +238,8 @@ def find_collocations(docs: DataFrame, *, support: int = 100, top: int = 2_000)
     ``und``, and repeated rows count each time. Other columns are ignored.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    words = checkpoint(docs.mapInArrow(_count_words, "lang string, n bigint").groupBy("lang").agg(F.sum("n").alias("n")))
+    words = checkpoint(_count_words(docs, support))
     phrases = checkpoint(frequent_phrases(docs, words, support))
-    free = _scored(phrases, words).join(_never_alone(phrases), ["lang", "phrase", "a"], "left_anti")
+    totals = words.where("word IS NULL").select("lang", F.col("f").alias("n"))
+    free = _scored(phrases, totals).join(_never_alone(phrases), ["lang", "phrase", "a"], "left_anti")
     return _first_per_language(free, top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

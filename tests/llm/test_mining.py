@@ -99,6 +99,16 @@ def test_collocations_match_full_counts(spark, prose, monkeypatch, shard):
     assert find_collocations(docs.where("n > 0")).count() == 0
 
 
+def test_only_frequent_phrases_are_written_out(spark, prose, monkeypatch):
+    made = []
+    monkeypatch.setattr(collocations, "checkpoint", lambda df: made.append(df) or df.localCheckpoint())
+    docs = spark.createDataFrame([(prose(200, i), "en") for i in range(20)], "text string, lang string").repartition(5)
+    assert find_collocations(docs, support=2).count()
+    # phrases are dealt and counted by number; their texts, made in every part of the corpus, would fill memory
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in made if "size" in df.columns]
+    assert len(plans) == 1 and "hashpartitioning(" in plans[0] and "hashpartitioning(lang" not in plans[0]
+
+
 def test_strassen_is_exact_for_odd_sides_and_large_numbers():
     random_ints = np.random.default_rng(5)
     for m, k, n in ((1, 1, 1), (130, 67, 201), (97, 129, 65), (3, 0, 2)):
