@@ -1,16 +1,17 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-Frequent phrases are found level by level: words first, then pairs of frequent
-words, then longer phrases in which every pair is frequent. A phrase is never
-more frequent than its parts, so none is missed. Frequent words are numbered, and
-phrases are counted by the numbers of their words, so that counts are exact and
-only phrases found frequent are written out as text.
+A phrase is never more frequent than its words, so only frequent words are looked
+at. They are numbered, and from each one on, the next frequent words up to the
+length of the longest phrase make one row. Once these rows are sorted, those that
+start with the same phrase are neighbours, so phrases of all lengths are counted
+exactly from one row a word. Only phrases found frequent are written out as text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dimstar.llm.hash_filter import build_filter, passes
 from dimstar.llm.shared import checkpoint
-from dimstar.llm.text import LOWER, byte_texts, clip, mix
+from dimstar.llm.text import LOWER, byte_texts, clip
 
 LONGEST = 5
 #: Language of texts that have none.
 UNKNOWN = "und"
 
-#: Words of a shard, which bounds a task's memory, and the fewest tasks that small partitions are merged to.
+#: Words of a shard, which bounds a task's memory.
 SHARD_WORDS = 2_000_000
-FEWEST_TASKS = 25
 #: Texts that are split at a time, and rows that a task hands to Spark at a time.
 TEXTS = 64
 BATCH = 65_536
@@ -41,8 +40,8 @@ _SPLIT[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _WORD = ~_SPLIT
 _WORD[[0x20, 0x09]] = False
 
-#: Numbers of a phrase's words, from 1: the first two, the next two and the last; 0 where it is shorter.
-_NUMBERS = "head bigint, middle bigint, last bigint"
+#: Numbers of a phrase's words, from 1; 0 where it is shorter.
+_NUMBERS = [f"word_{k}" for k in range(1, LONGEST + 1)]
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -107,49 +106,74 @@ def _count_words(docs: DataFrame, support: int) -> DataFrame:
             .where(F.col("word").isNull() | (F.col("f") >= support)))
 
 
-def _pairs(vocabulary: pa.Table, lang: str, words: pa.ChunkedArray, follows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Numbers of the words, of each word with the next, and which of these pairs are frequent words of one piece."""
-    own = pc.equal(vocabulary["lang"], lang)
-    numbers = np.append(np.flatnonzero(own) + 1, 0)
-    at = pc.index_in(words, vocabulary["word"].filter(own)).fill_null(len(numbers) - 1)
-    numbers = numbers[at.to_numpy()]
-    return (numbers, numbers[:-1] << 32 | numbers[1:], follows[1:] & (numbers[:-1] > 0) & (numbers[1:] > 0))
+def _pack(numbers: list[np.ndarray], bits: int) -> dict[str, np.ndarray]:
+    """``LONGEST`` numbers of ``bits`` bits in as few 64-bit columns as hold them, to be sorted from the last column to the first.
 
-
-def _tally(**numbers: np.ndarray) -> dict:
-    found = pa.table(numbers).group_by(list(numbers), use_threads=False).aggregate([([], "count_all")])
-    return {**{name: found[name] for name in numbers}, "f": found["count_all"]}
-
-
-def _frequent_pairs(docs: DataFrame, vocabulary: Broadcast, support: int) -> DataFrame:
-    def count(*shard) -> Iterator[dict]:
-        _, pairs, joined = _pairs(vocabulary.value, *shard)
-        yield _tally(head=pairs[joined])
-
-    return (_map(docs, count, "head bigint, f bigint").groupBy("head").agg(F.sum("f").alias("f"))
-            .where(F.col("f") >= support))
-
-
-def _frequent_longer(docs: DataFrame, vocabulary: Broadcast, pairs: DataFrame, support: int) -> DataFrame:
-    """Phrases of three words or more in which all pairs are frequent."""
-    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The first numbers come last, next to the count: there, what sorted rows have in common compresses best.
+    """
+    fit = 63 // bits
+    return {f"words_{at}": reduce(lambda packed, number: packed << bits | number, numbers[at:at + fit], np.int64(0))
+            for at in reversed(range(0, LONGEST, fit))}
+
+
+def _unpack(columns: list[np.ndarray], bits: int) -> list[np.ndarray]:
+    numbers: list[np.ndarray] = []
+    for column in reversed(columns):
+        held = min(63 // bits, LONGEST - len(numbers))
+        numbers += [column >> bits * k & (1 << bits) - 1 for k in reversed(range(held))]
+    return numbers
+
+
+def _runs(docs: DataFrame, vocabulary: Broadcast, bits: int) -> DataFrame:
+    """From each frequent word on, up to ``LONGEST`` frequent words in a row; at most one row for each word of the texts."""
+    def count(lang: str, words: pa.ChunkedArray, follows: np.ndarray) -> Iterator[dict]:
+        own = pc.equal(vocabulary.value["lang"], lang)
+        known = np.append(np.flatnonzero(own) + 1, 0).astype(np.int32)
+        at = pc.index_in(words, vocabulary.value["word"].filter(own)).fill_null(len(known) - 1)
+        run = [known[at.to_numpy()]]
+        joined = np.append(run[0] * follows, np.zeros(LONGEST, np.int32))
+        for k in range(1, LONGEST):
+            run.append(joined[k:k + len(words)] * (run[-1] > 0))
+        packed = _pack([number[run[1] > 0] for number in run], bits)
+        order = np.lexsort(list(packed.values()))
+        packed = {name: column[order] for name, column in packed.items()}
+        first = np.ones(len(order), bool)
+        first[1:] = np.any([column[1:] != column[:-1] for column in packed.values()], axis=0)
+        first = np.flatnonzero(first)
+        yield {**{name: column[first] for name, column in packed.items()}, "f": np.diff(first, append=len(order))}
+
+    names = _pack([np.zeros(0, np.int64)] * LONGEST, bits)
+    return _map(docs, count, ", ".join(f"{name} bigint" for name in [*names, "f"]))
+
+
+def _frequent_starts(runs: DataFrame, bits: int, support: int) -> DataFrame:
+    """Phrases of two words or more that ``support`` runs or more start with.
+
+    Runs that start alike are neighbours once sorted, wherever Spark parts them, so a
+    very frequent phrase is spread over tasks. Phrases at the ends of a batch may go on
+    in the next one; only their counts are added up afterwards.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"hash": mix(batch.column(0).to_numpy().view(np.uint64)).view(np.int64)})
-
-    known = docs.sparkSession.sparkContext.broadcast(build_filter(pairs.select("head").mapInArrow(hashes, "hash bigint")))
-
-    def count(*shard) -> Iterator[dict]:
-        numbers, pairs, joined = _pairs(vocabulary.value, *shard)
-        joined[joined] = passes(known.value, mix(pairs[joined].view(np.uint64)))
-        whole = joined
-        for size in range(3, LONGEST + 1):
-            whole = whole[:-1] & joined[size - 2:]
-            at = np.flatnonzero(whole)
-            yield _tally(head=pairs[at], middle=pairs[at + 2] if size > 3 else numbers[at + 2] << 32,
-                         last=numbers[at + 4] if size > 4 else np.zeros(len(at), np.int64))
-
-    return (_map(docs, count, f"{_NUMBERS}, f bigint").groupBy("head", "middle", "last").agg(F.sum("f").alias("f"))
-            .where(F.col("f") >= support))
+            if not batch.num_rows:
+                continue
+            *columns, f = (column.to_numpy() for column in batch.columns)
+            numbers = _unpack(columns, bits)
+            first = np.ones(len(f), bool)
+            first[1:] = numbers[0][1:] != numbers[0][:-1]
+            for size, newest in enumerate(numbers[1:], 2):
+                first[1:] |= newest[1:] != newest[:-1]
+                at = np.flatnonzero(first)
+                total = np.add.reduceat(f, at)
+                kept = total >= support
+                kept[[0, -1]] = True
+                kept &= newest[at] > 0
+                at, total = at[kept], total[kept]
+                yield pa.record_batch([*(number[at] for number in numbers[:size]),
+                                       *[np.zeros_like(total)] * (LONGEST - size), total], names=[*_NUMBERS, "f"])
+
+    return (runs.orderBy(*runs.columns[-2::-1]).mapInArrow(count, ", ".join(f"{name} bigint" for name in [*_NUMBERS, "f"]))
+            .groupBy(*_NUMBERS).agg(F.sum("f").alias("f")).where(F.col("f") >= support))
 
 
 def _write_out(phrases: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -159,30 +183,25 @@ def _write_out(phrases: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            head, middle, last, f = (column.to_numpy() for column in batch.columns)
-            numbers = [head >> 32, head & 0xFFFFFFFF, middle >> 32, middle & 0xFFFFFFFF, last]
+            *numbers, f = (column.to_numpy() for column in batch.columns)
             words = [vocabulary.value["word"].take(pa.array(n - 1, mask=n == 0)).combine_chunks() for n in numbers]
             yield from pa.table({
                 "lang": vocabulary.value["lang"].take(pa.array(numbers[0] - 1)),
                 "phrase": pc.binary_join_element_wise(*words, " ", null_handling="skip"),
                 "size": np.sum([n > 0 for n in numbers], axis=0), "f": f}).cast(arrow).to_batches()
 
-    return phrases.select("head", "middle", "last", "f").mapInArrow(run, schema)
+    return phrases.select(*_NUMBERS, "f").mapInArrow(run, schema)
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, support: int) -> DataFrame:
     """Phrases of one to five words that occur ``support`` times or more, exactly counted per language."""
-    total = words.where("word IS NULL").agg(F.sum("f")).first()[0] or 0
-    # merges small partitions without a shuffle
-    docs = docs.coalesce(max(FEWEST_TASKS, total // SHARD_WORDS + 1))
     single = words.where("word IS NOT NULL")
     plain = pa.schema({"lang": pa.string(), "word": pa.string()})
-    vocabulary = docs.sparkSession.sparkContext.broadcast(single.select("lang", "word").toArrow().cast(plain).combine_chunks())
-    pairs = checkpoint(_frequent_pairs(docs, vocabulary, support))
-    longer = _frequent_longer(docs, vocabulary, pairs, support)
-    found = pairs.select("head", F.lit(0).cast("long").alias("middle"), F.lit(0).cast("long").alias("last"), "f")
+    listed = single.select("lang", "word").toArrow().cast(plain).combine_chunks()
+    vocabulary, bits = docs.sparkSession.sparkContext.broadcast(listed), max(1, len(listed).bit_length())
+    longer = _frequent_starts(_runs(docs, vocabulary, bits), bits, support)
     return (single.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "f")
-            .union(_write_out(found.union(longer.select(*found.columns)), vocabulary)))
+            .union(_write_out(longer, vocabulary)))
 
 
 def _scored(phrases: DataFrame, words: DataFrame) -> DataFrame:

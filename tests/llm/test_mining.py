@@ -99,6 +99,36 @@ def test_collocations_match_full_counts(spark, prose, monkeypatch, shard):
     assert find_collocations(docs.where("n > 0")).count() == 0
 
 
+def test_long_phrases_take_no_more_rows_than_words(spark, monkeypatch):
+    made, plain = [], collocations._map
+    monkeypatch.setattr(collocations, "_map", lambda *args: made.append(plain(*args)) or made[-1])
+    docs = spark.createDataFrame([("one two three four five six seven", "en")] * 8, "text string, lang string").coalesce(1)
+    found = collocations.frequent_phrases(docs, collocations._count_words(docs, 8), 8).where("size > 1").collect()
+    assert sorted(r["size"] for r in found) == [2] * 6 + [3] * 5 + [4] * 4 + [5] * 3 and {r["f"] for r in found} == {8}
+    # all phrases are frequent; counted length by length, they would take 18 rows for these seven words
+    assert sum(df.count() for df in made if "word" not in df.columns) <= 7
+
+
+@pytest.mark.parametrize("bits", [1, 12, 15, 21, 31])
+def test_packed_numbers_keep_their_order(bits):
+    numbers = list(np.random.default_rng(bits).integers(0, 1 << bits, (collocations.LONGEST, 500)))
+    packed = list(collocations._pack(numbers, bits).values())
+    assert (np.array(collocations._unpack(packed, bits)) == numbers).all()
+    assert (np.lexsort(packed) == np.lexsort(numbers[::-1])).all()
+
+
+def test_frequent_phrases_may_go_on_in_other_tasks(spark, monkeypatch):
+    # runs of the same first words fill several batches and tasks
+    monkeypatch.setattr(collocations, "BATCH", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        rows = [(f"new york {word} {other} new york", "en") for word in "abcde" for other in "vwxyz"] * 2
+        docs = spark.createDataFrame(rows, "text string, lang string").repartition(6)
+        assert sorted(tuple(r) for r in find_collocations(docs, support=2, top=500).collect()) == _phrases(rows, 2, 500)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_only_frequent_phrases_are_written_out(spark, prose, monkeypatch):
     made = []
     monkeypatch.setattr(collocations, "checkpoint", lambda df: made.append(df) or df.localCheckpoint())
